@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlake.operators import enrich, sales
+from marginlake.operators import demand, enrich, inventory, sales
 from marginlake.operators.ordering import assign_keys
 from marginlake.sources.tables import read_table
 
@@ -83,3 +83,31 @@ class Shop:
     def enriched(self) -> DataFrame:
         """Every fact line with all dimension attributes and its margin band."""
         return enrich.enriched_lines(self.facts, self)
+
+    # ---- stock -------------------------------------------------------------
+    @cached_property
+    def inventory_checked(self) -> DataFrame:
+        return inventory.resolve_snapshots(self.raw("stock_snapshots"), self.raw("products"),
+                                           self.raw("warehouses"))
+
+    @cached_property
+    def inventory_facts(self) -> DataFrame:
+        """Inventory fact rows (without the surrogate key)."""
+        return inventory.loadable(self.inventory_checked)
+
+    @cached_property
+    def inventory_table(self) -> DataFrame:
+        """The stored inventory table: ``inventory_key`` numbers rows by date, product, warehouse."""
+        keyed = assign_keys(self.inventory_facts, ["snapshot_date", "product_id", "warehouse_id"],
+                            "inventory_key")
+        return keyed.select("inventory_key", *inventory.INVENTORY_COLUMNS)
+
+    @cached_property
+    def stock_risk(self) -> DataFrame:
+        return inventory.stock_risk(self.inventory_facts, self.facts, self.product_dimension,
+                                    self.raw("warehouses"))
+
+    # ---- demand ------------------------------------------------------------
+    @cached_property
+    def daily_demand(self) -> DataFrame:
+        return demand.daily_demand(self.with_dims(self.facts, "channel", "category"))
