@@ -111,3 +111,14 @@ class Shop:
     @cached_property
     def daily_demand(self) -> DataFrame:
         return demand.daily_demand(self.with_dims(self.facts, "channel", "category"))
+
+    # ---- report inputs -----------------------------------------------------
+    @cached_property
+    def valid_enriched(self) -> DataFrame:
+        """Valid lines with every dimension attribute and the margin band."""
+        return enrich.enriched_lines(self.valid, self)
+
+    @cached_property
+    def valid_named(self) -> DataFrame:
+        """Valid lines with product, category and channel names."""
+        return self.with_dims(self.valid, "category", "channel")
