@@ -98,27 +98,28 @@ def _finite(c: Column) -> Column:
 def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where all variables are finite.
 
-    All pairs come from one aggregate of Spark's ``corr`` (a one-pass,
-    numerically stable co-moment); a constant variable gives NULL."""
+    Two aggregate passes: the means (one row), then the sums of centred
+    squares and cross products, so large money values do not cancel.  A
+    constant variable (zero centred sum of squares) gives NULL."""
     data = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
     data = data.filter(F.expr(" AND ".join(f"isnotnull({v}) AND NOT isnan({v}) AND abs({v}) != double('inf')"
                                            for v in variables)))
-    aggs, cells = [], []
+    means = data.agg(*[F.avg(v).alias(v) for v in variables]).first()
+    centred = data.select(*[(F.col(v) - F.lit(means[v] if means[v] is not None else 0.0)).alias(v)
+                            for v in variables])
+    k = len(variables)
+    sums = centred.agg(F.count(F.lit(1)).alias("_n"), *[
+        F.sum(F.col(variables[i]) * F.col(variables[j])).alias(f"_s{i}_{j}")
+        for i in range(k) for j in range(i, k)])
+    cells = []
     for i, x in enumerate(variables):
-        aggs.append(F.var_samp(x).alias(f"_v{i}"))
         for j, y in enumerate(variables):
-            if j > i:
-                aggs.append(F.corr(x, y).alias(f"_c{i}_{j}"))
-    wide = data.agg(*aggs)
-    for i, x in enumerate(variables):
-        for j, y in enumerate(variables):
-            if i == j:
-                value = F.when(F.col(f"_v{i}") > 0, F.lit(1.0))
-            else:
-                a, b = min(i, j), max(i, j)
-                value = F.when((F.col(f"_v{a}") > 0) & (F.col(f"_v{b}") > 0), F.col(f"_c{a}_{b}"))
+            a, b = min(i, j), max(i, j)
+            sxx, syy, sxy = F.col(f"_s{a}_{a}"), F.col(f"_s{b}_{b}"), F.col(f"_s{a}_{b}")
+            value = F.when((F.col("_n") >= 2) & (sxx > 0) & (syy > 0),
+                           F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy))
             cells.append(F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), value.alias("correlation")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    return sums.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
 def _midranks(values: DataFrame, value: str, group: str) -> DataFrame:

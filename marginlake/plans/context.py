@@ -16,15 +16,45 @@ from pyspark.sql import functions as F
 
 from marginlake.operators import demand, enrich, inventory, sales
 from marginlake.operators.ordering import assign_keys
+from marginlake.session import scratch_path
 from marginlake.sources.tables import read_table
 
 
 class Shop:
+    _open: dict[tuple[str, str], Shop] = {}
+
     def __init__(self, spark: SparkSession, base_path: str):
         self.spark = spark
         self.base_path = base_path
         self._raw: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, base_path: str) -> Shop:
+        """The session's ``Shop`` for a folder, built once and reused.
+
+        Jobs of one application share the lazily built frames (and Spark's
+        cached file listings) instead of re-planning them per job.
+        """
+        key = (spark.sparkContext.applicationId, base_path)
+        shop = cls._open.get(key)
+        if shop is None or shop.spark is not spark:
+            shop = cls._open[key] = cls(spark, base_path)
+        return shop
+
+    def stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once as a Parquet table under the session's checkpoint
+        folder and read it back.
+
+        The shared intermediate tables (costed lines, resolved stock counts) are
+        computed once per application; every later job scans the stored table
+        with column pruning and filter pushdown instead of re-running the
+        deduplication and joins, and a lost executor costs a re-read, not a
+        recomputation from the raw files.
+        """
+        path = scratch_path(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = read_table(self.spark, self.base_path, name)
@@ -33,9 +63,9 @@ class Shop:
     # ---- sales -------------------------------------------------------------
     @cached_property
     def costed_lines(self) -> DataFrame:
-        return sales.cost_lines(self.raw("order_lines"), self.raw("products"), self.raw("customers"),
-                                self.raw("channels"), self.raw("payment_methods"),
-                                self.raw("shipping_services"), self.raw("promotions"))
+        return self.stored("costed_lines", sales.cost_lines(
+            self.raw("order_lines"), self.raw("products"), self.raw("customers"), self.raw("channels"),
+            self.raw("payment_methods"), self.raw("shipping_services"), self.raw("promotions")))
 
     @cached_property
     def facts_full(self) -> DataFrame:
@@ -87,8 +117,8 @@ class Shop:
     # ---- stock -------------------------------------------------------------
     @cached_property
     def inventory_checked(self) -> DataFrame:
-        return inventory.resolve_snapshots(self.raw("stock_snapshots"), self.raw("products"),
-                                           self.raw("warehouses"))
+        return self.stored("stock_counts", inventory.resolve_snapshots(
+            self.raw("stock_snapshots"), self.raw("products"), self.raw("warehouses")))
 
     @cached_property
     def inventory_facts(self) -> DataFrame:

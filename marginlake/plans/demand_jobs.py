@@ -10,21 +10,21 @@ from marginlake.plans.context import Shop
 
 
 def daily_demand(spark: SparkSession, path: str) -> DataFrame:
-    return Shop(spark, path).daily_demand
+    return Shop.of(spark, path).daily_demand
 
 
 def demand_trailing(spark: SparkSession, path: str) -> DataFrame:
-    return demand.demand_trailing(Shop(spark, path).daily_demand)
+    return demand.demand_trailing(Shop.of(spark, path).daily_demand)
 
 
 def forecast_base(spark: SparkSession, path: str) -> DataFrame:
-    return demand.forecast_base(Shop(spark, path).daily_demand)
+    return demand.forecast_base(Shop.of(spark, path).daily_demand)
 
 
 def monthly_moving_average(spark: SparkSession, path: str) -> DataFrame:
-    return demand.moving_average_3(marts.monthly_series(Shop(spark, path).valid))
+    return demand.moving_average_3(marts.monthly_series(Shop.of(spark, path).valid))
 
 
 def margin_band_counts(spark: SparkSession, path: str) -> DataFrame:
-    return (Shop(spark, path).enriched.groupBy("margin_band").agg(F.count(F.lit(1)).alias("lines"))
+    return (Shop.of(spark, path).enriched.groupBy("margin_band").agg(F.count(F.lit(1)).alias("lines"))
             .filter(F.col("margin_band").isNotNull()).orderBy(F.desc("lines"), "margin_band"))

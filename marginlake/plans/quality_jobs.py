@@ -34,32 +34,32 @@ def raw_tables(shop: Shop) -> dict[str, DataFrame]:
 
 
 def quality_summary(spark: SparkSession, path: str) -> DataFrame:
-    return Q.quality_summary(raw_tables(Shop(spark, path)))
+    return Q.quality_summary(raw_tables(Shop.of(spark, path)))
 
 
 def null_profile(spark: SparkSession, path: str) -> DataFrame:
-    return Q.null_profile(raw_tables(Shop(spark, path)))
+    return Q.null_profile(raw_tables(Shop.of(spark, path)))
 
 
 def numeric_profile(spark: SparkSession, path: str) -> DataFrame:
-    return Q.numeric_profile(Shop(spark, path).fact_table)
+    return Q.numeric_profile(Shop.of(spark, path).fact_table)
 
 
 def approx_numeric_profile(spark: SparkSession, path: str) -> DataFrame:
-    return Q.approx_numeric_profile(Shop(spark, path).fact_table)
+    return Q.approx_numeric_profile(Shop.of(spark, path).fact_table)
 
 
 def quality_controls(spark: SparkSession, path: str) -> DataFrame:
-    return Q.quality_controls(Shop(spark, path).clean)
+    return Q.quality_controls(Shop.of(spark, path).clean)
 
 
 def business_controls(spark: SparkSession, path: str) -> DataFrame:
-    return Q.business_controls(Shop(spark, path).valid)
+    return Q.business_controls(Shop.of(spark, path).valid)
 
 
 def check_rules(spark: SparkSession, path: str) -> DataFrame:
     """Breaches of the value rules the schema declares, zeros included."""
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     facts = shop.facts
     gross = F.col("units_sold") * F.col("gross_unit_price")
     checks = [
@@ -87,13 +87,13 @@ def check_rules(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     keys = [(t, [shop.raw(t).columns[0]]) for t in UNIQUE_FIRST_COLUMN] + list(UNIQUE_KEYS)
     return Q.union_all([Q.duplicate_keys(t, shop.raw(t), cols) for t, cols in keys])
 
 
 def check_references(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return Q.union_all([Q.orphan_keys(f"{child}.{col}", shop.raw(child), col, shop.raw(parent), pcol)
                         for child, col, parent, pcol in REFERENCES])
 

@@ -25,112 +25,112 @@ def _product_mart(shop: Shop) -> DataFrame:
 
 
 def sales_measures(spark: SparkSession, path: str) -> DataFrame:
-    return R.sales_measures(Shop(spark, path).valid_named)
+    return R.sales_measures(Shop.of(spark, path).valid_named)
 
 
 def basket_measures(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return R.basket_measures(shop.with_dims(shop.valid, "customer"))
 
 
 def approx_basket_measures(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return R.approx_basket_measures(shop.with_dims(shop.valid, "customer"))
 
 
 def cost_measures(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return R.cost_measures(shop.with_dims(shop.valid, "channel"))
 
 
 def channel_type_margins(spark: SparkSession, path: str) -> DataFrame:
-    return R.channel_type_margins(Shop(spark, path).valid_named)
+    return R.channel_type_margins(Shop.of(spark, path).valid_named)
 
 
 def alert_measures(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return R.alert_measures(shop.with_dims(shop.valid, "category"), controls_of(shop.clean))
 
 
 def product_measures(spark: SparkSession, path: str) -> DataFrame:
-    return R.product_measures(_product_mart(Shop(spark, path)))
+    return R.product_measures(_product_mart(Shop.of(spark, path)))
 
 
 def stock_measures(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     keys = ["snapshot_date", "product_id", "warehouse_id"]
     extra = shop.inventory_facts.select(*keys, "stock_reserved", "incoming_units")
     return R.stock_measures(shop.stock_risk.join(extra, keys, "left"))
 
 
 def extended_measures(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     published = forecast_jobs.publish_forecast(spark, path)
     return R.extended_measures(shop.raw("channels"), shop.valid, published)
 
 
 def date_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return R.date_rollup(Shop(spark, path).valid)
+    return R.date_rollup(Shop.of(spark, path).valid)
 
 
 def reporting_product_dimension(spark: SparkSession, path: str) -> DataFrame:
-    return R.reporting_product_dimension(Shop(spark, path).product_dimension)
+    return R.reporting_product_dimension(Shop.of(spark, path).product_dimension)
 
 
 def margin_watchlist(spark: SparkSession, path: str) -> DataFrame:
-    return R.margin_watchlist(Shop(spark, path).valid_named)
+    return R.margin_watchlist(Shop.of(spark, path).valid_named)
 
 
 def top_products(spark: SparkSession, path: str) -> DataFrame:
     order = [F.col("margin").desc(), F.col("product_id")]
-    return R.top_k(_product_mart(Shop(spark, path)), order, TOP_PRODUCTS,
+    return R.top_k(_product_mart(Shop.of(spark, path)), order, TOP_PRODUCTS,
                    ["product_id", "product_name", "category_name", "net_sales", "margin", "margin_pct"])
 
 
 def weakest_products(spark: SparkSession, path: str) -> DataFrame:
     order = [F.col("margin_pct").asc_nulls_last(), F.col("product_id")]
-    return R.top_k(_product_mart(Shop(spark, path)), order, TOP_PRODUCTS,
+    return R.top_k(_product_mart(Shop.of(spark, path)), order, TOP_PRODUCTS,
                    ["product_id", "product_name", "category_name", "net_sales", "margin", "margin_pct"])
 
 
 def top_categories(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     cats = marts.category_margin(shop.with_dims(shop.valid, "category"))
     order = [F.col("margin").desc(), F.col("category"), F.col("subcategory").asc_nulls_last()]
     return R.top_k(cats, order, TOP_CATEGORIES, ["category", "subcategory", "net_sales", "margin", "margin_pct"])
 
 
 def drill_product(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return P.drill_product(shop.with_dims(shop.valid, "channel", "payment"), DRILL_PRODUCT_ID)
 
 
 def drill_channel(spark: SparkSession, path: str) -> DataFrame:
-    return P.drill_channel(Shop(spark, path).valid_enriched, DRILL_CHANNEL)
+    return P.drill_channel(Shop.of(spark, path).valid_enriched, DRILL_CHANNEL)
 
 
 def drill_category(spark: SparkSession, path: str) -> DataFrame:
-    return P.drill_category(Shop(spark, path).valid_named, DRILL_CATEGORY)
+    return P.drill_category(Shop.of(spark, path).valid_named, DRILL_CATEGORY)
 
 
 def report_overview(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_overview(Shop(spark, path).valid_named)
+    return P.report_overview(Shop.of(spark, path).valid_named)
 
 
 def report_channels(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_channels(Shop(spark, path).valid_named)
+    return P.report_channels(Shop.of(spark, path).valid_named)
 
 
 def report_products(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_products(_product_mart(Shop(spark, path)))
+    return P.report_products(_product_mart(Shop.of(spark, path)))
 
 
 def report_costs(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_costs(Shop(spark, path).valid_enriched)
+    return P.report_costs(Shop.of(spark, path).valid_enriched)
 
 
 def report_customers(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return P.report_customers(shop.with_dims(shop.valid, "customer"))
 
 
@@ -139,11 +139,11 @@ def report_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_stock(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_stock(Shop(spark, path).stock_risk)
+    return P.report_stock(Shop.of(spark, path).stock_risk)
 
 
 def report_quality(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return P.report_quality(controls_of(shop.clean), shop.valid_enriched)
 
 

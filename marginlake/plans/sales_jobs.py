@@ -14,86 +14,86 @@ from marginlake.plans.context import Shop
 
 def load_sales_facts(spark: SparkSession, path: str) -> DataFrame:
     """The costed sales fact table, one row per distinct order line."""
-    return Shop(spark, path).fact_table
+    return Shop.of(spark, path).fact_table
 
 
 def sales_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Order lines kept out of the fact table, with the reason."""
-    return Shop(spark, path).quarantine
+    return Shop.of(spark, path).quarantine
 
 
 def clean_sales(spark: SparkSession, path: str) -> DataFrame:
     """Silver sales: the fact lines with gross amount, discount ratio and flags."""
-    return Shop(spark, path).clean.select(
+    return Shop.of(spark, path).clean.select(
         "line_id", "gross_amount", "discount_ratio", "negative_margin_flag", "low_margin_flag",
         "discount_above_gross_flag", "is_valid")
 
 
 def valid_sales(spark: SparkSession, path: str) -> DataFrame:
     """Gold sales: the fact lines that pass the validity rules."""
-    return Shop(spark, path).valid.select(
+    return Shop.of(spark, path).valid.select(
         "line_id", "order_id", "sale_date", "channel_id", "product_id", "customer_id", "units_sold",
         "net_sales_amount", "total_costs_amount", "margin_amount", "margin_pct")
 
 
 def enriched_sales(spark: SparkSession, path: str) -> DataFrame:
-    return enrich.enriched_sales(Shop(spark, path).enriched)
+    return enrich.enriched_sales(Shop.of(spark, path).enriched)
 
 
 def enriched_sales_compact(spark: SparkSession, path: str) -> DataFrame:
-    return enrich.enriched_sales_compact(Shop(spark, path).enriched)
+    return enrich.enriched_sales_compact(Shop.of(spark, path).enriched)
 
 
 def executive_summary(spark: SparkSession, path: str) -> DataFrame:
-    return marts.executive_summary(Shop(spark, path).valid)
+    return marts.executive_summary(Shop.of(spark, path).valid)
 
 
 def kpi_table(spark: SparkSession, path: str) -> DataFrame:
-    return marts.kpi_table(Shop(spark, path).valid)
+    return marts.kpi_table(Shop.of(spark, path).valid)
 
 
 def channel_margin(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return marts.channel_margin(shop.with_dims(shop.valid, "channel"))
 
 
 def channel_costs(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return marts.channel_costs(shop.with_dims(shop.facts, "channel"))
 
 
 def monthly_summary(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return marts.monthly_summary(shop.with_dims(shop.valid, "channel", "category"))
 
 
 def monthly_costs(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return marts.monthly_costs(shop.with_dims(shop.facts, "channel", "category"))
 
 
 def monthly_margin(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return marts.monthly_margin(shop.with_dims(shop.facts, "channel", "category"))
 
 
 def product_profitability(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return marts.product_profitability(shop.valid, shop.product_attributes)
 
 
 def product_classification(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return marts.product_classification(shop.facts, shop.product_dimension)
 
 
 def category_margin(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     return marts.category_margin(shop.with_dims(shop.valid, "category"))
 
 
 def monthly_series(spark: SparkSession, path: str) -> DataFrame:
-    return marts.monthly_series(Shop(spark, path).valid)
+    return marts.monthly_series(Shop.of(spark, path).valid)
 
 
 # Reference SQL (DuckDB dialect, raw tables registered as views under their

@@ -13,28 +13,28 @@ ALERT_POSITIONS = 20
 
 
 def load_inventory_facts(spark: SparkSession, path: str) -> DataFrame:
-    return Shop(spark, path).inventory_table
+    return Shop.of(spark, path).inventory_table
 
 
 def inventory_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Stock counts kept out of the inventory table, with the reason."""
-    return inventory.quarantined(Shop(spark, path).inventory_checked)
+    return inventory.quarantined(Shop.of(spark, path).inventory_checked)
 
 
 def build_calendar(spark: SparkSession, path: str) -> DataFrame:
     """One row per day from the first to the last sale time of all order lines."""
-    lines = Shop(spark, path).raw("order_lines")
+    lines = Shop.of(spark, path).raw("order_lines")
     span = lines.agg(F.to_date(F.min("ordered_at")).alias("first"), F.to_date(F.max("ordered_at")).alias("last"))
     days = span.select(F.explode(F.sequence("first", "last")).alias("full_date"))
     return days.select(*[c.alias(n) for n, c in calendar_columns(F.col("full_date")).items()])
 
 
 def stock_risk(spark: SparkSession, path: str) -> DataFrame:
-    return Shop(spark, path).stock_risk
+    return Shop.of(spark, path).stock_risk
 
 
 def stock_risk_counts(spark: SparkSession, path: str) -> DataFrame:
-    return (Shop(spark, path).stock_risk.groupBy("risk_level")
+    return (Shop.of(spark, path).stock_risk.groupBy("risk_level")
             .agg(F.count(F.lit(1)).alias("positions")).orderBy(F.desc("positions"), "risk_level"))
 
 
@@ -42,14 +42,14 @@ def lowest_cover(spark: SparkSession, path: str) -> DataFrame:
     """The 20 positions with the fewest days of cover (a top-k: Spark keeps a
     bounded heap per task and merges them, never sorting all positions)."""
     order = [F.col("cover_days").asc_nulls_last(), F.col("product_id"), F.col("warehouse_id")]
-    top = Shop(spark, path).stock_risk.orderBy(*order).limit(ALERT_POSITIONS)
+    top = Shop.of(spark, path).stock_risk.orderBy(*order).limit(ALERT_POSITIONS)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("position"), "product_id", "warehouse_id",
                       "product_name", "stock_available", "daily_demand", "cover_days", "risk_level")
 
 
 def missing_stock_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop(spark, path)
+    shop = Shop.of(spark, path)
     expected = inventory.expected_counts(shop.raw("stock_snapshots"), shop.raw("products"),
                                          shop.raw("warehouses"))
     return inventory.missing_counts(expected, shop.inventory_facts)

@@ -96,6 +96,8 @@ def table_path(base_path: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_path: str, name: str) -> DataFrame:
-    """Read one raw table from ``base_path`` conformed to its declared schema."""
-    df = spark.read.parquet(table_path(base_path, name))
-    return conform(df, RAW_SCHEMAS[name])
+    """Read one raw table from ``base_path`` with its declared schema.
+
+    Declaring the schema skips schema inference (no footer reads at planning
+    time) and prunes to the declared columns."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_path, name))
