@@ -88,6 +88,12 @@ def cost_lines(lines: DataFrame, products: DataFrame, customers: DataFrame, chan
     Inactive dimension rows still match.
     """
     base = dedup_lines(lines).withColumn("sale_date", F.to_date("ordered_at"))
+    return cost_new_lines(base, products, customers, channels, payments, shipping, promotions)
+
+
+def cost_new_lines(base: DataFrame, products: DataFrame, customers: DataFrame, channels: DataFrame,
+                   payments: DataFrame, shipping: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Cost deduplicated lines (``dedup_lines`` output plus ``sale_date``)."""
     base = match_promotion(base, promotion_calendar(promotions))
     prod = products.select("product_id", "standard_cost", F.lit(True).alias("_product_known"))
     cust = customers.select("customer_id", F.lit(True).alias("_customer_known"))
