@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlake.operators import enrich, marts
 from marginlake.plans.context import Shop
+from marginlake.sources.files import append_once
 
 
 def load_sales_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -17,6 +18,18 @@ def load_sales_facts(spark: SparkSession, path: str) -> DataFrame:
     return Shop.of(spark, path).fact_table
 
 
+def store_sales_facts(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write the fact table and its quarantine under ``target``, once.
+
+    Refuses to load when the fact table already has rows; returns the loaded
+    and quarantined row counts as (table_name, rows)."""
+    shop = Shop.of(spark, path)
+    loaded = append_once(shop.fact_table, target.rstrip("/") + "/sales_facts")
+    held = append_once(shop.quarantine, target.rstrip("/") + "/sales_quarantine")
+    return spark.createDataFrame([("sales_facts", loaded), ("sales_quarantine", held)],
+                                 "table_name string, rows long")
+
+
 def sales_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Order lines kept out of the fact table, with the reason."""
     return Shop.of(spark, path).quarantine

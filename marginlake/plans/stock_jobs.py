@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginlake.functions.calendar import calendar_columns
 from marginlake.operators import inventory
 from marginlake.plans.context import Shop
+from marginlake.sources.files import append_once
 
 ALERT_POSITIONS = 20
 
@@ -16,6 +17,16 @@ def load_inventory_facts(spark: SparkSession, path: str) -> DataFrame:
     return Shop.of(spark, path).inventory_table
 
 
+def store_inventory_facts(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write the inventory table and its quarantine under ``target``, once
+    (refuses when the table already has rows); returns the row counts."""
+    shop = Shop.of(spark, path)
+    loaded = append_once(shop.inventory_table, target.rstrip("/") + "/inventory_facts")
+    held = append_once(inventory.quarantined(shop.inventory_checked), target.rstrip("/") + "/inventory_quarantine")
+    return spark.createDataFrame([("inventory_facts", loaded), ("inventory_quarantine", held)],
+                                 "table_name string, rows long")
+
+
 def inventory_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Stock counts kept out of the inventory table, with the reason."""
     return inventory.quarantined(Shop.of(spark, path).inventory_checked)

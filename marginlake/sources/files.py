@@ -76,3 +76,17 @@ def append_once(df: DataFrame, target: str, fmt: str = "parquet") -> int:
     rows = df.count()
     df.write.mode("overwrite").format(fmt).save(target)
     return rows
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV with a declared schema (dates parsed by type).  A
+    missing path is an error."""
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def write_csv(df: DataFrame, path: str, row_labels: str | None = None) -> None:
+    """Replace the CSV folder at ``path`` with ``df`` and a header row.
+
+    ``row_labels`` names a column to put first (as a matrix's row labels)."""
+    out = df.select(row_labels, *[c for c in df.columns if c != row_labels]) if row_labels else df
+    out.write.mode("overwrite").option("header", True).csv(path)

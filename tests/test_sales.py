@@ -39,3 +39,12 @@ def test_quarantine_and_facts_partition_distinct_lines(spark, odd_dir):
     assert facts.count() + held.count() == raw.select("line_id").distinct().count()
     assert facts.select("sales_key").distinct().count() == facts.count()
     assert facts.agg(F.min("sales_key"), F.max("sales_key")).first() == (1, facts.count())
+
+
+def test_store_facts_once_with_counts(spark, small_dir, tmp_path):
+    counts = {r.table_name: r.rows for r in S.store_sales_facts(spark, small_dir, str(tmp_path)).collect()}
+    assert counts["sales_facts"] == S.load_sales_facts(spark, small_dir).count()
+    assert counts["sales_quarantine"] == S.sales_quarantine(spark, small_dir).count()
+    import pytest
+    with pytest.raises(RuntimeError):
+        S.store_sales_facts(spark, small_dir, str(tmp_path))
