@@ -60,8 +60,8 @@ def product_demand(facts: DataFrame) -> DataFrame:
     last_day = facts.select(F.max("sale_date")).scalar()
     recent = facts.filter((F.col("sale_date") > F.date_sub(last_day, DEMAND_WINDOW_DAYS))
                           & (F.col("sale_date") <= last_day))
-    return recent.groupBy("product_id").agg(
-        (F.sum("units_sold") / F.lit(float(DEMAND_WINDOW_DAYS))).alias("daily_demand"))
+    return recent.groupBy("product_id").agg(F.sum("units_sold").alias("window_units")).withColumn(
+        "daily_demand", F.col("window_units") / F.lit(float(DEMAND_WINDOW_DAYS)))
 
 
 def stock_risk(inventory: DataFrame, facts: DataFrame, product_dimension: DataFrame,
@@ -73,14 +73,22 @@ def stock_risk(inventory: DataFrame, facts: DataFrame, product_dimension: DataFr
     df = (latest.join(demand, "product_id", "left")
           .join(product_dimension.select("product_id", "product_name", "category_name"), "product_id", "left")
           .join(warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id", "left"))
-    df = df.withColumn("daily_demand", F.coalesce(F.col("daily_demand"), F.lit(0.0)))
-    df = df.withColumn("cover_days", F.when(F.col("daily_demand") != 0,
+    df = df.withColumns({"daily_demand": F.coalesce(F.col("daily_demand"), F.lit(0.0)),
+                         "window_units": F.coalesce(F.col("window_units"), F.lit(0))})
+    df = df.withColumn("cover_days", F.when(F.col("window_units") != 0,
                                             F.col("stock_available") / F.col("daily_demand")))
+
+    def cover_below(days: int):
+        # cover < days, compared exactly in integers: stock * 30 < days * units (units of the window).
+        units, stock = F.col("window_units"), F.col("stock_available").cast("long")
+        return F.when(units > 0, stock * DEMAND_WINDOW_DAYS < F.lit(days) * units) \
+            .when(units < 0, stock * DEMAND_WINDOW_DAYS > F.lit(days) * units)
+
     risk = (F.when(F.col("stockout_risk_flag") | (F.col("stock_available") <= F.col("reorder_point")), "high")
-            .when(F.col("cover_days") < LOW_COVER_DAYS, "medium").otherwise("none"))
+            .when(cover_below(LOW_COVER_DAYS), "medium").otherwise("none"))
     band = (F.when(F.col("cover_days").isNull(), "no_recent_sales")
-            .when(F.col("cover_days") < LOW_COVER_DAYS, "low")
-            .when(F.col("cover_days") < MEDIUM_COVER_DAYS, "medium").otherwise("sufficient"))
+            .when(cover_below(LOW_COVER_DAYS), "low")
+            .when(cover_below(MEDIUM_COVER_DAYS), "medium").otherwise("sufficient"))
     df = df.withColumns({"risk_level": risk, "cover_band": band})
     df = df.withColumn("high_risk_flag", F.when(F.col("risk_level") == "high", 1).otherwise(0))
     return df.select("snapshot_date", "product_id", "warehouse_id", "product_name", "category_name",

@@ -175,6 +175,12 @@ def clean_sales(facts: DataFrame) -> DataFrame:
     })
 
 
-def valid_sales(clean: DataFrame) -> DataFrame:
-    """Gold sales: the clean lines that pass every validity rule."""
-    return clean.filter(F.col("is_valid") == 1)
+def valid_sales(facts: DataFrame) -> DataFrame:
+    """Gold sales: the fact lines that pass every validity rule (``is_valid`` = 1).
+
+    The rules are stated as plain column comparisons rather than through the
+    derived flag, so the scan of the stored lines receives them as pushed filters."""
+    gross = F.col("units_sold") * F.col("gross_unit_price")
+    return facts.filter((F.col("units_sold") > 0) & (F.col("net_sales_amount") >= 0)
+                        & (F.col("total_costs_amount") >= 0) & (F.col("discount_amount") >= 0)
+                        & (F.col("discount_amount") <= gross))

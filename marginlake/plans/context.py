@@ -93,7 +93,7 @@ class Shop:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return sales.valid_sales(self.clean)
+        return sales.valid_sales(self.facts)
 
     @cached_property
     def product_dimension(self) -> DataFrame:
@@ -134,7 +134,7 @@ class Shop:
 
     @cached_property
     def stock_risk(self) -> DataFrame:
-        return inventory.stock_risk(self.inventory_facts, self.facts, self.product_dimension,
+        return inventory.stock_risk(self.inventory_facts, self.facts, self.product_attributes,
                                     self.raw("warehouses"))
 
     # ---- demand ------------------------------------------------------------

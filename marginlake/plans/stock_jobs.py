@@ -113,3 +113,38 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS full_date, day(d)
   isodow(d) >= 6 AS is_weekend, day(d) = 1 AS is_month_start, last_day(d) = d AS is_month_end
 FROM days
 """
+
+
+def _stock_risk_sql() -> str:
+    from marginlake.plans.sales_jobs import SALES_FACTS_SQL
+
+    def below(days: int) -> str:
+        return (f"((d.u > 0 AND i.stock_available * 30 < {days} * d.u) "
+                f"OR (d.u < 0 AND i.stock_available * 30 > {days} * d.u))")
+    return f"""
+WITH i0 AS ({INVENTORY_FACTS_SQL}), f AS ({SALES_FACTS_SQL}),
+last AS (SELECT max(snapshot_date) AS day FROM i0),
+anchor AS (SELECT max(sale_date) AS day FROM f),
+demand AS (
+  SELECT product_id, sum(units_sold) AS u FROM f, anchor
+  WHERE sale_date > anchor.day - INTERVAL 30 DAY AND sale_date <= anchor.day GROUP BY product_id
+),
+i AS (SELECT i0.* FROM i0, last WHERE i0.snapshot_date = last.day),
+r AS (
+  SELECT i.snapshot_date, i.product_id, i.warehouse_id, p.product_name, c.category_name, w.warehouse_name,
+    i.stock_available, i.reorder_point, CAST(coalesce(d.u, 0) AS DOUBLE) / 30.0 AS daily_demand,
+    CASE WHEN coalesce(d.u, 0) <> 0 THEN i.stock_available / (CAST(d.u AS DOUBLE) / 30.0) END AS cover_days,
+    CASE WHEN i.stockout_risk_flag OR i.stock_available <= i.reorder_point THEN 'high'
+         WHEN {below(14)} THEN 'medium' ELSE 'none' END AS risk_level,
+    CASE WHEN coalesce(d.u, 0) = 0 THEN 'no_recent_sales' WHEN {below(14)} THEN 'low'
+         WHEN {below(30)} THEN 'medium' ELSE 'sufficient' END AS cover_band
+  FROM i LEFT JOIN demand d USING (product_id)
+  LEFT JOIN products p ON p.product_id = i.product_id
+  LEFT JOIN categories c ON c.category_id = p.category_id
+  LEFT JOIN warehouses w ON w.warehouse_id = i.warehouse_id
+)
+SELECT *, CASE WHEN risk_level = 'high' THEN 1 ELSE 0 END AS high_risk_flag FROM r
+"""
+
+
+STOCK_RISK_SQL = _stock_risk_sql()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from marginlake.plans import sales_jobs as S
@@ -45,6 +46,5 @@ def test_store_facts_once_with_counts(spark, small_dir, tmp_path):
     counts = {r.table_name: r.rows for r in S.store_sales_facts(spark, small_dir, str(tmp_path)).collect()}
     assert counts["sales_facts"] == S.load_sales_facts(spark, small_dir).count()
     assert counts["sales_quarantine"] == S.sales_quarantine(spark, small_dir).count()
-    import pytest
     with pytest.raises(RuntimeError):
         S.store_sales_facts(spark, small_dir, str(tmp_path))

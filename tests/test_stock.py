@@ -38,3 +38,7 @@ def test_lowest_cover_is_head_of_full_order(spark, small_dir):
 def test_risk_counts_cover_all_positions(spark, small_dir):
     total = K.stock_risk_counts(spark, small_dir).agg(F.sum("positions")).first()[0]
     assert total == K.stock_risk(spark, small_dir).count()
+
+
+def test_stock_risk_matches_sql(spark, medium_dir):
+    assert_same_rows(K.stock_risk(spark, medium_dir), K.STOCK_RISK_SQL, medium_dir)
