@@ -38,14 +38,23 @@ def sample_lines(valid: DataFrame, n: int, seed: int) -> DataFrame:
     return valid.orderBy(key, "line_id").limit(n)
 
 
+SHARE_COLUMNS = ("commission_share", "shipping_share", "product_cost_share", "discount_share", "margin_ratio")
+
+
+def with_cost_shares(clean: DataFrame) -> DataFrame:
+    """Clean lines with their cost shares added (doubles, NULL when the
+    denominator is 0 or the result is not finite); no join needed."""
+    return clean.withColumns({
+        "commission_share": ratio("commission_amount", "net_sales_amount"),
+        "shipping_share": ratio("allocated_shipping_cost", "net_sales_amount"),
+        "product_cost_share": ratio("product_cost_amount", "net_sales_amount"),
+        "discount_share": ratio("discount_amount", "gross_amount"),
+        "margin_ratio": F.col("margin_pct").cast("double"),
+    })
+
+
 def cost_shares(clean: DataFrame) -> DataFrame:
-    return clean.select(
-        "line_id",
-        ratio("commission_amount", "net_sales_amount").alias("commission_share"),
-        ratio("allocated_shipping_cost", "net_sales_amount").alias("shipping_share"),
-        ratio("product_cost_amount", "net_sales_amount").alias("product_cost_share"),
-        ratio("discount_amount", "gross_amount").alias("discount_share"),
-        F.col("margin_pct").cast("double").alias("margin_ratio"))
+    return with_cost_shares(clean).select("line_id", *SHARE_COLUMNS)
 
 
 def group_summary(lines: DataFrame, group: str, metrics: dict[str, str]) -> DataFrame:

@@ -126,3 +126,26 @@ FROM n WHERE NOT EXISTS (SELECT 1 FROM f WHERE promotion_id IS NOT NULL)
 
 
 NUMERIC_PROFILE_SQL = _numeric_profile_sql()
+
+
+def _controls_sql() -> str:
+    from marginlake.plans.sales_jobs import SALES_FACTS_SQL
+    rules = [
+        ("negative_net_sales", "net_sales_amount < 0"), ("negative_total_costs", "total_costs_amount < 0"),
+        ("non_positive_units", "units_sold <= 0"), ("negative_discount", "discount_amount < 0"),
+        ("discount_above_gross", "discount_amount > units_sold * gross_unit_price"),
+        ("negative_margin", "margin_amount < 0"),
+        ("invalid_records", "NOT (units_sold > 0 AND net_sales_amount >= 0 AND total_costs_amount >= 0 "
+                            "AND discount_amount >= 0 AND discount_amount <= units_sold * gross_unit_price)"),
+    ]
+    parts = [f"SELECT '{name}' AS control, count(*) FILTER (WHERE {cond}) AS result FROM f" for name, cond in rules]
+    return f"WITH f AS ({SALES_FACTS_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+QUALITY_CONTROLS_SQL = _controls_sql()
+
+CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}.{col}' AS relation, CAST({col} AS BIGINT) AS orphan_key, count(*) AS rows "
+    f"FROM {child} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} "
+    f"WHERE {pcol} IS NOT NULL) GROUP BY {col}"
+    for child, col, parent, pcol in REFERENCES)

@@ -223,3 +223,51 @@ SELECT t.product_id, p.product_code, p.sku, p.product_name, c.category_name, c.s
   CAST(rank() OVER (ORDER BY margin DESC) AS INTEGER) AS margin_rank
 FROM t JOIN products p USING (product_id) LEFT JOIN categories c ON c.category_id = p.category_id
 """
+
+_CORE = """
+  CAST(sum(units_sold) AS BIGINT) AS units, sum(net_sales_amount) AS net_sales,
+  sum(total_costs_amount) AS total_costs, sum(margin_amount) AS margin,
+  CASE WHEN sum(net_sales_amount) = 0 THEN NULL
+       ELSE sum(margin_amount)::DOUBLE / sum(net_sales_amount)::DOUBLE END AS margin_pct"""
+
+CHANNEL_COSTS_SQL = f"""
+SELECT channel_id, c.channel_name AS channel, c.channel_type, c.commission_rate, count(*) AS lines,
+  count(DISTINCT order_id) AS orders, CAST(sum(units_sold) AS BIGINT) AS units, sum(net_sales_amount) AS net_sales,
+  sum(discount_amount) AS discounts, sum(total_costs_amount) AS total_costs, sum(commission_amount) AS commission,
+  sum(payment_fee_amount) AS payment_costs, sum(allocated_shipping_cost) AS shipping_costs,
+  sum(margin_amount) AS margin,
+  CASE WHEN sum(net_sales_amount) = 0 THEN NULL
+       ELSE sum(margin_amount)::DOUBLE / sum(net_sales_amount)::DOUBLE END AS margin_pct,
+  count(*) FILTER (WHERE margin_amount < 0) AS negative_lines
+FROM ({SALES_FACTS_SQL}) f JOIN channels c USING (channel_id)
+GROUP BY 1, 2, 3, 4
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+SELECT year(sale_date) AS year, month(sale_date) AS month, strftime(sale_date, '%B') AS month_name,
+  ch.channel_name AS channel, ch.channel_type, c.category_name AS category, count(*) AS lines,
+  count(DISTINCT order_id) AS orders, {_CORE},
+  count(*) FILTER (WHERE margin_amount < 0) AS negative_lines
+FROM ({VALID_FACTS_SQL}) v JOIN channels ch USING (channel_id)
+JOIN products p ON p.product_id = v.product_id JOIN categories c ON c.category_id = p.category_id
+GROUP BY ALL
+"""
+
+CATEGORY_MARGIN_SQL = f"""
+SELECT c.category_name AS category, c.subcategory_name AS subcategory, count(DISTINCT order_id) AS orders,
+  CAST(sum(units_sold) AS BIGINT) AS units, sum(net_sales_amount) AS net_sales, sum(margin_amount) AS margin,
+  CASE WHEN sum(net_sales_amount) = 0 THEN NULL
+       ELSE sum(margin_amount)::DOUBLE / sum(net_sales_amount)::DOUBLE END AS margin_pct,
+  count(*) FILTER (WHERE margin_amount < 0) AS negative_lines
+FROM ({VALID_FACTS_SQL}) v JOIN products p ON p.product_id = v.product_id
+JOIN categories c ON c.category_id = p.category_id
+GROUP BY ALL
+"""
+
+MONTHLY_SERIES_SQL = f"""
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, count(DISTINCT order_id) AS orders,
+  CAST(sum(units_sold) AS BIGINT) AS units, sum(net_sales_amount) AS net_sales, sum(margin_amount) AS margin,
+  CASE WHEN sum(net_sales_amount) = 0 THEN NULL
+       ELSE sum(margin_amount)::DOUBLE / sum(net_sales_amount)::DOUBLE END AS margin_pct
+FROM ({VALID_FACTS_SQL}) v GROUP BY 1
+"""

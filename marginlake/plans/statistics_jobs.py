@@ -29,7 +29,7 @@ def _ratios_by_channel(shop: Shop) -> DataFrame:
 
 
 def _lines_with_shares(shop: Shop) -> DataFrame:
-    return shop.facts.join(ST.cost_shares(shop.clean), "line_id", "inner")
+    return ST.with_cost_shares(shop.clean)
 
 
 def sample_sales_lines(spark: SparkSession, path: str) -> DataFrame:

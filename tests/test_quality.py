@@ -61,3 +61,9 @@ def test_controls_have_seven_rows_with_zeros(spark, small_dir):
     assert QJ.quality_controls(spark, small_dir).count() == 7
     biz = {r.control: r.result for r in QJ.business_controls(spark, small_dir).collect()}
     assert len(biz) == 7 and biz["non_positive_units"] == 0
+
+
+def test_controls_and_references_match_sql(spark, medium_dir, odd_dir):
+    for d in (medium_dir, odd_dir):
+        assert_same_rows(QJ.quality_controls(spark, d), QJ.QUALITY_CONTROLS_SQL, d)
+        assert_same_rows(QJ.check_references(spark, d), QJ.CHECK_REFERENCES_SQL, d)

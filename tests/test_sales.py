@@ -48,3 +48,10 @@ def test_store_facts_once_with_counts(spark, small_dir, tmp_path):
     assert counts["sales_quarantine"] == S.sales_quarantine(spark, small_dir).count()
     with pytest.raises(RuntimeError):
         S.store_sales_facts(spark, small_dir, str(tmp_path))
+
+
+def test_more_marts_match_sql(spark, medium_dir):
+    assert_same_rows(S.channel_costs(spark, medium_dir), S.CHANNEL_COSTS_SQL, medium_dir)
+    assert_same_rows(S.monthly_summary(spark, medium_dir), S.MONTHLY_SUMMARY_SQL, medium_dir)
+    assert_same_rows(S.category_margin(spark, medium_dir), S.CATEGORY_MARGIN_SQL, medium_dir)
+    assert_same_rows(S.monthly_series(spark, medium_dir), S.MONTHLY_SERIES_SQL, medium_dir)
