@@ -114,11 +114,13 @@ def drill_category(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_overview(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_overview(Shop.of(spark, path).valid_named)
+    shop = Shop.of(spark, path)
+    return P.report_overview(shop.with_dims(shop.valid, "channel"))
 
 
 def report_channels(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_channels(Shop.of(spark, path).valid_named)
+    shop = Shop.of(spark, path)
+    return P.report_channels(shop.with_dims(shop.valid, "channel"))
 
 
 def report_products(spark: SparkSession, path: str) -> DataFrame:
@@ -169,3 +171,42 @@ def refresh_report_model(spark: SparkSession, path: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Reference SQL (DuckDB dialect) for tests of the report datasets.
+def _report_sql() -> tuple[str, str, str]:
+    from marginlake.plans.sales_jobs import VALID_FACTS_SQL
+    ratio = ("CASE WHEN sum(net_sales_amount) = 0 THEN NULL "
+             "ELSE sum(margin_amount)::DOUBLE / sum(net_sales_amount)::DOUBLE END")
+    vc = f"SELECT v.*, ch.channel_name, ch.channel_type FROM ({VALID_FACTS_SQL}) v JOIN channels ch USING (channel_id)"
+
+    def visuals(src: str, groups: list[tuple[str, str | None]], measures: str) -> str:
+        parts = []
+        for name, expr in groups:
+            g = "CAST(NULL AS VARCHAR)" if expr is None else f"CAST({expr} AS VARCHAR)"
+            tail = "" if expr is None else " GROUP BY 2"
+            parts.append(f"SELECT '{name}' AS visual, {g} AS group_value, {measures} FROM ({src}) s{tail}")
+        return "\nUNION ALL\n".join(parts)
+
+    overview = visuals(vc, [("total", None), ("channel", "channel_name"), ("channel_type", "channel_type"),
+                            ("month_number", "month(sale_date)")],
+                       f"sum(net_sales_amount) AS net_sales, sum(margin_amount) AS margin, {ratio} AS margin_pct, "
+                       "count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers")
+    named = (f"SELECT v.*, ch.channel_name, c.category_name FROM ({VALID_FACTS_SQL}) v "
+             "JOIN channels ch USING (channel_id) JOIN products p ON p.product_id = v.product_id "
+             "JOIN categories c ON c.category_id = p.category_id")
+    sales = (f"SELECT channel_name AS channel, category_name AS category, sum(net_sales_amount) AS net_sales, "
+             f"sum(total_costs_amount) AS total_costs, sum(margin_amount) AS margin, {ratio} AS margin_pct, "
+             "CAST(sum(units_sold) AS BIGINT) AS units, count(DISTINCT order_id) AS orders, count(*) AS lines "
+             f"FROM ({named}) s GROUP BY 1, 2")
+    cust = (f"SELECT v.*, cu.customer_segment FROM ({VALID_FACTS_SQL}) v "
+            "JOIN customers cu ON cu.customer_id = v.customer_id")
+    basket = ("SELECT customer_segment, count(DISTINCT order_id) AS orders, "
+              "sum(net_sales_amount)::DOUBLE / count(DISTINCT order_id) AS net_per_order, "
+              "sum(units_sold)::DOUBLE / count(DISTINCT order_id) AS units_per_order, "
+              "count(DISTINCT product_id) AS products, count(DISTINCT customer_id) AS customers "
+              f"FROM ({cust}) s GROUP BY 1")
+    return overview, sales, basket
+
+
+REPORT_OVERVIEW_SQL, SALES_MEASURES_SQL, BASKET_MEASURES_SQL = _report_sql()
