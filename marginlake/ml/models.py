@@ -84,7 +84,7 @@ def _vectors(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def forest_forecast(train: DataFrame, test: DataFrame, names: list[str], trees: int = 120,
-                    max_depth: int = 12) -> tuple[DataFrame, list[float]]:
+                    max_depth: int = 10) -> tuple[DataFrame, list[float]]:
     model = RandomForestRegressor(numTrees=trees, minInstancesPerNode=3, featureSubsetStrategy="all",
                                   maxDepth=max_depth, seed=SEED, labelCol="units").fit(_vectors(train, names))
     scored = model.transform(_vectors(test, names))

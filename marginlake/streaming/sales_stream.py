@@ -72,7 +72,9 @@ def sales_batch_writer(dims: Dimensions, facts_path: str, quarantine_path: str)
     def write(batch: DataFrame, batch_id: int) -> None:
         costed = dims.cost(_new_lines(batch, facts_path)).persist()
         try:
-            (sales.loadable(costed).select(*sales.FACT_COLUMNS).write.mode("append")
+            # One writer task per sale date: a micro-batch touches few dates, so
+            # this keeps one file per date and batch instead of one per date and task.
+            (sales.loadable(costed).select(*sales.FACT_COLUMNS).repartition("sale_date").write.mode("append")
              .partitionBy("sale_date").parquet(facts_path))
             sales.quarantined(costed).write.mode("append").parquet(quarantine_path)
         finally:
@@ -96,13 +98,13 @@ def demand_batch_writer(dims: Dimensions, lines_path: str, daily_path: str) -> C
             named = enrich.attach(costed, dims, ("category", "channel")).select(
                 "sale_date", "line_id", "channel_name", "category_name", "units_sold", "net_sales_amount",
                 "margin_amount")
-            named.write.mode("append").partitionBy("sale_date").parquet(lines_path)
+            named.repartition("sale_date").write.mode("append").partitionBy("sale_date").parquet(lines_path)
             stored = _stored(spark, lines_path)
             if stored is None:
                 return
             recent = stored.join(touched, "sale_date", "left_semi")
             daily = demand.daily_demand(recent)
-            (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (daily.repartition("sale_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("sale_date").parquet(daily_path))
         finally:
             touched.unpersist()
