@@ -25,18 +25,41 @@ TRAINING_COLUMNS = ("sale_date", "channel", "category", "units", "year", "month"
                     "baseline")
 
 
+def date_features(df: DataFrame, date: str = "sale_date") -> DataFrame:
+    """Day of month, ISO week, month, quarter, year, weekday (Monday 1), weekend
+    0/1 and days since the first date of the whole input (a scalar subquery)."""
+    d = F.col(date)
+    first_day = df.select(F.min(date)).scalar()
+    return df.withColumns({
+        "day": F.dayofmonth(d), "week_of_year": F.weekofyear(d), "month": F.month(d), "quarter": F.quarter(d),
+        "year": F.year(d), "day_of_week": F.weekday(d) + 1,
+        "is_weekend": F.when(F.weekday(d) >= 5, 1).otherwise(0), "days_since_start": F.datediff(d, first_day),
+    })
+
+
+def lag_features(df: DataFrame, keys, target: str, lags=LAGS, date: str = "sale_date") -> DataFrame:
+    """``lag_k``: the target k rows earlier in its series."""
+    order = Window.partitionBy(*keys).orderBy(date)
+    return df.withColumns({f"lag_{k}": F.lag(target, k).over(order) for k in lags})
+
+
+def rolling_features(df: DataFrame, keys, target: str, windows=ROLLS, date: str = "sale_date",
+                     min_rows: int = MIN_ROLL_ROWS) -> DataFrame:
+    """``roll_mean_n``: mean of the previous n rows (the current one excluded),
+    NULL with fewer than ``min_rows`` of them."""
+    order = Window.partitionBy(*keys).orderBy(date)
+    cols = {}
+    for n in windows:
+        w = order.rowsBetween(-n, -1)
+        cols[f"roll_mean_{n}"] = F.when(F.count(target).over(w) >= min_rows, F.avg(target).over(w))
+    return df.withColumns(cols)
+
+
 def training_set(base: DataFrame) -> DataFrame:
     """Calendar features, lags and previous-row means; rows with a missing feature dropped."""
-    order = Window.partitionBy(*SERIES).orderBy("sale_date")
+    df = rolling_features(lag_features(base, SERIES, "units"), SERIES, "units")
     first_day = base.select(F.min("sale_date")).scalar()
-    cols = {f"lag_{k}": F.lag("units", k).over(order) for k in LAGS}
-    for n in ROLLS:
-        w = order.rowsBetween(-n, -1)
-        cols[f"roll_mean_{n}"] = F.when(F.count("units").over(w) >= MIN_ROLL_ROWS, F.avg("units").over(w))
-    df = base.withColumns(cols).withColumns({
-        "days_since_start": F.datediff("sale_date", first_day),
-        "baseline": F.col("mean_7"),
-    })
+    df = df.withColumns({"days_since_start": F.datediff("sale_date", first_day), "baseline": F.col("mean_7")})
     return df.select(*TRAINING_COLUMNS).dropna(subset=list(TRAINING_COLUMNS))
 
 

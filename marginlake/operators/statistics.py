@@ -24,11 +24,16 @@ SIGNIFICANCE = 0.05
 FENCE = 1.5
 
 
-def _verdict(p: Column) -> Column:
-    return (F.when(p.isNull(), "not_computable").when(p < SIGNIFICANCE, "significant")
+def _verdict(p: Column, alpha: float = SIGNIFICANCE) -> Column:
+    return (F.when(p.isNull(), "not_computable").when(p < alpha, "significant")
             .otherwise("not_significant"))
 
 
+def significance(tests: DataFrame, alpha: float = SIGNIFICANCE, p_value: str = "p_value") -> DataFrame:
+    """Label test results: missing p 'not_computable', p < alpha 'significant', else 'not_significant'."""
+    return tests.withColumn("verdict", _verdict(F.col(p_value), alpha))
+
+
 def sample_lines(valid: DataFrame, n: int, seed: int) -> DataFrame:
     """n lines without replacement, each equally likely: the n smallest seeded
     hashes of line_id.  The hash depends only on the line and the seed, so the
