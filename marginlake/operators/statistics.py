@@ -13,6 +13,8 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,28 +114,28 @@ def _finite(c: Column) -> Column:
 def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where all variables are finite.
 
-    Two aggregate passes: the means (one row), then the sums of centred
-    squares and cross products, so large money values do not cancel.  A
-    constant variable (zero centred sum of squares) gives NULL."""
+    The rows are assembled into vectors and Spark ML's ``Correlation`` forms the
+    matrix with one distributed aggregation (means, then centred cross
+    products); only the k x k result reaches the driver.  A constant variable
+    gives NULL correlations, and 1 stays on the diagonal of the others."""
     data = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
     data = data.filter(F.expr(" AND ".join(f"isnotnull({v}) AND NOT isnan({v}) AND abs({v}) != double('inf')"
                                            for v in variables)))
-    means = data.agg(*[F.avg(v).alias(v) for v in variables]).first()
-    centred = data.select(*[(F.col(v) - F.lit(means[v] if means[v] is not None else 0.0)).alias(v)
-                            for v in variables])
+    vectors = VectorAssembler(inputCols=list(variables), outputCol="_v").transform(data).select("_v")
+    spark = df.sparkSession
+    schema = "var_x string, var_y string, correlation double"
+    first = Correlation.corr(vectors, "_v", "pearson").first()
+    if first is None or vectors.limit(2).count() < 2:
+        return spark.createDataFrame([(x, y, None) for x in variables for y in variables], schema)
+    m = first[0].toArray()
     k = len(variables)
-    sums = centred.agg(F.count(F.lit(1)).alias("_n"), *[
-        F.sum(F.col(variables[i]) * F.col(variables[j])).alias(f"_s{i}_{j}")
-        for i in range(k) for j in range(i, k)])
+    constant = [not math.isfinite(m[i, i]) for i in range(k)]
     cells = []
     for i, x in enumerate(variables):
         for j, y in enumerate(variables):
-            a, b = min(i, j), max(i, j)
-            sxx, syy, sxy = F.col(f"_s{a}_{a}"), F.col(f"_s{b}_{b}"), F.col(f"_s{a}_{b}")
-            value = F.when((F.col("_n") >= 2) & (sxx > 0) & (syy > 0),
-                           F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy))
-            cells.append(F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), value.alias("correlation")))
-    return sums.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+            value = None if constant[i] or constant[j] or not math.isfinite(m[i, j]) else float(m[i, j])
+            cells.append((x, y, 1.0 if i == j and value is not None else value))
+    return spark.createDataFrame(cells, schema)
 
 
 def _midranks(values: DataFrame, value: str, group: str) -> DataFrame:
