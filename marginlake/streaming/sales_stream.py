@@ -86,28 +86,27 @@ def sales_batch_writer(dims: Dimensions, facts_path: str, quarantine_path: str)
 def demand_batch_writer(dims: Dimensions, lines_path: str, daily_path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function keeping the daily demand table current.
 
-    New lines are appended to a line table; then every sale date the batch
-    touches is recomputed from the stored lines and its partition of the daily
-    table is replaced (dynamic partition overwrite)."""
+    New lines are appended to a line table (partitioned by sale date); then
+    every calendar month the batch touches is recomputed from the stored lines
+    of that month and its partition of the daily table is replaced (dynamic
+    partition overwrite).  The touched months are a handful of values per
+    batch, so they are read on the driver and become a partition filter."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = batch.select(F.to_date("ordered_at").alias("sale_date")).distinct().persist()
-        try:
-            costed = sales.loadable(dims.cost(_new_lines(batch, lines_path)))
-            named = enrich.attach(costed, dims, ("category", "channel")).select(
-                "sale_date", "line_id", "channel_name", "category_name", "units_sold", "net_sales_amount",
-                "margin_amount")
-            named.repartition("sale_date").write.mode("append").partitionBy("sale_date").parquet(lines_path)
-            stored = _stored(spark, lines_path)
-            if stored is None:
-                return
-            recent = stored.join(touched, "sale_date", "left_semi")
-            daily = demand.daily_demand(recent)
-            (daily.repartition("sale_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("sale_date").parquet(daily_path))
-        finally:
-            touched.unpersist()
+        months = [r[0] for r in batch.select(F.trunc(F.to_date("ordered_at"), "month")).distinct().collect()]
+        costed = sales.loadable(dims.cost(_new_lines(batch, lines_path)))
+        named = enrich.attach(costed, dims, ("category", "channel")).select(
+            "sale_date", "line_id", "channel_name", "category_name", "units_sold", "net_sales_amount",
+            "margin_amount")
+        named.repartition("sale_date").write.mode("append").partitionBy("sale_date").parquet(lines_path)
+        stored = _stored(spark, lines_path)
+        if stored is None or not months:
+            return
+        recent = stored.filter(F.trunc("sale_date", "month").isin(months))
+        daily = demand.daily_demand(recent).withColumn("month_start", F.trunc("sale_date", "month"))
+        (daily.repartition("month_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month_start").parquet(daily_path))
 
     return write
 
