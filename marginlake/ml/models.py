@@ -30,22 +30,21 @@ def _scored(test: DataFrame, model: str, prediction: Column) -> DataFrame:
 
 
 def gram(train: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
-    """[1, x] Gram matrix, [1, x]'y and n over the train rows, from one aggregate."""
-    cols = ["_one", *names]
-    df = train.select(F.lit(1.0).alias("_one"), *[F.col(f"`{c}`").alias(f"_x{i}") for i, c in enumerate(names)],
-                      F.col("units").alias("_y"))
-    alias = ["_one", *[f"_x{i}" for i in range(len(names))]]
-    aggs = [F.sum(F.col(alias[i]) * F.col(alias[j])).alias(f"g{i}_{j}")
-            for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs += [F.sum(F.col(a) * F.col("_y")).alias(f"b{i}") for i, a in enumerate(alias)]
-    row = df.agg(*aggs).first()
-    p = len(cols)
-    g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
-    b = np.array([row[f"b{i}"] or 0.0 for i in range(p)])
-    return g, b, g[0, 0]
+    """[1, x] Gram matrix, [1, x]'y and n over the train rows.
+
+    Each row becomes an array [1, x..., y]; a generator emits one
+    (i, j, a_i * a_j) term per upper-triangle cell and a grouped sum totals
+    them, with map-side partial sums, so the driver receives one row per cell
+    (p^2 / 2 rows, p the number of design columns) whatever the row count."""
+    p = len(names) + 1
+    arr = F.array(F.lit(1.0), *[F.col(f"`{c}`").cast("double") for c in names], F.col("units").cast("double"))
+    cells = ", ".join(f"named_struct('i', {i}, 'j', {j})" for i in range(p + 1) for j in range(i, p + 1))
+    terms = train.select(arr.alias("_a")).select("_a", F.expr(f"inline(array({cells}))"))
+    sums = terms.groupBy("i", "j").agg(F.sum(F.col("_a")[F.col("i")] * F.col("_a")[F.col("j")]).alias("s"))
+    full = np.zeros((p + 1, p + 1))
+    for r in sums.collect():
+        full[r["i"], r["j"]] = full[r["j"], r["i"]] = r["s"] or 0.0
+    return full[:p, :p], full[:p, p], full[0, 0]
 
 
 def _linear_prediction(coef: np.ndarray, names: list[str]) -> Column:

@@ -74,21 +74,18 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def _moments(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, std, min, max, nulls, zeros, negatives per column, from one wide aggregate."""
-    stats = ("count", "mean", "std", "min", "max", "nulls", "zeros", "negatives")
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c)
-        d = v.cast("double")
-        aggs += [F.count(v).alias(f"count_{i}"), F.avg(d).alias(f"mean_{i}"), F.stddev_samp(d).alias(f"std_{i}"),
-                 F.min(v).cast("double").alias(f"min_{i}"), F.max(v).cast("double").alias(f"max_{i}"),
-                 F.count_if(v.isNull()).alias(f"nulls_{i}"), F.count_if(v == 0).alias(f"zeros_{i}"),
-                 F.count_if(v < 0).alias(f"negatives_{i}")]
-    wide = df.agg(*aggs)
-    per_col = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{s}_{i}").alias(s) for s in stats])
-        for i, c in enumerate(cols)])).alias("m")
-    return wide.select(per_col).select("m.*")
+    """count, mean, std, min, max, nulls, zeros, negatives per column.
+
+    The columns are unpivoted to (column_name, value) and aggregated by column
+    name: one partial-then-final aggregate with a handful of expressions,
+    instead of one very wide row of aggregates."""
+    long = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+            .unpivot([], cols, "column_name", "v"))
+    v = F.col("v")
+    return long.groupBy("column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"), F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(v == 0).alias("zeros"), F.count_if(v < 0).alias("negatives"))
 
 
 def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -111,15 +108,13 @@ def numeric_profile(df: DataFrame) -> DataFrame:
 
 
 def approx_numeric_profile(df: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """The profile with quartiles from Spark's percentile sketch (rank error about
-    count/accuracy), computed in the same single wide aggregate as the moments."""
+    """The profile with quartiles from Spark's mergeable percentile sketch (rank
+    error about count/accuracy): one grouped aggregate over the unpivoted values."""
     cols = numeric_columns(df)
     qs = list(QUARTILES.values())
-    wide = df.agg(*[F.percentile_approx(F.col(c).cast("double"), qs, accuracy).alias(f"q_{i}")
-                    for i, c in enumerate(cols)])
-    quart = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"q_{i}")[j].alias(n) for j, n in enumerate(QUARTILES)])
-        for i, c in enumerate(cols)])).alias("q")).select("q.*")
+    sketch = _long_values(df, cols).groupBy("column_name").agg(
+        F.percentile_approx("value", qs, accuracy).alias("_q"))
+    quart = sketch.select("column_name", *[F.col("_q")[j].alias(n) for j, n in enumerate(QUARTILES)])
     return (_moments(df, cols).join(quart, "column_name", "left")
             .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max", "nulls", "zeros",
                     "negatives"))
