@@ -13,8 +13,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,28 +112,32 @@ def _finite(c: Column) -> Column:
 def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where all variables are finite.
 
-    The rows are assembled into vectors and Spark ML's ``Correlation`` forms the
-    matrix with one distributed aggregation (means, then centred cross
-    products); only the k x k result reaches the driver.  A constant variable
-    gives NULL correlations, and 1 stays on the diagonal of the others."""
+    Two aggregate passes: the means (one row), then the centred cross products.
+    For the second, each row becomes an array of centred values and a generator
+    emits one (i, j, product) term per upper-triangle cell; a grouped sum with
+    map-side partial sums totals them, so only k(k+1)/2 sums reach the driver.
+    A constant variable gives NULL correlations; 1 stays on the diagonal of the others."""
     data = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
     data = data.filter(F.expr(" AND ".join(f"isnotnull({v}) AND NOT isnan({v}) AND abs({v}) != double('inf')"
                                            for v in variables)))
-    vectors = VectorAssembler(inputCols=list(variables), outputCol="_v").transform(data).select("_v")
-    spark = df.sparkSession
-    schema = "var_x string, var_y string, correlation double"
-    first = Correlation.corr(vectors, "_v", "pearson").first()
-    if first is None or vectors.limit(2).count() < 2:
-        return spark.createDataFrame([(x, y, None) for x in variables for y in variables], schema)
-    m = first[0].toArray()
     k = len(variables)
-    constant = [not math.isfinite(m[i, i]) for i in range(k)]
-    cells = []
-    for i, x in enumerate(variables):
-        for j, y in enumerate(variables):
-            value = None if constant[i] or constant[j] or not math.isfinite(m[i, j]) else float(m[i, j])
-            cells.append((x, y, 1.0 if i == j and value is not None else value))
-    return spark.createDataFrame(cells, schema)
+    means = data.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(v).alias(v) for v in variables]).first()
+    n = means["_n"]
+    centred = F.array(*[F.col(v) - F.lit(means[v] if means[v] is not None else 0.0) for v in variables])
+    cells = ", ".join(f"named_struct('i', {i}, 'j', {j})" for i in range(k) for j in range(i, k))
+    terms = data.select(centred.alias("_c")).select("_c", F.expr(f"inline(array({cells}))"))
+    sums = terms.groupBy("i", "j").agg(F.sum(F.col("_c")[F.col("i")] * F.col("_c")[F.col("j")]).alias("s"))
+    s = {(r["i"], r["j"]): r["s"] for r in sums.collect()}
+
+    def corr(i: int, j: int):
+        a, b = min(i, j), max(i, j)
+        sxx, syy, sxy = s.get((a, a)), s.get((b, b)), s.get((a, b))
+        if n is None or n < 2 or not sxx or not syy or sxx <= 0 or syy <= 0:
+            return None
+        return 1.0 if i == j else sxy / math.sqrt(sxx * syy)
+
+    rows = [(x, y, corr(i, j)) for i, x in enumerate(variables) for j, y in enumerate(variables)]
+    return df.sparkSession.createDataFrame(rows, "var_x string, var_y string, correlation double")
 
 
 def _midranks(values: DataFrame, value: str, group: str) -> DataFrame:
