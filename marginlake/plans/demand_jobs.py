@@ -26,6 +26,7 @@ def monthly_moving_average(spark: SparkSession, path: str) -> DataFrame:
 
 
 def margin_band_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the wide sales view per margin band, largest first."""
     return (Shop.of(spark, path).enriched.groupBy("margin_band").agg(F.count(F.lit(1)).alias("lines"))
             .filter(F.col("margin_band").isNotNull()).orderBy(F.desc("lines"), "margin_band"))
 

@@ -271,3 +271,57 @@ SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start, count(DISTIN
        ELSE sum(margin_amount)::DOUBLE / sum(net_sales_amount)::DOUBLE END AS margin_pct
 FROM ({VALID_FACTS_SQL}) v GROUP BY 1
 """
+
+CLEAN_SALES_SQL = f"""
+SELECT line_id, CAST(units_sold * gross_unit_price AS DECIMAL(18,2)) AS gross_amount,
+  CASE WHEN units_sold * gross_unit_price = 0 THEN NULL
+       ELSE discount_amount::DOUBLE / (units_sold * gross_unit_price)::DOUBLE END AS discount_ratio,
+  CASE WHEN margin_amount < 0 THEN 1 ELSE 0 END AS negative_margin_flag,
+  CASE WHEN margin_pct < 0.10 THEN 1 ELSE 0 END AS low_margin_flag,
+  CASE WHEN discount_amount > units_sold * gross_unit_price THEN 1 ELSE 0 END AS discount_above_gross_flag,
+  CASE WHEN units_sold > 0 AND net_sales_amount >= 0 AND total_costs_amount >= 0 AND discount_amount >= 0
+            AND discount_amount <= units_sold * gross_unit_price THEN 1 ELSE 0 END AS is_valid
+FROM ({SALES_FACTS_SQL}) f
+"""
+
+VALID_SALES_SQL = f"""
+SELECT line_id, order_id, sale_date, channel_id, product_id, customer_id, units_sold, net_sales_amount,
+  total_costs_amount, margin_amount, margin_pct
+FROM ({VALID_FACTS_SQL}) v
+"""
+
+ENRICHED_COMPACT_SQL = f"""
+SELECT f.line_id, f.order_id, f.sale_date, p.product_name, c.category_name, c.subcategory_name, p.brand_name,
+  p.supplier_name, cu.customer_code, ch.channel_name, ch.channel_type, pm.payment_method_name, sh.service_name,
+  pr.promotion_name, f.units_sold, f.net_sales_amount, f.total_costs_amount, f.margin_amount, f.margin_pct
+FROM ({SALES_FACTS_SQL}) f
+JOIN products p ON p.product_id = f.product_id JOIN categories c ON c.category_id = p.category_id
+JOIN customers cu ON cu.customer_id = f.customer_id JOIN channels ch ON ch.channel_id = f.channel_id
+JOIN payment_methods pm ON pm.payment_method_id = f.payment_method_id
+JOIN shipping_services sh ON sh.shipment_id = f.shipment_id
+LEFT JOIN promotions pr ON pr.promotion_id = f.promotion_id
+"""
+
+MARGIN_BAND_COUNTS_SQL = f"""
+SELECT CASE WHEN margin_amount < 0 THEN 'negative' WHEN margin_pct < 0.10 THEN 'low'
+            WHEN margin_pct < 0.25 THEN 'medium' ELSE 'high' END AS margin_band, count(*) AS lines
+FROM ({SALES_FACTS_SQL}) f JOIN products p ON p.product_id = f.product_id
+JOIN categories c ON c.category_id = p.category_id
+GROUP BY 1
+"""
+
+KPI_TABLE_SQL = f"""
+WITH s AS (
+  SELECT count(DISTINCT order_id) AS orders, count(*) AS lines, sum(units_sold) AS units,
+    sum(net_sales_amount) AS net_sales, sum(total_costs_amount) AS total_costs, sum(margin_amount) AS margin
+  FROM ({VALID_FACTS_SQL}) v
+)
+SELECT 'orders' AS metric, orders::DOUBLE AS value FROM s
+UNION ALL SELECT 'lines', lines::DOUBLE FROM s
+UNION ALL SELECT 'units', units::DOUBLE FROM s
+UNION ALL SELECT 'net_sales', net_sales::DOUBLE FROM s
+UNION ALL SELECT 'total_costs', total_costs::DOUBLE FROM s
+UNION ALL SELECT 'margin', margin::DOUBLE FROM s
+UNION ALL SELECT 'margin_pct', CASE WHEN net_sales = 0 THEN NULL ELSE margin::DOUBLE / net_sales::DOUBLE END FROM s
+UNION ALL SELECT 'net_per_order', CASE WHEN orders = 0 THEN NULL ELSE net_sales::DOUBLE / orders END FROM s
+"""

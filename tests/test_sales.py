@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from marginlake.plans import demand_jobs
 from marginlake.plans import sales_jobs as S
 from tests.sqlcheck import assert_same_rows
 
@@ -55,3 +56,12 @@ def test_more_marts_match_sql(spark, medium_dir):
     assert_same_rows(S.monthly_summary(spark, medium_dir), S.MONTHLY_SUMMARY_SQL, medium_dir)
     assert_same_rows(S.category_margin(spark, medium_dir), S.CATEGORY_MARGIN_SQL, medium_dir)
     assert_same_rows(S.monthly_series(spark, medium_dir), S.MONTHLY_SERIES_SQL, medium_dir)
+
+
+def test_layers_and_views_match_sql(spark, medium_dir, odd_dir):
+    for d in (medium_dir, odd_dir):
+        assert_same_rows(S.clean_sales(spark, d), S.CLEAN_SALES_SQL, d)
+        assert_same_rows(S.valid_sales(spark, d), S.VALID_SALES_SQL, d)
+        assert_same_rows(S.enriched_sales_compact(spark, d), S.ENRICHED_COMPACT_SQL, d)
+        assert_same_rows(demand_jobs.margin_band_counts(spark, d), S.MARGIN_BAND_COUNTS_SQL, d)
+        assert_same_rows(S.kpi_table(spark, d), S.KPI_TABLE_SQL, d)
