@@ -65,3 +65,38 @@ FROM w
 
 
 DAILY_DEMAND_SQL, FORECAST_BASE_SQL = _reference_sql()
+
+
+def _trailing_sql() -> str:
+    w = "PARTITION BY channel, category ORDER BY sale_date"
+    return f"""
+WITH d AS ({DAILY_DEMAND_SQL}),
+w AS (
+  SELECT *,
+    sum(units) OVER ({w} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS s7,
+    count(units) OVER ({w} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS n7,
+    sum(units) OVER ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS s30,
+    count(units) OVER ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS n30
+  FROM d
+)
+SELECT sale_date, channel, category, units, CAST(s7 AS DOUBLE) / n7 AS mean_7, CAST(s30 AS DOUBLE) / n30 AS mean_30,
+  CAST(s7 AS DOUBLE) / n7 AS next_day_forecast,
+  CASE WHEN s30 = 0 THEN 'no_history' WHEN s7 * n30 * 100 > s30 * n7 * 110 THEN 'rising'
+       WHEN s7 * n30 * 100 < s30 * n7 * 90 THEN 'falling' ELSE 'stable' END AS trend
+FROM w
+"""
+
+
+DEMAND_TRAILING_SQL = _trailing_sql()
+
+
+def _moving_average_sql() -> str:
+    from marginlake.plans.sales_jobs import MONTHLY_SERIES_SQL
+    return f"""
+SELECT month_start, net_sales,
+  avg(CAST(net_sales AS DOUBLE)) OVER (ORDER BY month_start ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3
+FROM ({MONTHLY_SERIES_SQL}) m
+"""
+
+
+MONTHLY_MOVING_AVERAGE_SQL = _moving_average_sql()

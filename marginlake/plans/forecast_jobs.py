@@ -152,3 +152,17 @@ SELECT segment_type, segment, count(*) AS rows, sum(actual) AS actual_total, sum
   CASE WHEN sum(actual) = 0 THEN NULL ELSE 100 * sum(error) / sum(actual) END AS bias_pct
 FROM s GROUP BY segment_type, segment
 """
+
+MODEL_ERROR_SUMMARY_SQL = f"""
+SELECT model, count(*) AS rows, sum(actual) AS actual_total, sum(prediction) AS predicted_total,
+  CASE WHEN sum(actual) = 0 THEN NULL ELSE 100 * sum(abs_error) / sum(actual) END AS wmape_pct,
+  CASE WHEN sum(actual) = 0 THEN NULL ELSE 100 * sum(error) / sum(actual) END AS bias_pct
+FROM ({PREDICTION_ERRORS_SQL}) e WHERE actual IS NOT NULL GROUP BY model
+"""
+
+FORECAST_BY_DATE_SQL = f"""
+SELECT score_date, sum(actual) AS actual_total, sum(prediction) AS predicted_total, avg(abs_error) AS mae
+FROM ({PREDICTION_ERRORS_SQL}) e
+WHERE actual IS NOT NULL AND model = (SELECT model FROM ({BEST_MODEL_SQL}) b)
+GROUP BY score_date
+"""

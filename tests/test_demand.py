@@ -16,3 +16,8 @@ def test_forecast_base_matches_sql(spark, medium_dir):
 
 def test_odd_rows(spark, odd_dir):
     assert_same_rows(D.forecast_base(spark, odd_dir), D.FORECAST_BASE_SQL, odd_dir)
+
+
+def test_trailing_and_moving_average_match_sql(spark, medium_dir):
+    assert_same_rows(D.demand_trailing(spark, medium_dir), D.DEMAND_TRAILING_SQL, medium_dir)
+    assert_same_rows(D.monthly_moving_average(spark, medium_dir), D.MONTHLY_MOVING_AVERAGE_SQL, medium_dir)

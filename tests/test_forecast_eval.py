@@ -61,3 +61,9 @@ def test_published_rows_are_numbered_and_whole(spark, small_dir):
     assert len({r.run_at for r in rows}) == 1
     keys = [(r.score_date, r.channel, r.category) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_summary_and_dates_match_sql(spark, medium_dir, odd_dir):
+    for d in (medium_dir, odd_dir):
+        assert_same_rows(FJ.model_error_summary(spark, d), FJ.MODEL_ERROR_SUMMARY_SQL, d, rel=1e-7)
+        assert_same_rows(FJ.forecast_by_date(spark, d), FJ.FORECAST_BY_DATE_SQL, d, rel=1e-7)
