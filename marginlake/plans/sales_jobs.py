@@ -325,3 +325,38 @@ UNION ALL SELECT 'margin', margin::DOUBLE FROM s
 UNION ALL SELECT 'margin_pct', CASE WHEN net_sales = 0 THEN NULL ELSE margin::DOUBLE / net_sales::DOUBLE END FROM s
 UNION ALL SELECT 'net_per_order', CASE WHEN orders = 0 THEN NULL ELSE net_sales::DOUBLE / orders END FROM s
 """
+
+ENRICHED_SALES_SQL = f"""
+SELECT f.line_id, f.sale_date, year(f.sale_date) AS year, month(f.sale_date) AS month,
+  strftime(f.sale_date, '%B') AS month_name, p.product_code, p.product_name, c.category_name, c.subcategory_name,
+  p.brand_name, p.supplier_name, cu.customer_code, cu.customer_segment, cu.region, cu.loyalty_level,
+  ch.channel_name, ch.channel_type, pm.payment_method_name, sh.service_name, f.promotion_id,
+  coalesce(pr.promotion_name, 'No promotion') AS promotion_name,
+  coalesce(pr.promotion_type, 'No promotion') AS promotion_type, pr.discount_rate AS promotion_discount_rate,
+  CASE WHEN f.margin_amount < 0 THEN 'negative' WHEN f.margin_pct < 0.10 THEN 'low'
+       WHEN f.margin_pct < 0.25 THEN 'medium' ELSE 'high' END AS margin_band
+FROM ({SALES_FACTS_SQL}) f
+JOIN products p ON p.product_id = f.product_id JOIN categories c ON c.category_id = p.category_id
+JOIN customers cu ON cu.customer_id = f.customer_id JOIN channels ch ON ch.channel_id = f.channel_id
+JOIN payment_methods pm ON pm.payment_method_id = f.payment_method_id
+JOIN shipping_services sh ON sh.shipment_id = f.shipment_id
+LEFT JOIN promotions pr ON pr.promotion_id = f.promotion_id
+"""
+
+PRODUCT_CLASSIFICATION_SQL = f"""
+WITH t AS (
+  SELECT f.product_id, p.product_name, c.category_name, count(*) AS lines, count(DISTINCT order_id) AS orders,
+    CAST(sum(units_sold) AS BIGINT) AS units, avg(CAST(gross_unit_price AS DOUBLE)) AS avg_unit_price,
+    sum(net_sales_amount) AS net_sales, sum(discount_amount) AS discounts, sum(commission_amount) AS commission,
+    sum(total_costs_amount) AS total_costs, sum(margin_amount) AS margin,
+    CASE WHEN sum(net_sales_amount) = 0 THEN NULL
+         ELSE sum(margin_amount)::DOUBLE / sum(net_sales_amount)::DOUBLE END AS margin_pct
+  FROM ({SALES_FACTS_SQL}) f JOIN products p ON p.product_id = f.product_id
+  JOIN categories c ON c.category_id = p.category_id
+  GROUP BY 1, 2, 3
+)
+SELECT *, CAST(rank() OVER (ORDER BY margin DESC) AS INTEGER) AS margin_rank,
+  CASE WHEN margin < 0 THEN 'negative' WHEN margin_pct < 0.10 THEN 'low'
+       WHEN margin_pct < 0.25 THEN 'medium' ELSE 'high' END AS margin_band
+FROM t
+"""

@@ -65,3 +65,9 @@ def test_layers_and_views_match_sql(spark, medium_dir, odd_dir):
         assert_same_rows(S.enriched_sales_compact(spark, d), S.ENRICHED_COMPACT_SQL, d)
         assert_same_rows(demand_jobs.margin_band_counts(spark, d), S.MARGIN_BAND_COUNTS_SQL, d)
         assert_same_rows(S.kpi_table(spark, d), S.KPI_TABLE_SQL, d)
+
+
+def test_wide_view_and_classification_match_sql(spark, medium_dir, odd_dir):
+    for d in (medium_dir, odd_dir):
+        assert_same_rows(S.enriched_sales(spark, d), S.ENRICHED_SALES_SQL, d)
+        assert_same_rows(S.product_classification(spark, d), S.PRODUCT_CLASSIFICATION_SQL, d)
