@@ -71,3 +71,25 @@ def test_wide_view_and_classification_match_sql(spark, medium_dir, odd_dir):
     for d in (medium_dir, odd_dir):
         assert_same_rows(S.enriched_sales(spark, d), S.ENRICHED_SALES_SQL, d)
         assert_same_rows(S.product_classification(spark, d), S.PRODUCT_CLASSIFICATION_SQL, d)
+
+
+def test_quarantine_reasons_brute_force(spark, odd_dir):
+    raw = spark.read.parquet(odd_dir + "/order_lines.parquet").collect()
+    known = {t: {r[0] for r in spark.read.parquet(f"{odd_dir}/{t}.parquet").select(k).collect()}
+             for t, k in (("customers", "customer_id"), ("products", "product_id"), ("channels", "channel_id"),
+                          ("payment_methods", "payment_method_id"), ("shipping_services", "shipment_id"))}
+    first = {}
+    for r in sorted(raw, key=lambda r: r.loaded_at):
+        first.setdefault(r.line_id, r)
+    expected = {}
+    for line_id, r in first.items():
+        for key, table in (("customer_id", "customers"), ("product_id", "products"), ("channel_id", "channels"),
+                           ("payment_method_id", "payment_methods"), ("shipment_id", "shipping_services")):
+            if r[key] is None:
+                expected[line_id] = f"missing {key}"
+                break
+            if r[key] not in known[table]:
+                expected[line_id] = f"unknown {key}"
+                break
+    got = {r.line_id: r.quarantine_reason for r in S.sales_quarantine(spark, odd_dir).collect()}
+    assert got == expected
