@@ -30,19 +30,19 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     over its whole text.  Without two labelled domains all documents have equal
     probabilities.  Returns ``id``, ``tokens`` (white-space-delimited) and ``p``, an array.
     """
-    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: w != "")
-    split = docs.select("id", words.alias("words"))
+    spaced = F.translate(F.lower(F.coalesce("text", F.lit(""))), "\t\n\r\f\v", " " * 5)
+    words = F.array_remove(F.split(spaced, " "), "").alias("words")
     number = F.coalesce(*(F.when(F.col("domain") == d, F.lit(float(i))) for i, d in enumerate(domains)))
     drawn = (labelled.where(F.col("domain").isin(domains)).select("id", number.alias("label"))
              .orderBy(F.xxhash64("id"), "label").limit(fit_rows))
-    train = split.join(F.broadcast(drawn), "id")  # fit_rows at most
+    train = docs.join(F.broadcast(drawn), "id").select("label", words)  # fit_rows at most
     if drawn.select("label").distinct().count() < 2:
         even = F.array(*[F.lit(1.0 / len(domains))] * len(domains))
-        return split.select("id", F.size("words").alias("tokens"), even.alias("p"))
+        return docs.select("id", words).select("id", F.size("words").alias("tokens"), even.alias("p"))
     steps = [HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
              Normalizer(inputCol="counts", outputCol="features"),
              LogisticRegression(family="multinomial", maxIter=30, regParam=1e-4)]
-    scored = Pipeline(stages=steps).fit(train).transform(split)
+    scored = Pipeline(stages=steps).fit(train).transform(docs.select("id", words))
     p = vector_to_array("probability")
     # The classifier knows labels up to the largest one met; later domains have no labelled document.
     padded = F.transform(F.sequence(F.lit(1), F.lit(len(domains))), lambda i: F.coalesce(F.get(p, i - 1), F.lit(0.0)))
@@ -65,11 +65,13 @@ def fit_rates(members: DataFrame, targets: list[float], turns: int = 40, toleran
     if not moments[0]:
         return rate
     scale = np.linalg.pinv(np.array(moments[1:]).reshape(n, n) / moments[0], rcond=1e-9)
+    before = None
     for _ in range(turns):
         shares = members.agg(*(F.sum(tokens * rate * p[i]) for i in range(n))).first()
         gap = np.array(shares) / moments[0] - targets
-        if np.abs(gap).max() < tolerance:
-            break
+        if np.abs(gap).max() < tolerance or before is not None and np.abs(gap - before).max() < tolerance:
+            break  # the targets are met, or as close as they can be
+        before = gap
         step = scale @ gap
         rate = F.greatest(F.lit(0.0), rate - sum((p[i] * float(step[i]) for i in range(n)), F.lit(0.0)))
     return rate
