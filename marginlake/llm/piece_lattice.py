@@ -164,7 +164,7 @@ class UnitTable(dict):
 
 
 def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str = "doc_id",
-                  text_column: str = "text", units_at_once: int = 200_000) -> DataFrame:
+                  text_column: str = "text", units_at_once: int = 400_000) -> DataFrame:
     """Encode whole texts as their ``n`` best segmentations into pieces.
 
     A space is put before each text, as the library does.  The lattice of a text falls
@@ -180,7 +180,6 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str =
     if n < 1:
         raise ValueError("n must be 1 or more")
     vocabulary = docs.sparkSession.sparkContext.broadcast(pieces)
-    other_type = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32()))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = UnitTable(vocabulary.value, n)
@@ -194,18 +193,22 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str =
             ids = gather(flat, starts[every, 0], sizes[every, 0])
             ends = np.concatenate([[0], np.cumsum(sizes[every, 0])])[np.cumsum([0, *map(len, units)])]
             totals = [float(scores[u, 0].sum()) for u in units]
-            others = []
+            other_scores, other_ids, n_others = [], [ids[:0]], [0]
             for unit, total in zip(units, totals):
                 ranked = best_sums(scores[unit, :1] - scores[unit], n)[1:] if n > 1 else []
-                others.append([])
+                n_others.append(len(ranked))
                 for loss, changes in ranked:
                     entry = np.zeros(len(unit), np.int64)
                     entry[list(changes)] = list(changes.values())
-                    others[-1].append({"score": total - loss,
-                                       "ids": gather(flat, starts[unit, entry], sizes[unit, entry])})
+                    other_scores.append(total - loss)
+                    other_ids.append(gather(flat, starts[unit, entry], sizes[unit, entry]))
+            other_ends = pa.array(np.cumsum(list(map(len, other_ids))), pa.int32())
+            others = pa.ListArray.from_arrays(pa.array(np.cumsum(n_others), pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(other_scores, pa.float64()), pa.ListArray.from_arrays(other_ends, np.concatenate(other_ids))],
+                ["score", "ids"]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(totals), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids),
-                 pa.array(others, other_type)], ["id", "score", "ids", "others"])
+                 others], ["id", "score", "ids", "others"])
 
     rows = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
     return rows.mapInArrow(encode, "id long, score double, ids array<int>, "

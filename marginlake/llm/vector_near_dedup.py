@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marginlake.llm.components import connected_components
 from marginlake.session import checkpoint_dir
 
+PACKED = 30_000  # vectors that a task packs at a time
 SLACK = 1e-5  # added to squared distances, for single-precision coordinates
 PACK = "size int, block int, cell int, ids binary, points binary"
 
@@ -46,8 +47,18 @@ def _packs(vectors: DataFrame, budget: float, width: int, homes: bool) -> DataFr
     coordinates must fit the budget.  Of two vectors only the one in the lower cell goes
     to the other's.
     """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= PACKED:
+                yield pa.concat_batches(held)
+                held = []
+        if held:
+            yield pa.concat_batches(held)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches):
             sizes = batch.column("embedding").value_lengths().to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
@@ -95,11 +106,13 @@ def close_in_a_block(vectors: DataFrame, budget: float, width: int) -> DataFrame
                 edges = block_edges(row["size"], width)
                 length = edges[row["block"] + 1] - edges[row["block"]]
                 p, q = (np.frombuffer(row[k], np.float32).reshape(-1, length) for k in ("points", "other_points"))
-                most = budget * length / row["size"] + SLACK
+                most = np.float32(budget * length / row["size"] + SLACK)
+                # One product gives the squared distances, less the budget's share.
+                p = np.column_stack([p, (p**2).sum(1), np.ones(len(p), np.float32)])
+                q = np.column_stack([-2 * q, np.ones(len(q), np.float32), (q**2).sum(1) - most])
                 for start in range(0, len(q), 4096):
                     part = q[start:start + 4096]
-                    gap = (p**2).sum(1)[:, None] + ((part**2).sum(1) - most)[None] - 2 * (p @ part.T)
-                    i, j = np.nonzero(gap <= 0)
+                    i, j = np.divmod(np.flatnonzero((p @ part.T).ravel() <= 0), len(part))
                     a, b = x[i], y[start + j]
                     a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
                     if len(a):
@@ -146,7 +159,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, width: int = 8,
         & F.exists("embedding", lambda x: x != 0), F.lit(False))
     valid = rows.where(usable)
     classes = valid.groupBy("embedding").agg(F.min("id").alias("id"), F.count("*").alias("n")).checkpoint()
-    links = cosine_pairs(close_in_a_block(classes, 2 * (1 - least_cosine), width), classes, least_cosine).checkpoint()
+    packed = classes.coalesce(-(-classes.count() // PACKED) or 1)  # few large packs rather than many small ones
+    links = cosine_pairs(close_in_a_block(packed, 2 * (1 - least_cosine), width), classes, least_cosine).checkpoint()
     sizes = classes.select("id", "n")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = both.join(sizes.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.sum("n").alias("others"))

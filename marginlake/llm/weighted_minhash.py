@@ -25,6 +25,7 @@ DRAWS = 1 << 16  # entries in the tables of random draws
 _random = np.random.RandomState(7)
 GAMMA = _random.gamma(2.0, 1.0, DRAWS).astype(np.float32)
 LOG_GAMMA = np.log(_random.gamma(2.0, 1.0, DRAWS)).astype(np.float32)
+SEEDS = mix(np.arange(1, 1025, dtype=np.uint64) * MIX_1)
 SLICE = 1 << 20  # bytes of text handled at a time
 
 
@@ -61,7 +62,7 @@ def sample_bands(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, ban
     logs = np.log(weights)
     keys = np.zeros((bands, len(starts)), np.uint64)
     for i in range(bands * rows):
-        draw = mix(hashes + MIX_1 * np.uint64(i + 1))
+        draw = mix(hashes + SEEDS[i])
         step = GAMMA[(draw & np.uint64(DRAWS - 1)).astype(np.int64)]
         shift = (draw >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
         level = np.floor(logs / step + shift)
@@ -127,15 +128,40 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, width
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def open_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets of three or more that hold more than one group, and the bucket's main group."""
+    placed = shared.where("n > 2").join(groups, "id", "left").select(
+        "band", "id", "low", "high", F.coalesce("component_id", "id").alias("group"))
+    apart = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"),
+                                       F.mode("group").alias("main")).where("g < h")
+    return placed.join(apart.select("band", "main"), "band").where("id <> low AND id <> high")
+
+
+def pairs_with_anchors(members: DataFrame, anchors: int = 16) -> DataFrame:
+    """Pairs of each member outside its bucket's main group with some of the main group, drawn by hash."""
+    draws = [F.min(F.struct(F.xxhash64("id", F.lit(i)), F.col("id").alias("id"))) for i in range(anchors)]
+    drawn = members.where("group = main").groupBy("band").agg(F.array(*draws).alias("drawn")).select(
+        "band", F.array_distinct("drawn.id").alias("anchors"))
+    return members.where("group <> main").join(drawn, "band").select("id", F.explode("anchors").alias("anchor")).select(
+        F.least("id", "anchor").alias("a"), F.greatest("id", "anchor").alias("b"))
+
+
+def pairs_across_groups(members: DataFrame) -> DataFrame:
+    """All pairs of members of a bucket that are in different groups."""
+    return members.alias("x").join(members.alias("y"), "band").where("x.group < y.group").select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 12, rows: int = 4,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose texts are near-duplicates, directly or through others.
 
     Texts with the same bag of shingles are represented by one of them.  Representatives
     that share a band key are first compared with the smallest and the largest id of
-    their bucket, which settles large groups of copies with few comparisons.  Buckets
-    that still hold unconnected documents then have the remaining pairs across the groups
-    compared, so no link between two groups is lost.
+    their bucket.  Where that leaves a bucket with several groups, the members outside the
+    main one are compared with some of it, which settles large groups of copies with few
+    comparisons.  What still stays apart is then compared across the groups in full, so no
+    link between two groups is lost.
 
     Returns one row per input row: the id, ``copy_of`` (smallest id with the same bag of
     shingles), ``group_id`` (smallest id of the group) and ``kept`` (whether it is that
@@ -159,13 +185,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands:
     links = compare(shared.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).unionByName(
         shared.where("id < high").select(F.col("id").alias("a"), F.col("high").alias("b")))).checkpoint()
     groups = connected_components(links)
-    placed = (shared.where("n > 2").join(groups, "id", "left")
-              .select("band", "id", "low", "high", F.coalesce("component_id", "id").alias("group")))
-    apart = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
-    open_places = placed.join(apart.select("band"), "band").where("id <> low AND id <> high")
-    rest = open_places.alias("x").join(open_places.alias("y"), "band").where("x.group < y.group").select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    groups = connected_components(links.unionByName(compare(rest)))
+    links = links.unionByName(compare(pairs_with_anchors(open_buckets(shared, groups)))).checkpoint()
+    groups = connected_components(links)
+    groups = connected_components(links.unionByName(compare(pairs_across_groups(open_buckets(shared, groups)))))
 
     named = signed.join(classes.select("bag_1", "bag_2", "copy_of"), ["bag_1", "bag_2"], "left").select(
         "id", F.when(F.size("bands") > 0, F.col("copy_of")).otherwise(F.col("id")).alias("copy_of"))
