@@ -129,21 +129,11 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, width
 
 
 def open_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of the buckets of three or more that hold more than one group, and the bucket's main group."""
+    """Members of the buckets of three or more that hold more than one group, without those compared with all."""
     placed = shared.where("n > 2").join(groups, "id", "left").select(
         "band", "id", "low", "high", F.coalesce("component_id", "id").alias("group"))
-    apart = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"),
-                                       F.mode("group").alias("main")).where("g < h")
-    return placed.join(apart.select("band", "main"), "band").where("id <> low AND id <> high")
-
-
-def pairs_with_anchors(members: DataFrame, anchors: int = 16) -> DataFrame:
-    """Pairs of each member outside its bucket's main group with some of the main group, drawn by hash."""
-    draws = [F.min(F.struct(F.xxhash64("id", F.lit(i)), F.col("id").alias("id"))) for i in range(anchors)]
-    drawn = members.where("group = main").groupBy("band").agg(F.array(*draws).alias("drawn")).select(
-        "band", F.array_distinct("drawn.id").alias("anchors"))
-    return members.where("group <> main").join(drawn, "band").select("id", F.explode("anchors").alias("anchor")).select(
-        F.least("id", "anchor").alias("a"), F.greatest("id", "anchor").alias("b"))
+    apart = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
+    return placed.join(apart.select("band"), "band").where("id <> low AND id <> high")
 
 
 def pairs_across_groups(members: DataFrame) -> DataFrame:
@@ -158,10 +148,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands:
 
     Texts with the same bag of shingles are represented by one of them.  Representatives
     that share a band key are first compared with the smallest and the largest id of
-    their bucket.  Where that leaves a bucket with several groups, the members outside the
-    main one are compared with some of it, which settles large groups of copies with few
-    comparisons.  What still stays apart is then compared across the groups in full, so no
-    link between two groups is lost.
+    their bucket, which settles most large groups of copies with few comparisons.  Members
+    of a bucket that still are in different groups are then compared across the groups in
+    full, so no link between two groups is lost.
 
     Returns one row per input row: the id, ``copy_of`` (smallest id with the same bag of
     shingles), ``group_id`` (smallest id of the group) and ``kept`` (whether it is that
@@ -185,8 +174,6 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands:
     links = compare(shared.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).unionByName(
         shared.where("id < high").select(F.col("id").alias("a"), F.col("high").alias("b")))).checkpoint()
     groups = connected_components(links)
-    links = links.unionByName(compare(pairs_with_anchors(open_buckets(shared, groups)))).checkpoint()
-    groups = connected_components(links)
     groups = connected_components(links.unionByName(compare(pairs_across_groups(open_buckets(shared, groups)))))
 
     named = signed.join(classes.select("bag_1", "bag_2", "copy_of"), ["bag_1", "bag_2"], "left").select(
