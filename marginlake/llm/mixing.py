@@ -36,7 +36,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     drawn = (labelled.where(F.col("domain").isin(domains)).select("id", number.alias("label"))
              .orderBy(F.xxhash64("id"), "label").limit(fit_rows))
     train = docs.join(F.broadcast(drawn), "id").select("label", words)  # fit_rows at most
-    if drawn.select("label").distinct().count() < 2:
+    if train.select("label").distinct().count() < 2:
         even = F.array(*[F.lit(1.0 / len(domains))] * len(domains))
         return docs.select("id", words).select("id", F.size("words").alias("tokens"), even.alias("p"))
     steps = [HashingTF(inputCol="words", outputCol="counts", numFeatures=features),

@@ -107,7 +107,8 @@ def shingles(owner: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndar
     total = np.zeros(len(hashes), np.uint64)
     for i in range(width):
         total = total * MIX_1
-        total[:len(hashes) - i] += np.where(left[:len(hashes) - i] > i, hashes[i:], np.uint64(0))
+        n = max(0, len(hashes) - i)
+        total[:n] += np.where(left[:n] > i, hashes[i:i + n], np.uint64(0))
     keep = (left >= width) | (place == 0)
     return owner[keep], mix(total[keep])
 
