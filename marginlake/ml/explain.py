@@ -7,6 +7,7 @@ and reports standard errors, t values and p values of every coefficient.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -21,9 +22,29 @@ def _levels(df: DataFrame, col: str) -> list[str]:
     return sorted(r[0] for r in df.select(col).distinct().collect())
 
 
+def independent_terms(design: DataFrame, terms: list[str]) -> list[str]:
+    """The terms that aren't a combination of the intercept and earlier ones.
+
+    One aggregation gives the cross-products of all terms, a few dozen squared.
+    """
+    names = ["1", *(f"`{t}`" for t in terms)]
+    cells = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    sums = design.agg(*(F.expr(f"sum(double({names[i]}) * {names[j]})") for i, j in cells)).first()
+    cross = np.zeros((len(names), len(names)))
+    for (i, j), value in zip(cells, sums):
+        cross[i, j] = cross[j, i] = value or 0.0
+    kept = [0]
+    for i in range(1, len(names)):
+        explained = cross[i, kept] @ np.linalg.pinv(cross[np.ix_(kept, kept)]) @ cross[kept, i]
+        if cross[i, i] - explained > 1e-9 * cross[i, i]:
+            kept.append(i)
+    return [terms[i - 1] for i in kept[1:]]
+
+
 def explain_margin(lines: DataFrame, target: str = "margin_ratio") -> DataFrame:
     """OLS with intercept of ``target`` on the numeric terms and indicator columns
-    of channel_name and category_name, each without its alphabetically first level."""
+    of channel_name and category_name, each without its alphabetically first level.
+    Terms that depend on earlier ones are left out of the fit and come back as NULL."""
     used = [target, *NUMERIC_TERMS]
     finite = " AND ".join(f"isnotnull({c}) AND NOT isnan(CAST({c} AS DOUBLE)) "
                           f"AND abs(CAST({c} AS DOUBLE)) != double('inf')" for c in used)
@@ -35,14 +56,16 @@ def explain_margin(lines: DataFrame, target: str = "margin_ratio") -> DataFrame:
             terms.append(name)
             cols.append(F.when(F.col(attr) == level, 1.0).otherwise(0.0).alias(name))
     design = data.select(F.col(target).cast("double").alias("label"), *cols)
-    assembled = VectorAssembler(inputCols=terms, outputCol="features").transform(design)
+    used_terms = independent_terms(design, terms)
+    assembled = VectorAssembler(inputCols=used_terms, outputCol="features").transform(design)
     model = LinearRegression(solver="normal", fitIntercept=True, regParam=0.0, standardization=False,
                              featuresCol="features", labelCol="label").fit(assembled)
     s = model.summary
-    names = terms + ["intercept"]
+    names = used_terms + ["intercept"]
     coefs = [float(c) for c in model.coefficients] + [float(model.intercept)]
     rows = [(n, c, float(se), float(t), float(p), float(s.r2))
             for n, c, se, t, p in zip(names, coefs, s.coefficientStandardErrors, s.tValues, s.pValues)]
+    rows += [(n, None, None, None, None, float(s.r2)) for n in terms if n not in used_terms]
     schema = T.StructType([T.StructField(n, t) for n, t in (
         ("term", T.StringType()), ("coefficient", T.DoubleType()), ("std_error", T.DoubleType()),
         ("t_value", T.DoubleType()), ("p_value", T.DoubleType()), ("r2", T.DoubleType()))])

@@ -236,13 +236,20 @@ def _make_predict(params_blob: bytes, feature_cols: list[str]):
     return run
 
 
+def _total_loss(rows: DataFrame, params: list, columns: list[str]) -> tuple[float, int]:
+    """Sum of the losses of all rows under the given weights, and their number."""
+    found = rows.mapInPandas(_make_loss(_pack(params), columns), "loss_sum double, rows long").agg(
+        F.sum("loss_sum"), F.sum("rows")).first()
+    return found[0] or 0.0, found[1] or 0
+
+
 def neural_forecast(train: DataFrame, test: DataFrame, names: list[str],
                     max_epochs: int = MAX_EPOCHS) -> tuple[DataFrame, list[tuple[int, float]]]:
     """Data-parallel training with per-epoch weight averaging and early stopping
     on a held-out 15% of train rows; returns the test scores and the loss curve."""
     safe = [f"_f{i}" for i in range(len(names))]
     rows = train.select(*KEYS, "units", *[F.col(f"`{n}`").alias(s) for n, s in zip(names, safe)])
-    held = F.xxhash64(*KEYS, F.lit(SEED)) % 100 < int(VALIDATION_SHARE * 100)
+    held = F.pmod(F.xxhash64(*KEYS, F.lit(SEED)), F.lit(100)) < int(VALIDATION_SHARE * 100)
     fit_rows, val_rows = rows.filter(~held), rows.filter(held)
     rng = np.random.default_rng(SEED)
     params = _init_weights(len(safe), rng)
@@ -260,10 +267,10 @@ def neural_forecast(train: DataFrame, test: DataFrame, names: list[str],
         params = [sum(w * u[i] for w, u in zip(weights, unpacked)) for i in range(len(params))]
         states = [_unpack(p["state"]) for p in parts]
         state = [sum(w * s[i] for w, s in zip(weights, states)) for i in range(len(state))]
-        curve.append((epoch, sum(p["loss_sum"] for p in parts) / total))
-        val = val_rows.mapInPandas(_make_loss(_pack(params), safe), "loss_sum double, rows long") \
-            .agg(F.sum("loss_sum"), F.sum("rows")).first()
-        val_loss = val[0] / val[1] if val[1] else curve[-1][1]
+        fit_sum, fit_n = _total_loss(fit_rows, params, safe)
+        val_sum, val_n = _total_loss(val_rows, params, safe)
+        curve.append((epoch, (fit_sum + val_sum) / (fit_n + val_n)))
+        val_loss = val_sum / val_n if val_n else curve[-1][1]
         if val_loss < best - 1e-9:
             best, best_params, waited = val_loss, params, 0
         else:

@@ -43,13 +43,12 @@ def _pct(num: Column, den: Column) -> Column:
 def regression_metrics(errors: DataFrame) -> DataFrame:
     """MAE, RMSE, MAPE, WMAPE, R squared and bias per model.
 
-    R squared uses sum (actual - mean)^2 = sum actual^2 - n * mean^2, so one
-    aggregate pass suffices.
+    R squared is NULL when all actuals are equal.
     """
     df = scored(errors)
     n = F.count(F.lit(1))
     sum_a = F.sum("actual")
-    ss_tot = F.sum(F.col("actual") * F.col("actual")) - sum_a * sum_a / n
+    ss_tot = n * F.var_pop("actual")
     ss_res = F.sum(F.col("error") * F.col("error"))
     nonzero = F.col("actual") != 0
     mape = F.avg(F.when(nonzero, F.col("abs_error") / F.col("actual")))

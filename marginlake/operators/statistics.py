@@ -156,7 +156,8 @@ def mann_whitney(values: DataFrame, value: str, group: str, a: str, b: str, comp
     sums = ranks.agg(
         F.sum(F.when(F.col(group) == a, F.col("n_g"))).alias("n_a"),
         F.sum(F.when(F.col(group) == b, F.col("n_g"))).alias("n_b"),
-        F.sum(F.when(F.col(group) == a, F.col("midrank") * F.col("n_g"))).alias("r_a"))
+        F.sum(F.when(F.col(group) == a, F.col("midrank") * F.col("n_g"))).alias("r_a"),
+        (F.min(value) < F.max(value)).alias("varied"))
     ties = ranks.select(value, "cnt").distinct().agg(
         F.sum(F.pow(F.col("cnt").cast("double"), 3) - F.col("cnt")).alias("t"))
     med = exact_quantiles(vals, value, {"m": 0.5}, by=[group])
@@ -168,7 +169,7 @@ def mann_whitney(values: DataFrame, value: str, group: str, a: str, b: str, comp
     t = ties.select("t").scalar()
     sigma2 = n_a * n_b / 12 * (n + 1 - F.try_divide(t, n * (n - 1)))
     z = F.try_divide(F.abs(u - n_a * n_b / 2) - 0.5, F.sqrt(sigma2))
-    p = F.when(sigma2 > 0, two_sided_normal(z))
+    p = F.when(F.col("varied") & (sigma2 > 0), two_sided_normal(z))
     out = sums.select(F.lit(comparison).alias("comparison"), n_a.cast("long").alias("n_a"),
                       n_b.cast("long").alias("n_b"), med_a.alias("median_a"), med_b.alias("median_b"),
                       u.alias("statistic"), p.alias("p_value"))
@@ -187,7 +188,8 @@ def kruskal_wallis(values: DataFrame, value: str, group: str, comparison: str) -
         F.sum(F.pow(F.col("cnt").cast("double"), 3) - F.col("cnt")).alias("t")).select("t").scalar()
     n = F.col("n").cast("double")
     correction = 1 - F.try_divide(t, F.pow(n, 3) - n)
-    h = F.when(correction > 0, F.try_divide(12 / (n * (n + 1)) * F.col("s") - 3 * (n + 1), correction))
+    varied = vals.agg((F.min(value) < F.max(value)).alias("v")).select("v").scalar()
+    h = F.when(varied & (correction > 0), F.try_divide(12 / (n * (n + 1)) * F.col("s") - 3 * (n + 1), correction))
     out = totals.select(F.lit(comparison).alias("comparison"), F.col("k").cast("int").alias("groups"),
                         F.col("n").cast("long").alias("n"), h.alias("statistic"))
     out = out.withColumn("p_value", F.when(F.col("statistic").isNotNull(),

@@ -21,8 +21,6 @@ from marginlake.sources.tables import read_table
 
 
 class Shop:
-    _open: dict[tuple[str, str], Shop] = {}
-
     def __init__(self, spark: SparkSession, base_path: str):
         self.spark = spark
         self.base_path = base_path
@@ -30,23 +28,19 @@ class Shop:
 
     @classmethod
     def of(cls, spark: SparkSession, base_path: str) -> Shop:
-        """The session's ``Shop`` for a folder, built once and reused.
+        """A new ``Shop`` for a folder.
 
-        Jobs of one application share the lazily built frames (and Spark's
-        cached file listings) instead of re-planning them per job.
+        Each job opens its own, so it reads the tables as they are now; only the
+        frames within one job share stored tables.
         """
-        key = (spark.sparkContext.applicationId, base_path)
-        shop = cls._open.get(key)
-        if shop is None or shop.spark is not spark:
-            shop = cls._open[key] = cls(spark, base_path)
-        return shop
+        return cls(spark, base_path)
 
     def stored(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once as a Parquet table under the session's checkpoint
         folder and read it back.
 
         The shared intermediate tables (costed lines, resolved stock counts) are
-        computed once per application; every later job scans the stored table
+        computed once per job; its other steps scan the stored table
         with column pruning and filter pushdown instead of re-running the
         deduplication and joins, and a lost executor costs a re-read, not a
         recomputation from the raw files.

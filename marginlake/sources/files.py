@@ -11,6 +11,16 @@ from pyspark.sql import types as T
 from marginlake.sources.tables import conform
 
 
+def read_existing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """Read a table, or return None if its path is missing or holds no files; other failures raise."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def _try_read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None,
               options: dict | None) -> DataFrame | None:
     reader = spark.read.format(fmt).options(**(options or {}))
@@ -65,13 +75,8 @@ def append_once(df: DataFrame, target: str, fmt: str = "parquet") -> int:
     A load that finds rows already there raises instead of appending a second
     copy; returns the rows written.
     """
-    spark = df.sparkSession
-    try:
-        existing = spark.read.format(fmt).load(target)
-        has_rows = not existing.isEmpty()
-    except AnalysisException:
-        has_rows = False
-    if has_rows:
+    existing = read_existing(df.sparkSession, target, fmt)
+    if existing is not None and not existing.isEmpty():
         raise RuntimeError(target + " already has rows; refusing to load again")
     rows = df.count()
     df.write.mode("overwrite").format(fmt).save(target)

@@ -18,11 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlake.operators import demand, enrich, sales
+from marginlake.sources.files import read_existing
 from marginlake.sources.tables import RAW_SCHEMAS
 
 LINE_KEYS = ["sale_date", "line_id"]
@@ -34,21 +34,16 @@ def order_line_stream(spark: SparkSession, source_glob: str, files_per_trigger:
             .parquet(source_glob))
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _new_lines(batch: DataFrame, stored_path: str) -> DataFrame:
+def _new_lines(batch: DataFrame, stored_path: str, quarantine_path: str) -> DataFrame:
+    """The batch's first delivery of each line, without lines that were loaded or quarantined before."""
     first = sales.dedup_lines(batch).withColumn("sale_date", F.to_date("ordered_at"))
-    stored = _stored(batch.sparkSession, stored_path)
-    if stored is None:
-        return first
-    dates = first.select("sale_date").distinct()
-    seen = stored.select(*LINE_KEYS).join(dates, "sale_date", "left_semi")
-    return first.join(seen, LINE_KEYS, "left_anti")
+    stored = read_existing(batch.sparkSession, stored_path)
+    if stored is not None:
+        dates = first.select("sale_date").distinct()
+        seen = stored.select(*LINE_KEYS).join(dates, "sale_date", "left_semi")
+        first = first.join(seen, LINE_KEYS, "left_anti")
+    refused = read_existing(batch.sparkSession, quarantine_path)
+    return first if refused is None else first.join(refused.select("line_id"), "line_id", "left_anti")
 
 
 class Dimensions:
@@ -70,13 +65,13 @@ def sales_batch_writer(dims: Dimensions, facts_path: str, quarantine_path: str)
     """foreachBatch function appending new costed lines to the fact table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        costed = dims.cost(_new_lines(batch, facts_path)).persist()
+        costed = dims.cost(_new_lines(batch, facts_path, quarantine_path)).persist()
         try:
-            # One writer task per sale date: a micro-batch touches few dates, so
-            # this keeps one file per date and batch instead of one per date and task.
-            (sales.loadable(costed).select(*sales.FACT_COLUMNS).repartition("sale_date").write.mode("append")
-             .partitionBy("sale_date").parquet(facts_path))
+            # Quarantine goes first: if the batch stops here, the replay skips these lines and loads the rest.
             sales.quarantined(costed).write.mode("append").parquet(quarantine_path)
+            # Few files per sale date and batch; Spark splits large dates over several writers.
+            (sales.loadable(costed).select(*sales.FACT_COLUMNS).hint("rebalance", "sale_date").write.mode("append")
+             .partitionBy("sale_date").parquet(facts_path))
         finally:
             costed.unpersist()
 
@@ -95,12 +90,14 @@ def demand_batch_writer(dims: Dimensions, lines_path: str, daily_path: str) -> C
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         months = [r[0] for r in batch.select(F.trunc(F.to_date("ordered_at"), "month")).distinct().collect()]
-        costed = sales.loadable(dims.cost(_new_lines(batch, lines_path)))
-        named = enrich.attach(costed, dims, ("category", "channel")).select(
+        quarantine_path = lines_path.rstrip("/") + "-quarantine"
+        costed = dims.cost(_new_lines(batch, lines_path, quarantine_path))
+        sales.quarantined(costed).select("line_id").write.mode("append").parquet(quarantine_path)
+        named = enrich.attach(sales.loadable(costed), dims, ("category", "channel")).select(
             "sale_date", "line_id", "channel_name", "category_name", "units_sold", "net_sales_amount",
             "margin_amount")
-        named.repartition("sale_date").write.mode("append").partitionBy("sale_date").parquet(lines_path)
-        stored = _stored(spark, lines_path)
+        named.hint("rebalance", "sale_date").write.mode("append").partitionBy("sale_date").parquet(lines_path)
+        stored = read_existing(spark, lines_path)
         if stored is None or not months:
             return
         recent = stored.filter(F.trunc("sale_date", "month").isin(months))
