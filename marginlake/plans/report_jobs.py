@@ -1,21 +1,36 @@
-"""Report jobs: measures, top-k tables, drill-throughs and the report pages."""
+"""Report jobs: measures, top-k tables, drill-throughs, the report pages and their filters.
+
+Every page takes the same ``filters``; each filter reaches only the tables that have its column.
+"""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlake.functions.money import ratio
 from marginlake.operators import marts, report_pages as P
 from marginlake.operators import report_measures as R
+from marginlake.operators.report_filters import FILTERS, ReportFilters, check_links, under_each_combination
+from marginlake.operators.enrich import enriched_lines
 from marginlake.operators.quality import quality_controls as controls_of
 from marginlake.plans import forecast_jobs
 from marginlake.plans.context import Shop
+from marginlake.plans.stock_jobs import build_calendar
+from marginlake.session import scratch_path
+from marginlake.sources.files import current_table, replace_table
 
 # The report's default drill-through selections.
 DRILL_PRODUCT_ID = 8
 DRILL_CHANNEL = "Marketplace Alpha"
 DRILL_CATEGORY = "Kitchen"
 
+# The filters that the filter report combines.
+NO_FILTERS = ReportFilters()
+REPORTED_FILTERS = ReportFilters(datetime.date(2025, 11, 1), datetime.date(2025, 11, 30), DRILL_CHANNEL, DRILL_CATEGORY)
+
 TOP_PRODUCTS = 15
 TOP_CATEGORIES = 10
 
@@ -24,6 +39,26 @@ def _product_mart(shop: Shop) -> DataFrame:
     return marts.product_profitability(shop.valid, shop.product_attributes)
 
 
+def _named_lines(shop: Shop) -> DataFrame:
+    """Valid lines with the names that filters select by; lines without a category stay."""
+    channels = shop.raw("channels").select("channel_id", "channel_name", "channel_type")
+    categories = shop.product_attributes.select("product_id", "category_name")
+    return shop.valid.join(channels, "channel_id", "left").join(categories, "product_id", "left")
+
+
+def _lines(shop: Shop, filters: ReportFilters) -> DataFrame:
+    """The valid lines under the filters."""
+    if filters == NO_FILTERS:
+        return shop.valid
+    named = filters.select(_named_lines(shop), date="sale_date", channel="channel_name", category="category_name")
+    return named.select(shop.valid.columns)
+
+
+def _published(spark: SparkSession, path: str, filters: ReportFilters) -> DataFrame:
+    return filters.select(forecast_jobs.publish_forecast(spark, path), date="score_date", channel="channel",
+                          category="category")
+
+
 def sales_measures(spark: SparkSession, path: str) -> DataFrame:
     return R.sales_measures(Shop.of(spark, path).valid_named)
 
@@ -100,53 +135,119 @@ def top_categories(spark: SparkSession, path: str) -> DataFrame:
     return R.top_k(cats, order, TOP_CATEGORIES, ["category", "subcategory", "net_sales", "margin", "margin_pct"])
 
 
-def drill_product(spark: SparkSession, path: str) -> DataFrame:
+def drill_product(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
     shop = Shop.of(spark, path)
-    return P.drill_product(shop.with_dims(shop.valid, "channel", "payment"), DRILL_PRODUCT_ID)
+    return P.drill_product(shop.with_dims(_lines(shop, filters), "channel", "payment"), DRILL_PRODUCT_ID)
 
 
-def drill_channel(spark: SparkSession, path: str) -> DataFrame:
-    return P.drill_channel(Shop.of(spark, path).valid_enriched, DRILL_CHANNEL)
+def drill_channel(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
+    shop = Shop.of(spark, path)
+    return P.drill_channel(enriched_lines(_lines(shop, filters), shop), DRILL_CHANNEL)
 
 
-def drill_category(spark: SparkSession, path: str) -> DataFrame:
-    return P.drill_category(Shop.of(spark, path).valid_named, DRILL_CATEGORY)
+def drill_category(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
+    shop = Shop.of(spark, path)
+    return P.drill_category(shop.with_dims(_lines(shop, filters), "category", "channel"), DRILL_CATEGORY)
 
 
-def report_overview(spark: SparkSession, path: str) -> DataFrame:
+def report_overview(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
     shop = Shop.of(spark, path)
-    return P.report_overview(shop.with_dims(shop.valid, "channel"))
+    return P.report_overview(shop.with_dims(_lines(shop, filters), "channel"))
 
 
-def report_channels(spark: SparkSession, path: str) -> DataFrame:
+def report_channels(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
     shop = Shop.of(spark, path)
-    return P.report_channels(shop.with_dims(shop.valid, "channel"))
+    return P.report_channels(shop.with_dims(_lines(shop, filters), "channel"))
 
 
-def report_products(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_products(_product_mart(Shop.of(spark, path)))
+def report_products(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
+    return P.report_products(filters.select(_product_mart(Shop.of(spark, path)), category="category_name"))
 
 
-def report_costs(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_costs(Shop.of(spark, path).valid_enriched)
+def report_costs(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
+    shop = Shop.of(spark, path)
+    return P.report_costs(enriched_lines(_lines(shop, filters), shop))
 
 
-def report_customers(spark: SparkSession, path: str) -> DataFrame:
+def report_customers(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
     shop = Shop.of(spark, path)
-    return P.report_customers(shop.with_dims(shop.valid, "customer"))
+    return P.report_customers(shop.with_dims(_lines(shop, filters), "customer"))
+
 
+def report_forecast(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
+    return P.report_forecast(_published(spark, path, filters))
 
-def report_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_forecast(forecast_jobs.publish_forecast(spark, path))
 
+def report_stock(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
+    return P.report_stock(filters.select(Shop.of(spark, path).stock_risk, date="snapshot_date",
+                                         category="category_name"))
 
-def report_stock(spark: SparkSession, path: str) -> DataFrame:
-    return P.report_stock(Shop.of(spark, path).stock_risk)
+
+def report_quality(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
+    """The controls cover the whole load; filters reach the sales lines only."""
+    shop = Shop.of(spark, path)
+    return P.report_quality(controls_of(shop.clean), enriched_lines(_lines(shop, filters), shop))
 
 
-def report_quality(spark: SparkSession, path: str) -> DataFrame:
+def report_under_filters(spark: SparkSession, path: str, filters: ReportFilters = REPORTED_FILTERS) -> DataFrame:
+    """The report's measures under every combination of the date, channel and category filter."""
     shop = Shop.of(spark, path)
-    return P.report_quality(controls_of(shop.clean), shop.valid_enriched)
+    all_three = {"date": "sale_date", "channel": "channel_name", "category": "category_name"}
+    direct = F.when(F.col("channel_type") == "Direct", F.col("margin_amount"))
+    error = F.col("abs_error")
+    parts = [
+        under_each_combination(_named_lines(shop), filters, all_three, {
+            "net_sales": F.sum("net_sales_amount"), "margin": F.sum("margin_amount"), "units": F.sum("units_sold"),
+            "direct_margin": F.sum(direct)}, {"orders": "order_id"}),
+        under_each_combination(_product_mart(shop), filters, {"category": "category_name"},
+                               {"product_margin": F.sum("margin")}),
+        under_each_combination(shop.stock_risk, filters, {"date": "snapshot_date", "category": "category_name"},
+                               {"positions": F.count("*"), "high_risk": F.sum("high_risk_flag")}),
+        under_each_combination(forecast_jobs.publish_forecast(spark, path), filters,
+                               {"date": "score_date", "channel": "channel", "category": "category"},
+                               {"predicted_units": F.sum("prediction"), "errors": F.sum(error),
+                                "scored": F.count(error)}),
+        under_each_combination(controls_of(shop.clean), filters, {}, {"control_total": F.sum("result")})]
+    df = spark.range(1 << len(FILTERS)).select(F.col("id").cast("int").alias("chosen"))
+    for part in parts:
+        df = df.join(part, "chosen", "left")
+    return df.select(
+        *(F.col("chosen").bitwiseAND(1 << i).cast("boolean").alias("by_" + name) for i, name in enumerate(FILTERS)),
+        *(F.col(c).cast("decimal(28,2)").alias(c) for c in ("net_sales", "margin")), "units",
+        F.coalesce("orders", F.lit(0)).alias("orders"), F.col("direct_margin").cast("decimal(28,2)").alias("direct_margin"),
+        F.col("product_margin").cast("decimal(38,2)").alias("product_margin"),
+        F.coalesce("positions", F.lit(0)).alias("positions"), "high_risk",
+        F.col("predicted_units").cast("double").alias("predicted_units"),
+        ratio("errors", "scored").alias("mean_abs_error"), "control_total")
+
+
+def build_report_dimensions(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write the report's dimensions under ``target`` and check that related tables find their rows in them."""
+    shop = Shop.of(spark, path)
+    target = (target or scratch_path(spark, "report-dimensions")).rstrip("/")
+    tables = {
+        "date": (build_calendar(spark, path).drop("is_month_start", "is_month_end"), "full_date"),
+        "channel": (shop.raw("channels").drop("is_active"), "channel_name"),
+        "category": (shop.raw("categories").select("category_name").distinct(), "category_name"),
+        "product": (R.reporting_product_dimension(shop.product_dimension), "product_id")}
+    dimensions = {}
+    for name, (table, link) in tables.items():
+        replace_table(table, f"{target}/{name}")
+        dimensions[name] = current_table(spark, f"{target}/{name}"), link
+    lines, risk = _named_lines(shop), shop.stock_risk
+    published = forecast_jobs.publish_forecast(spark, path)
+    monthly = marts.monthly_summary(shop.valid_named)
+    return check_links(dimensions, [
+        ("date", "valid_sales", lines, "sale_date"), ("date", "publish_forecast", published, "score_date"),
+        ("date", "stock_risk", risk, "snapshot_date"),
+        ("channel", "valid_sales", lines, "channel_name"), ("channel", "publish_forecast", published, "channel"),
+        ("channel", "channel_margin", marts.channel_margin(shop.with_dims(shop.valid, "channel")), "channel"),
+        ("channel", "monthly_summary", monthly, "channel"),
+        ("category", "publish_forecast", published, "category"), ("category", "monthly_summary", monthly, "category"),
+        ("category", "reporting_product_dimension", dimensions["product"][0], "category_name"),
+        ("product", "valid_sales", lines, "product_id"),
+        ("product", "product_profitability", _product_mart(shop), "product_id"),
+        ("product", "stock_risk", risk, "product_id")])
 
 
 REPORT_PAGES = {
@@ -157,12 +258,12 @@ REPORT_PAGES = {
 }
 
 
-def refresh_report_model(spark: SparkSession, path: str) -> DataFrame:
-    """Evaluate every visual of the eleven report pages into one long table:
+def refresh_report_model(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
+    """Evaluate every visual of the eleven report pages, under the same filters, into one long table:
     (page, visual, group_value, measure, value), one row per measure value."""
     frames = []
     for page, job in REPORT_PAGES.items():
-        df = job(spark, path)
+        df = job(spark, path, filters)
         measures = [c for c in df.columns if c not in ("visual", "group_value")]
         long = df.select("visual", "group_value", *[F.col(m).cast("double").alias(m) for m in measures]) \
             .unpivot(["visual", "group_value"], measures, "measure", "value")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginlake.sources.tables import conform
@@ -59,16 +61,26 @@ def read_available(spark: SparkSession, candidates: Sequence[str], schema: T.Str
 def replace_table(df: DataFrame, target: str, fmt: str = "parquet") -> int:
     """Replace the table at ``target`` whole with ``df`` and return the rows written.
 
-    The rows are counted before the target is touched; an empty result raises
-    and leaves the previous table as it was.
+    Each call writes a version of its own under ``target``, and ``current_table`` reads the
+    newest one.  A version appears when its write job commits, so a failed write leaves the
+    table as it was, and so does an empty result, which raises.  Older versions stay until
+    whoever owns the table removes them.
     """
-    rows = df.count()
+    path = f"{target.rstrip('/')}/version={time.time_ns()}"
+    df.write.format(fmt).save(path)
+    rows = df.sparkSession.read.format(fmt).load(path).count()
     if rows == 0:
         raise ValueError("refusing to replace " + target + " with no rows")
-    df.write.mode("overwrite").format(fmt).save(target)
     return rows
 
 
+def current_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The newest version of a table that ``replace_table`` wrote."""
+    versions = spark.read.format(fmt).load(target)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
+
+
 def append_once(df: DataFrame, target: str, fmt: str = "parquet") -> int:
     """Write ``df`` to ``target`` only when the target holds no rows yet.
 
