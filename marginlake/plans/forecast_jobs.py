@@ -102,12 +102,21 @@ def publish_forecast(spark: SparkSession, path: str) -> DataFrame:
 def publish(spark: SparkSession, path: str, target: str) -> int:
     """Replace the served prediction table at ``target`` with the winner's rows.
 
-    The rows are checked (at least one) before the target is touched, so a run
-    with an empty winner leaves the previous table whole.
+    Read it with ``sources.files.current_table``.  A run that fails or has no rows leaves
+    the previous table in place.
     """
     return replace_table(publish_forecast(spark, path), target)
 
 
+def write_validation_reports(spark: SparkSession, path: str, target: str) -> dict[str, int]:
+    """Write the leaderboard and the winner's errors per channel and per category; returns the rows of each."""
+    segments = segment_errors(spark, path)
+    reports = {"leaderboard": validate_forecast(spark, path),
+               "channel_errors": segments.where("segment_type = 'channel'"),
+               "category_errors": segments.where("segment_type = 'category'")}
+    return {name: replace_table(report, f"{target.rstrip('/')}/{name}") for name, report in reports.items()}
+
+
 def forecast_measures(spark: SparkSession, path: str) -> DataFrame:
     return FE.forecast_measures(publish_forecast(spark, path))
 

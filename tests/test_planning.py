@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginlake.operators.planning import forecast_accuracy, forecast_next_days
 from marginlake.operators.report_filters import ReportFilters, check_links
-from marginlake.plans import demand_jobs, planning_jobs as J
+from marginlake.plans import demand_jobs, forecast_jobs, planning_jobs as J
 from marginlake.plans import report_jobs as R
 from marginlake.plans.sales_jobs import VALID_FACTS_SQL
 from marginlake.sources.files import current_table, replace_table
@@ -106,3 +106,12 @@ def test_failed_replacement_leaves_the_table_whole(spark):
     assert current_table(spark, target).count() == 3
     replace_table(spark.range(5), target)
     assert current_table(spark, target).count() == 5
+
+
+def test_validation_reports_and_served_forecast_are_written(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="validation-")
+    written = forecast_jobs.write_validation_reports(spark, small_dir, target)
+    assert written == {"leaderboard": 6, "channel_errors": 4, "category_errors": 10}
+    assert current_table(spark, target + "/leaderboard").exceptAll(forecast_jobs.validate_forecast(spark, small_dir)).isEmpty()
+    rows = forecast_jobs.publish(spark, small_dir, target + "/served")
+    assert rows == current_table(spark, target + "/served").count() == forecast_jobs.publish_forecast(spark, small_dir).count()
