@@ -136,9 +136,47 @@ def open_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(apart.select("band"), "band").where("id <> low AND id <> high")
 
 
-def pairs_across_groups(members: DataFrame) -> DataFrame:
-    """All pairs of members of a bucket that are in different groups."""
-    return members.alias("x").join(members.alias("y"), "band").where("x.group < y.group").select(
+def rarest_shingles(texts: DataFrame, weights: np.ndarray, width: int, similarity: float) -> DataFrame:
+    """The rarest shingles of each text, one of which any similar text must share.
+
+    Shingles are taken from the rarest to the most common until the rest weighs less than
+    two similar texts have in common.  That is ``similarity`` of the heavier text, and
+    ``2 * similarity / (1 + similarity)`` of the lighter one, for which fewer shingles, marked
+    ``first``, are enough.  Returns ``id``, ``weight`` of the whole text, ``shingle``, ``rest``
+    (the weight from that shingle on) and ``first``.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE):
+            owner, hashes, counts = weighted_shingles(batch.column("text"), width)
+            idf = table.value[(hashes & np.uint64(BUCKETS - 1)).astype(np.int64)].astype(np.float64)
+            order = np.lexsort((hashes, -idf, owner))
+            weight = (counts * idf)[order]
+            total = np.bincount(owner, weight, batch.num_rows)[owner]
+            starts = np.searchsorted(owner, owner)
+            before = np.concatenate([[0.0], np.cumsum(weight)])
+            share = (before[:-1] - before[starts]) / total - 1e-9
+            kept = share <= 1 - similarity
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(owner[kept])), pa.array(total[kept]),
+                 pa.array(hashes[order][kept].view(np.int64)), pa.array((total * (1 - share))[kept]),
+                 pa.array(share[kept] <= 1 - 2 * similarity / (1 + similarity))],
+                ["id", "weight", "shingle", "rest", "first"])
+
+    return texts.select("id", "text").mapInArrow(choose, "id long, weight double, shingle long, rest double, first boolean")
+
+
+def pairs_across_groups(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of members in different groups that share one of their rarest shingles.
+
+    Nothing before the first shingle that two texts share is common to them, so what
+    follows it must weigh enough in both.
+    """
+    enough = F.least("x.rest", "y.rest") >= similarity / (1 + similarity) * (F.col("x.weight") + F.col("y.weight"))
+    placed = shingles.join(members.select("id", "group").distinct(), "id")
+    return placed.where("first").alias("x").join(placed.alias("y"), "shingle").where(
+        "x.group <> y.group AND (x.weight < y.weight OR x.weight = y.weight AND x.id < y.id)").where(enough).select(
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
@@ -149,8 +187,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands:
     Texts with the same bag of shingles are represented by one of them.  Representatives
     that share a band key are first compared with the smallest and the largest id of
     their bucket, which settles most large groups of copies with few comparisons.  Members
-    of a bucket that still are in different groups are then compared across the groups in
-    full, so no link between two groups is lost.
+    of a bucket that still are in different groups are then compared across the groups,
+    if they share a shingle that any two similar texts share; no link between two groups
+    is lost.
 
     Returns one row per input row: the id, ``copy_of`` (smallest id with the same bag of
     shingles), ``group_id`` (smallest id of the group) and ``kept`` (whether it is that
@@ -174,7 +213,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands:
     links = compare(shared.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).unionByName(
         shared.where("id < high").select(F.col("id").alias("a"), F.col("high").alias("b")))).checkpoint()
     groups = connected_components(links)
-    groups = connected_components(links.unionByName(compare(pairs_across_groups(open_buckets(shared, groups)))))
+    apart = open_buckets(shared, groups).select("id", "group").distinct().checkpoint()
+    rare = rarest_shingles(texts.join(apart, "id", "left_semi"), weights, width, similarity)
+    groups = connected_components(links.unionByName(compare(pairs_across_groups(apart, rare, similarity))))
 
     named = signed.join(classes.select("bag_1", "bag_2", "copy_of"), ["bag_1", "bag_2"], "left").select(
         "id", F.when(F.size("bands") > 0, F.col("copy_of")).otherwise(F.col("id")).alias("copy_of"))

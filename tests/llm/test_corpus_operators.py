@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from marginlake.llm import language_id, mixing, personal_data, piece_lattice
+from marginlake.llm import language_id, mixing, personal_data, piece_lattice, weighted_minhash
 from marginlake.llm.exact_dedup import exact_copies
 from marginlake.llm.repeated_passages import repeated_passages
 from marginlake.llm.token_counts import count_tokens
@@ -80,6 +80,24 @@ def test_large_near_copy_group_is_connected(spark):
     assert {r.group_id for r in found.values()} == {0}
 
 
+def test_rarest_shingles_lose_no_similar_pair(spark):
+    chance = random.Random(8)
+    texts = []
+    for i in range(60):  # made-up variants of one text, some shorter, with 0 to 11 words changed
+        words = BASE[:120 - chance.randrange(20)]
+        for at in chance.sample(range(len(words)), i % 12):
+            words[at] = chance.choice(["one", "two", "three"])
+        texts.append((i, " ".join(words)))
+    table = spark.createDataFrame(texts, "id long, text string")
+    weights = weighted_minhash.shingle_weights(table, 5)
+    pairs = spark.createDataFrame(list(itertools.combinations(range(60), 2)), "a long, b long")
+    similar = {tuple(r) for r in weighted_minhash.similar_pairs(pairs, table, weights, 5, 0.8).collect()}
+    rare = weighted_minhash.rarest_shingles(table, weights, 5, 0.8)
+    alone = table.selectExpr("id", "id AS `group`")
+    found = {tuple(r) for r in weighted_minhash.pairs_across_groups(alone, rare, 0.8).collect()}
+    assert similar and similar <= found and len(found) < pairs.count()
+
+
 def test_repeated_passages(docs, empty):
     found = by_id(repeated_passages(docs))
     passage = " ".join(PASSAGE)
