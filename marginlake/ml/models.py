@@ -20,6 +20,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginlake.functions.cross_products import cross_products
+
 KEYS = ("sale_date", "channel", "category")
 SEED = 42
 
@@ -30,21 +32,9 @@ def _scored(test: DataFrame, model: str, prediction: Column) -> DataFrame:
 
 
 def gram(train: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
-    """[1, x] Gram matrix, [1, x]'y and n over the train rows.
-
-    Each row becomes an array [1, x..., y]; a generator emits one
-    (i, j, a_i * a_j) term per upper-triangle cell and a grouped sum totals
-    them, with map-side partial sums, so the driver receives one row per cell
-    (p^2 / 2 rows, p the number of design columns) whatever the row count."""
-    p = len(names) + 1
-    arr = F.array(F.lit(1.0), *[F.col(f"`{c}`").cast("double") for c in names], F.col("units").cast("double"))
-    cells = ", ".join(f"named_struct('i', {i}, 'j', {j})" for i in range(p + 1) for j in range(i, p + 1))
-    terms = train.select(arr.alias("_a")).select("_a", F.expr(f"inline(array({cells}))"))
-    sums = terms.groupBy("i", "j").agg(F.sum(F.col("_a")[F.col("i")] * F.col("_a")[F.col("j")]).alias("s"))
-    full = np.zeros((p + 1, p + 1))
-    for r in sums.collect():
-        full[r["i"], r["j"]] = full[r["j"], r["i"]] = r["s"] or 0.0
-    return full[:p, :p], full[:p, p], full[0, 0]
+    """[1, x] Gram matrix, [1, x]'y and n over the train rows."""
+    full = cross_products(train, [F.lit(1.0), *[F.col(f"`{c}`") for c in names], F.col("units")])
+    return full[:-1, :-1], full[:-1, -1], full[0, 0]
 
 
 def _linear_prediction(coef: np.ndarray, names: list[str]) -> Column:

@@ -211,7 +211,7 @@ def published_rows(chosen_errors: DataFrame) -> DataFrame:
 def forecast_measures(published: DataFrame) -> DataFrame:
     has_actual = F.col("actual").isNotNull()
     return published.groupBy("channel").agg(
-        F.avg(F.when(has_actual, F.col("abs_error"))).cast("double").alias("mean_abs_error"),
+        F.avg(F.when(has_actual, F.col("abs_error").cast("double"))).alias("mean_abs_error"),
         F.sum("actual").cast("double").alias("actual_units"),
         F.sum("prediction").cast("double").alias("predicted_units"),
-        F.avg(F.when(has_actual, F.col("error"))).cast("double").alias("mean_error"))
+        F.avg(F.when(has_actual, F.col("error").cast("double"))).alias("mean_error"))

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlake.session import checkpoint_dir
+from marginlake.session import checkpoint_dir, scratch_path
 
 _PID = "_part_id"
+BROADCAST_GROUPS = 100_000  # tables of one narrow row per group are broadcast up to this size
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -42,15 +43,17 @@ def assign_keys(df: DataFrame, order_by, key_col: str, start: int = 1,
     """Number rows start, start+1, ... in the order of ``order_by``.
 
     ``order_by`` must be a total order (ties make the numbering arbitrary
-    among equal rows).  Within a partition ``monotonically_increasing_id``
-    counts rows in sorted order; each partition adds the row count of all
-    earlier partitions.
+    among equal rows).  The rows are stored once, as Parquet, with their place in
+    their partition; reading them adds the row count of all earlier partitions,
+    so a reader of few columns scans only those.
     """
-    order = _order_cols(order_by)
-    ranged = _ranged(df, order, num_partitions)
-    local = ranged.withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
-    offsets = _offsets(ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_ptotal")))
+    order, spark = _order_cols(order_by), df.sparkSession
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    path = scratch_path(spark, "numbered")
+    (df.repartitionByRange(_partitions(df, num_partitions), *order).sortWithinPartitions(*order)
+     .withColumns({_PID: F.spark_partition_id(), "_local": place}).write.parquet(path))
+    local = spark.read.parquet(path)
+    offsets = _offsets(local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_ptotal")))
     out = local.join(F.broadcast(offsets), _PID, "left")
     return out.withColumn(key_col, (F.lit(start) + F.col("_poffset") + F.col("_local")).cast("long")) \
         .drop(_PID, "_local", "_poffset")
@@ -75,9 +78,20 @@ def running_total(df: DataFrame, order_by, weight: str, out_col: str,
         .drop(_PID, "_local", "_poffset")
 
 
+def join_groups(df: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
+    """Add the columns of ``groups``, one row per group, to each row of ``df``.
+
+    Rows stay where they are when there are few groups, so a group that holds most
+    rows doesn't end up in one task.
+    """
+    few = groups.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+    return df.join(F.broadcast(groups) if few else groups, by)
+
+
 def value_counts_with_offsets(df: DataFrame, value: str, by=(), descending: bool = False) -> DataFrame:
     """Per (by..., value): ``cnt`` rows and ``before`` = rows of the same group
-    that sort strictly before this value.  NULL values are skipped.
+    that sort strictly before this value; with ``by`` also ``group_rows``, the rows
+    of the group.  NULL values are skipped.
 
     Hot values collapse in the map-side combine of the count, so a value that
     holds a third of all rows costs one row here.
@@ -87,8 +101,9 @@ def value_counts_with_offsets(df: DataFrame, value: str, by=(), descending: bool
     vorder = F.col(value).desc() if descending else F.col(value).asc()
     ordered = running_total(counts, [*by, vorder], "cnt", "_global_before")
     if by:
-        starts = ordered.groupBy(*by).agg(F.min("_global_before").alias("_group_start"))
-        ordered = ordered.join(starts, by, "inner").withColumn(
+        groups = ordered.groupBy(*by).agg(F.min("_global_before").alias("_group_start"),
+                                          F.sum("cnt").alias("group_rows"))
+        ordered = join_groups(ordered, groups, by).withColumn(
             "before", F.col("_global_before") - F.col("_group_start")).drop("_group_start")
     else:
         ordered = ordered.withColumn("before", F.col("_global_before"))
@@ -99,7 +114,10 @@ def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = Tru
     """SQL ``rank()`` over the whole frame: ties share a rank, the next rank skips.
 
     Rows with a NULL value rank after all others (as ``rank`` with NULLS LAST).
+    The frame is stored first, as ranking reads it more than once.
     """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     vc = value_counts_with_offsets(df, value, descending=descending)
     ranks = vc.select(value, (F.col("before") + 1).cast("int").alias(rank_col))
     after_all = vc.select((F.coalesce(F.sum("cnt"), F.lit(0)) + 1).cast("int")).scalar()
@@ -117,17 +135,15 @@ def exact_quantiles(df: DataFrame, value: str, qs: dict[str, float], by=()) -> D
     """
     by = list(by)
     vc = value_counts_with_offsets(df, value, by)
-    if by:
-        vc = vc.join(vc.groupBy(*by).agg(F.sum("cnt").alias("_n")), by, "inner")
-    else:
-        vc = vc.withColumn("_n", vc.select(F.sum("cnt")).scalar())
+    if not by:
+        vc = vc.withColumn("group_rows", vc.select(F.sum("cnt")).scalar())
 
     def holds(k: Column) -> Column:
         return (F.col("before") <= k) & (k < F.col("before") + F.col("cnt"))
 
     picks, finals = [], []
     for i, (name, q) in enumerate(qs.items()):
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        pos = F.lit(float(q)) * (F.col("group_rows") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         v = F.col(value).cast("double")
         picks += [F.when(holds(lo), v).alias(f"_lo{i}"), F.when(holds(hi), v).alias(f"_hi{i}"),

@@ -33,17 +33,16 @@ def _long(row_frame: DataFrame, names: list[str], name_col: str, value_col: str)
 def table_summary(name: str, df: DataFrame) -> DataFrame:
     """Rows, columns, repeated whole rows (NULLs equal), NULL cells and columns with NULLs.
 
-    Grouping on every column gives one row per distinct row with its copies;
-    all rows of a group are equal, so the NULL counts of a column are the copy
-    counts of the groups where it is NULL.  One shuffle, map-side combined.
+    NULLs are counted in a plain scan.  Rows are first grouped by a hash, and only those
+    whose hash occurs again are compared in full, so few whole rows are shuffled.
     """
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    totals = groups.agg(
-        F.sum("_copies").alias("row_count"),
-        F.sum(F.col("_copies") - 1).alias("duplicates"),
-        *[F.sum(F.when(F.col(c).isNull(), F.col("_copies")).otherwise(0)).alias(f"_n{i}")
-          for i, c in enumerate(cols)])
+    hashed = df.withColumn("_hash", F.xxhash64(*cols))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    groups = hashed.join(again, "_hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = df.agg(F.count(F.lit(1)).alias("row_count"),
+                    *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]).withColumn(
+        "duplicates", groups.select(F.sum(F.col("_copies") - 1)).scalar())
     null_cells = reduce(lambda a, b: a + b, [F.col(f"_n{i}") for i in range(len(cols))], F.lit(0).cast("long"))
     with_nulls = reduce(lambda a, b: a + b,
                         [F.when(F.col(f"_n{i}") > 0, 1).otherwise(0) for i in range(len(cols))], F.lit(0))

@@ -16,9 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginlake.functions.cross_products import cross_products
 from marginlake.functions.distributions import chi2_tail, two_sided_normal
 from marginlake.functions.money import ratio
-from marginlake.operators.ordering import exact_quantiles, value_counts_with_offsets
+from marginlake.operators.ordering import exact_quantiles, join_groups, value_counts_with_offsets
 
 SIGNIFICANCE = 0.05
 FENCE = 1.5
@@ -90,8 +91,9 @@ def quartile_fences(values: DataFrame, value: str) -> DataFrame:
                     (F.col("q3") + FENCE * iqr).alias("high_fence"))
 
 
-def margin_outliers(facts: DataFrame) -> DataFrame:
-    ratios = facts.select("line_id", F.col("margin_pct").cast("double").alias("margin_pct"))
+def margin_outliers(facts: DataFrame, *also: str) -> DataFrame:
+    """Each line's margin ratio, whether it is outside the fences, and the columns named in ``also``."""
+    ratios = facts.select("line_id", *also, F.col("margin_pct").cast("double").alias("margin_pct"))
     fences = quartile_fences(ratios.filter(F.col("margin_pct").isNotNull()), "margin_pct")
     lo, hi = fences.select("low_fence").scalar(), fences.select("high_fence").scalar()
     outside = (F.col("margin_pct") < lo) | (F.col("margin_pct") > hi)
@@ -112,29 +114,18 @@ def _finite(c: Column) -> Column:
 def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where all variables are finite.
 
-    Two aggregate passes: the means (one row), then the centred cross products.
-    For the second, each row becomes an array of centred values and a generator
-    emits one (i, j, product) term per upper-triangle cell; a grouped sum with
-    map-side partial sums totals them, so only k(k+1)/2 sums reach the driver.
+    Two passes: the means (one row), then the cross products of the centred values.
     A constant variable gives NULL correlations; 1 stays on the diagonal of the others."""
     data = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
     data = data.filter(F.expr(" AND ".join(f"isnotnull({v}) AND NOT isnan({v}) AND abs({v}) != double('inf')"
                                            for v in variables)))
-    k = len(variables)
     means = data.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(v).alias(v) for v in variables]).first()
-    n = means["_n"]
-    centred = F.array(*[F.col(v) - F.lit(means[v] if means[v] is not None else 0.0) for v in variables])
-    cells = ", ".join(f"named_struct('i', {i}, 'j', {j})" for i in range(k) for j in range(i, k))
-    terms = data.select(centred.alias("_c")).select("_c", F.expr(f"inline(array({cells}))"))
-    sums = terms.groupBy("i", "j").agg(F.sum(F.col("_c")[F.col("i")] * F.col("_c")[F.col("j")]).alias("s"))
-    s = {(r["i"], r["j"]): r["s"] for r in sums.collect()}
-
-    def corr(i: int, j: int):
-        a, b = min(i, j), max(i, j)
-        sxx, syy, sxy = s.get((a, a)), s.get((b, b)), s.get((a, b))
-        if n is None or n < 2 or not sxx or not syy or sxx <= 0 or syy <= 0:
+    s = cross_products(data, [F.col(v) - F.lit(means[v] or 0.0) for v in variables])
+
+    def corr(i: int, j: int) -> float | None:
+        if means["_n"] < 2 or s[i, i] <= 0 or s[j, j] <= 0:
             return None
-        return 1.0 if i == j else sxy / math.sqrt(sxx * syy)
+        return 1.0 if i == j else float(s[i, j] / math.sqrt(s[i, i] * s[j, j]))
 
     rows = [(x, y, corr(i, j)) for i, x in enumerate(variables) for j, y in enumerate(variables)]
     return df.sparkSession.createDataFrame(rows, "var_x string, var_y string, correlation double")
@@ -248,7 +239,7 @@ def box_summary(values: DataFrame, value: str, group: str) -> DataFrame:
     q = exact_quantiles(vals, "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=[group])
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumns({"_lo": F.col("q1") - FENCE * iqr, "_hi": F.col("q3") + FENCE * iqr})
-    joined = vals.join(q, group, "inner")
+    joined = join_groups(vals, q, [group])
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     w = joined.groupBy(group).agg(F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("low_whisker"),
                                   F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("high_whisker"),

@@ -175,3 +175,48 @@ FROM ({PREDICTION_ERRORS_SQL}) e
 WHERE actual IS NOT NULL AND model = (SELECT model FROM ({BEST_MODEL_SQL}) b)
 GROUP BY score_date
 """
+
+ASSESSMENT_SQL = f"""
+SELECT model, actual_total, predicted_total,
+  CASE WHEN actual_total = 0 OR abs(predicted_total - actual_total) < 0.03 * actual_total THEN 'aligned'
+       WHEN predicted_total > actual_total THEN 'over' ELSE 'under' END AS total_label, wmape_pct,
+  CASE WHEN wmape_pct IS NULL THEN 'unknown' WHEN wmape_pct < 35 THEN 'reasonable'
+       WHEN wmape_pct < 55 THEN 'acceptable' ELSE 'caution' END AS quality_label, bias_pct,
+  CASE WHEN bias_pct IS NULL THEN 'unknown' WHEN abs(bias_pct) < 3 THEN 'low'
+       WHEN bias_pct > 0 THEN 'under' ELSE 'over' END AS bias_label
+FROM ({MODEL_ERROR_SUMMARY_SQL}) s
+"""
+
+FORECAST_VS_ACTUAL_SQL = f"""
+SELECT score_date, 'Actual' AS series, actual_total AS value FROM ({FORECAST_BY_DATE_SQL}) a
+UNION ALL SELECT score_date, 'Predicted', predicted_total FROM ({FORECAST_BY_DATE_SQL}) p
+"""
+
+FILTER_DOMAINS_SQL = """
+SELECT DISTINCT 'model' AS domain, model AS value FROM forecast_scores WHERE model IS NOT NULL
+UNION ALL SELECT DISTINCT 'channel', channel FROM forecast_scores WHERE channel IS NOT NULL
+UNION ALL SELECT DISTINCT 'category', category FROM forecast_scores WHERE category IS NOT NULL
+UNION ALL SELECT 'first_date', strftime(min(score_date), '%Y-%m-%d') FROM forecast_scores
+UNION ALL SELECT 'last_date', strftime(max(score_date), '%Y-%m-%d') FROM forecast_scores
+"""
+
+BEST_SEGMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT segment_type, segment, wmape_pct,
+    row_number() OVER (PARTITION BY segment_type ORDER BY wmape_pct NULLS LAST, segment) AS position
+  FROM ({SEGMENT_ERRORS_SQL}) s) r
+WHERE segment_type = 'channel' OR position <= 12
+"""
+
+LATEST_PREDICTIONS_SQL = f"""
+SELECT * FROM ({PREDICTION_ERRORS_SQL}) e WHERE model = (SELECT model FROM ({BEST_MODEL_SQL}) b)
+ORDER BY score_date DESC, channel, category LIMIT 100
+"""
+
+FORECAST_MEASURES_SQL = f"""
+SELECT channel, avg(round(abs_error::VARCHAR::DECIMAL(38,17), 4)::DOUBLE) AS mean_abs_error,
+  sum(round(actual::VARCHAR::DECIMAL(38,17), 4)::DOUBLE) AS actual_units,
+  sum(round(prediction::VARCHAR::DECIMAL(38,17), 4)::DOUBLE) AS predicted_units,
+  avg(round(error::VARCHAR::DECIMAL(38,17), 4)::DOUBLE) AS mean_error
+FROM ({PREDICTION_ERRORS_SQL}) e WHERE model = (SELECT model FROM ({BEST_MODEL_SQL}) b) GROUP BY channel
+"""

@@ -18,6 +18,8 @@ from marginlake.operators.enrich import enriched_lines
 from marginlake.operators.quality import quality_controls as controls_of
 from marginlake.plans import forecast_jobs
 from marginlake.plans.context import Shop
+from marginlake.plans.quality_jobs import QUALITY_CONTROLS_SQL
+from marginlake.plans.sales_jobs import CATEGORY_MARGIN_SQL, VALID_FACTS_SQL
 from marginlake.plans.stock_jobs import build_calendar
 from marginlake.session import scratch_path
 from marginlake.sources.files import current_table, replace_table
@@ -276,7 +278,6 @@ def refresh_report_model(spark: SparkSession, path: str, filters: ReportFilters
 
 # Reference SQL (DuckDB dialect) for tests of the report datasets.
 def _report_sql() -> tuple[str, str, str]:
-    from marginlake.plans.sales_jobs import VALID_FACTS_SQL
     ratio = ("CASE WHEN sum(net_sales_amount) = 0 THEN NULL "
              "ELSE sum(margin_amount)::DOUBLE / sum(net_sales_amount)::DOUBLE END")
     vc = f"SELECT v.*, ch.channel_name, ch.channel_type FROM ({VALID_FACTS_SQL}) v JOIN channels ch USING (channel_id)"
@@ -311,3 +312,46 @@ def _report_sql() -> tuple[str, str, str]:
 
 
 REPORT_OVERVIEW_SQL, SALES_MEASURES_SQL, BASKET_MEASURES_SQL = _report_sql()
+
+_NAMED_SQL = f"""
+SELECT v.*, ch.channel_name AS channel, ch.channel_type, c.category_name AS category, p.product_name
+FROM ({VALID_FACTS_SQL}) v JOIN channels ch USING (channel_id)
+JOIN products p ON p.product_id = v.product_id JOIN categories c ON c.category_id = p.category_id
+"""
+
+COST_MEASURES_SQL = f"""
+SELECT ch.channel_name AS channel, sum(product_cost_amount) AS product_cost, sum(commission_amount) AS commission,
+  sum(payment_fee_amount) AS payment_costs, sum(allocated_shipping_cost) AS shipping_costs,
+  sum(discount_amount) AS discounts, sum(units_sold * gross_unit_price) AS gross_sales,
+  sum(discount_amount)::DOUBLE / nullif(sum(units_sold * gross_unit_price), 0)::DOUBLE AS discount_rate
+FROM ({VALID_FACTS_SQL}) v JOIN channels ch USING (channel_id) GROUP BY 1
+"""
+
+CHANNEL_TYPE_MARGINS_SQL = f"""
+SELECT category, sum(margin_amount) FILTER (WHERE channel_type = 'Direct') AS direct_margin,
+  sum(margin_amount) FILTER (WHERE channel_type = 'Marketplace') AS marketplace_margin
+FROM ({_NAMED_SQL}) n GROUP BY 1
+"""
+
+ALERT_MEASURES_SQL = f"""
+SELECT c.category_name AS category, count(*) AS lines, count(*) FILTER (WHERE margin_amount < 0) AS negative_lines,
+  count(*) FILTER (WHERE margin_amount < 0) / count(*) AS negative_share,
+  (SELECT sum(result) FROM ({QUALITY_CONTROLS_SQL}) q) AS control_total
+FROM ({VALID_FACTS_SQL}) v JOIN products p ON p.product_id = v.product_id
+JOIN categories c ON c.category_id = p.category_id GROUP BY 1
+"""
+
+MARGIN_WATCHLIST_SQL = f"""
+SELECT product_id, channel, product_name, category AS category_name, sum(net_sales_amount) AS net_sales,
+  sum(margin_amount) AS margin, sum(margin_amount)::DOUBLE / nullif(sum(net_sales_amount), 0)::DOUBLE AS margin_pct,
+  count(*) FILTER (WHERE margin_amount < 0) AS negative_lines,
+  count(*) FILTER (WHERE margin_pct < 0.10) AS low_margin_lines
+FROM ({_NAMED_SQL}) n GROUP BY 1, 2, 3, 4
+HAVING count(*) FILTER (WHERE n.margin_amount < 0 OR n.margin_pct < 0.10) > 0
+"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT row_number() OVER (ORDER BY margin DESC, category, subcategory NULLS LAST) AS position, category, subcategory,
+  net_sales, margin, margin_pct
+FROM ({CATEGORY_MARGIN_SQL}) c QUALIFY position <= {TOP_CATEGORIES}
+"""

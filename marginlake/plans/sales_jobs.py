@@ -360,3 +360,18 @@ SELECT *, CAST(rank() OVER (ORDER BY margin DESC) AS INTEGER) AS margin_rank,
        WHEN margin_pct < 0.25 THEN 'medium' ELSE 'high' END AS margin_band
 FROM t
 """
+
+MONTHLY_MARGIN_SQL = f"""
+SELECT e.year, e.month, e.month_name, e.channel_name AS channel, e.category_name AS category, {_CORE}
+FROM ({SALES_FACTS_SQL}) f JOIN ({ENRICHED_SALES_SQL}) e USING (line_id)
+GROUP BY ALL
+"""
+
+MONTHLY_COSTS_SQL = f"""
+SELECT e.year, e.month, e.month_name, e.channel_name AS channel, e.channel_type, e.category_name AS category,
+  count(*) AS lines, count(DISTINCT order_id) AS orders, {_CORE}, sum(discount_amount) AS discounts,
+  sum(commission_amount) AS commission, sum(payment_fee_amount) AS payment_costs,
+  sum(allocated_shipping_cost) AS shipping_costs, count(*) FILTER (WHERE margin_amount < 0) AS negative_lines
+FROM ({SALES_FACTS_SQL}) f JOIN ({ENRICHED_SALES_SQL}) e USING (line_id)
+GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from marginlake.ml.explain import explain_margin as fit_explain
 from marginlake.operators import demand, marts
 from marginlake.operators import statistics as ST
 from marginlake.plans.context import Shop
+from marginlake.plans.sales_jobs import ENRICHED_SALES_SQL, SALES_FACTS_SQL
 
 SAMPLE_SIZE = 20000
 SAMPLE_SEED = 42
@@ -56,8 +57,7 @@ def margin_outliers(spark: SparkSession, path: str) -> DataFrame:
 
 def outlier_summary(spark: SparkSession, path: str) -> DataFrame:
     shop = Shop.of(spark, path)
-    flagged = ST.margin_outliers(shop.facts).join(
-        shop.facts.select("line_id", "channel_id"), "line_id").join(
+    flagged = ST.margin_outliers(shop.facts, "channel_id").join(
         shop.raw("channels").select("channel_id", "channel_name"), "channel_id")
     return ST.outlier_summary(flagged)
 
@@ -119,3 +119,24 @@ def write_statistics_report(spark: SparkSession, path: str, out_dir: str) -> Dat
     tests = margin_statistics_report(spark, path)
     tests.write.mode("overwrite").option("header", True).csv(out_dir.rstrip("/") + "/rank_tests")
     return tests
+
+
+# Reference SQL (DuckDB dialect) for tests of the statistics jobs.
+OUTLIER_SUMMARY_SQL = f"""
+WITH f AS (SELECT channel_id, margin_pct::DOUBLE AS r FROM ({SALES_FACTS_SQL}) x),
+q AS (SELECT quantile_cont(r, 0.25) AS q1, quantile_cont(r, 0.75) AS q3 FROM f),
+o AS (SELECT channel_id, r, coalesce(r < q1 - 1.5 * (q3 - q1) OR r > q3 + 1.5 * (q3 - q1), false) AS outside FROM f, q)
+SELECT c.channel_name AS channel, count(*) AS lines, count(*) FILTER (WHERE outside) AS outliers,
+  avg(r) AS mean_margin_pct, count(*) FILTER (WHERE outside) / count(*) AS outlier_share
+FROM o JOIN channels c USING (channel_id) GROUP BY 1
+"""
+
+_SUMMARY = ", ".join(
+    f"count({c}) AS {m}_count, avg({c}::DOUBLE) AS {m}_mean, median({c}::DOUBLE) AS {m}_median, "
+    f"stddev_samp({c}::DOUBLE) AS {m}_std, min({c})::DOUBLE AS {m}_min, max({c})::DOUBLE AS {m}_max"
+    for m, c in {"margin_pct": "margin_pct", "net_sales": "net_sales_amount", "margin": "margin_amount"}.items())
+
+GROUP_SUMMARY_SQL = f"""
+SELECT e.channel_name AS channel, {_SUMMARY}
+FROM ({SALES_FACTS_SQL}) f JOIN ({ENRICHED_SALES_SQL}) e USING (line_id) GROUP BY 1
+"""

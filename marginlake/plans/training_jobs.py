@@ -14,9 +14,9 @@ from marginlake.ml import models as MD
 from marginlake.operators import demand
 from marginlake.operators import forecast_eval as FE
 from marginlake.plans.context import Shop
+from marginlake.sources.files import replace_table
 
 TOP_IMPORTANCES = 25
-TREE_MODELS = ("random_forest", "gradient_boosting")
 
 
 class ForecastRun:
@@ -95,6 +95,21 @@ class ForecastRun:
         scores = self.all_scores.withColumnRenamed("sale_date", "score_date")
         return FE.regression_metrics(FE.prediction_errors(scores))
 
+    @property
+    def loss_curve(self) -> DataFrame:
+        schema = T.StructType([T.StructField("iteration", T.IntegerType()), T.StructField("loss", T.DoubleType())])
+        return self.shop.spark.createDataFrame([(int(i), float(v)) for i, v in self.network[1]], schema)
+
+    @property
+    def feature_importance(self) -> DataFrame:
+        """Top named importances of the winning model; no rows unless it is a tree ensemble."""
+        winner = FE.best_model(self.metrics).first()["model"]
+        trees = {"random_forest": "forest", "gradient_boosting": "boosted"}
+        importances = getattr(self, trees[winner])[1] if winner in trees else []
+        ranked = sorted(zip(self.design.names, importances), key=lambda p: (-p[1], p[0]))[:TOP_IMPORTANCES]
+        schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
+        return self.shop.spark.createDataFrame([(n, float(v)) for n, v in ranked], schema)
+
 
 def _run(spark: SparkSession, path: str) -> ForecastRun:
     shop = Shop.of(spark, path)
@@ -140,9 +155,7 @@ def neural_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 
 def loss_curve(spark: SparkSession, path: str) -> DataFrame:
-    curve = _run(spark, path).network[1]
-    schema = T.StructType([T.StructField("iteration", T.IntegerType()), T.StructField("loss", T.DoubleType())])
-    return spark.createDataFrame([(int(i), float(v)) for i, v in curve], schema)
+    return _run(spark, path).loss_curve
 
 
 def train_forecast_models(spark: SparkSession, path: str) -> DataFrame:
@@ -150,12 +163,17 @@ def train_forecast_models(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, path: str) -> DataFrame:
-    """Top named importances of the winning model when it is a tree ensemble."""
+    return _run(spark, path).feature_importance
+
+
+def write_training_outputs(spark: SparkSession, path: str, target: str) -> dict[str, int]:
+    """Train all models and write their test predictions, metrics, loss curve and feature importances.
+
+    Returns the rows of each table under ``target``.  Importances are written only when the
+    best model is a tree ensemble.
+    """
     run = _run(spark, path)
-    winner = FE.best_model(run.metrics).first()["model"]
-    schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
-    if winner not in TREE_MODELS:
-        return spark.createDataFrame([], schema)
-    importances = run.forest[1] if winner == "random_forest" else run.boosted[1]
-    ranked = sorted(zip(run.design.names, importances), key=lambda p: (-p[1], p[0]))[:TOP_IMPORTANCES]
-    return spark.createDataFrame([(n, float(v)) for n, v in ranked], schema)
+    outputs = {"predictions": run.all_scores, "metrics": run.metrics, "loss_curve": run.loss_curve,
+               "feature_importance": run.feature_importance}
+    return {name: replace_table(table, f"{target.rstrip('/')}/{name}")
+            for name, table in outputs.items() if name != "feature_importance" or not table.isEmpty()}

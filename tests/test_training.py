@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marginlake.ml import models as MD
 from marginlake.plans import training_jobs as TJ
+from marginlake.sources.files import current_table
 
 
 def test_split_takes_first_eighty_percent_of_dates(spark, small_dir):
@@ -55,3 +56,16 @@ def test_preparation_uses_train_rows_only(spark, small_dir):
     train = run.rows.filter("split = 'train'").select("lag_1").toPandas()["lag_1"].astype(float)
     assert prep["lag_1"].median == pytest.approx(float(np.median(train)))
     assert prep["lag_1"].scale == pytest.approx(float(train.std(ddof=0)))
+
+
+def test_training_outputs_are_written(spark, small_dir, tmp_path):
+    written = TJ.write_training_outputs(spark, small_dir, str(tmp_path))
+    predictions = current_table(spark, str(tmp_path / "predictions"))
+    metrics = {r.model: r for r in current_table(spark, str(tmp_path / "metrics")).collect()}
+    assert written["metrics"] == 6 and written["predictions"] == predictions.count() and written["loss_curve"] > 1
+    assert {r.model: r["count"] for r in predictions.groupBy("model").count().collect()} == \
+        {model: r.rows for model, r in metrics.items()}
+    errors = predictions.selectExpr("model", "abs(actual - greatest(prediction, 0)) AS e").groupBy("model").avg("e")
+    assert all(metrics[r.model].mae == pytest.approx(r["avg(e)"]) for r in errors.collect())
+    best = min(metrics.values(), key=lambda r: r.rmse).model
+    assert ("feature_importance" in written) == (best in ("random_forest", "gradient_boosting"))
