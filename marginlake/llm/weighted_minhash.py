@@ -29,16 +29,14 @@ SEEDS = mix(np.arange(1, 1025, dtype=np.uint64) * MIX_1)
 SLICE = 1 << 20  # bytes of text handled at a time
 
 
-def shingle_weights(docs: DataFrame, width: int) -> np.ndarray:
-    """Inverse document frequencies of shingles, by the bucket of their hash.
+def document_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """In how many documents a shingle of each bucket occurs, and last the number of documents.
 
-    Each task counts in how many of its documents a shingle of each bucket occurs; Spark
-    sums the counts.  The table has a fixed size whatever the corpus.  A bucket's other
-    shingles add about the same small share of all documents to its count at any size, so
-    what is common to many documents stands out and the rest weighs about the same.
+    Each task counts its own documents and Spark sums the counts, so the table has a fixed
+    size whatever the corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(BUCKETS + 1, np.int64)  # the last one counts documents
+        found = np.zeros(BUCKETS + 1, np.int64)
         for batch in slices(batches, "text", SLICE):
             _, hashes, _ = weighted_shingles(batch.column("text"), width)
             found[:-1] += np.bincount((hashes & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
@@ -50,6 +48,38 @@ def shingle_weights(docs: DataFrame, width: int) -> np.ndarray:
     table = summed.toArrow()
     counts = np.zeros(BUCKETS + 1, np.int64)
     counts[table["bucket"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def one_of_each_group(docs: DataFrame, width: int, bands: int = 12, rows: int = 6) -> DataFrame:
+    """Ids of documents that share no band of plain minhashes with a smaller id.
+
+    Of a group of near copies, however large, that leaves about one.
+    """
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE):
+            owner, hashes, _ = weighted_shingles(batch.column("text"), width)
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            keys = np.zeros((bands, len(starts)), np.uint64)
+            for i in range(bands * rows if len(starts) else 0):
+                lowest = np.minimum.reduceat(hashes * (SEEDS[i] | np.uint64(1)), starts)
+                keys[i // rows] = mix(keys[i // rows] * MIX_1 + lowest + np.uint64(i))
+            ids = batch.column("id").take(pa.array(np.repeat(owner[starts], bands)))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(keys.T.ravel().view(np.int64))], ["id", "band"])
+
+    lowest = docs.select("id", "text").mapInArrow(sketch, "id long, band long").groupBy("band").agg(F.min("id").alias("id"))
+    return lowest.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") >= bands).select("id")
+
+
+def shingle_weights(docs: DataFrame, width: int) -> np.ndarray:
+    """Inverse document frequencies of shingles, by the bucket of their hash.
+
+    A group of near copies counts once: otherwise a large group would make its own text
+    common and cheap, and the few words in which its members differ would decide.  A
+    bucket's other shingles add about the same small share of all documents to its count at
+    any size, so what is common to many documents stands out and the rest weighs about the same.
+    """
+    counts = document_counts(docs.join(one_of_each_group(docs, width), "id", "left_semi"), width)
     return np.log1p(max(counts[-1], 1) / np.maximum(counts[:-1], 1)).astype(np.float32)
 
 
@@ -128,6 +158,18 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, width
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def central_members(shared: DataFrame) -> DataFrame:
+    """Pair the members of each bucket of three or more with the one that is in the fullest buckets.
+
+    In a group of variants that is one close to the text they all come from.
+    """
+    crowded = shared.where("n > 2").select("band", "id", "n")
+    company = crowded.groupBy("id").agg(F.sum("n").alias("company"))
+    centres = crowded.join(company, "id").groupBy("band").agg(F.max_by("id", F.struct("company", "id")).alias("centre"))
+    return crowded.join(centres, "band").where("id <> centre").select(
+        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
+
+
 def open_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of the buckets of three or more that hold more than one group, without those compared with all."""
     placed = shared.where("n > 2").join(groups, "id", "left").select(
@@ -139,20 +181,21 @@ def open_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
 def rarest_shingles(texts: DataFrame, weights: np.ndarray, width: int, similarity: float) -> DataFrame:
     """The rarest shingles of each text, one of which any similar text must share.
 
-    Shingles are taken from the rarest to the most common until the rest weighs less than
+    Shingles are taken from the rarest among these texts to the most common until the rest weighs less than
     two similar texts have in common.  That is ``similarity`` of the heavier text, and
     ``2 * similarity / (1 + similarity)`` of the lighter one, for which fewer shingles, marked
     ``first``, are enough.  Returns ``id``, ``weight`` of the whole text, ``shingle``, ``rest``
     (the weight from that shingle on) and ``first``.
     """
-    table = texts.sparkSession.sparkContext.broadcast(weights)
+    table = texts.sparkSession.sparkContext.broadcast((weights, document_counts(texts, width)))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight_of, texts_with = table.value
         for batch in slices(batches, "text", SLICE):
             owner, hashes, counts = weighted_shingles(batch.column("text"), width)
-            idf = table.value[(hashes & np.uint64(BUCKETS - 1)).astype(np.int64)].astype(np.float64)
-            order = np.lexsort((hashes, -idf, owner))
-            weight = (counts * idf)[order]
+            bucket = (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
+            order = np.lexsort((hashes, texts_with[bucket], owner))
+            weight = (counts * weight_of[bucket].astype(np.float64))[order]
             total = np.bincount(owner, weight, batch.num_rows)[owner]
             starts = np.searchsorted(owner, owner)
             before = np.concatenate([[0.0], np.cumsum(weight)])
@@ -171,13 +214,24 @@ def pairs_across_groups(members: DataFrame, shingles: DataFrame, similarity: flo
     """Pairs of members in different groups that share one of their rarest shingles.
 
     Nothing before the first shingle that two texts share is common to them, so what
-    follows it must weigh enough in both.
+    follows it must weigh enough in both.  The largest group at a shingle is only joined with
+    the others, never with itself.
     """
-    enough = F.least("x.rest", "y.rest") >= similarity / (1 + similarity) * (F.col("x.weight") + F.col("y.weight"))
+    share = similarity / (1 + similarity)
     placed = shingles.join(members.select("id", "group").distinct(), "id")
-    return placed.where("first").alias("x").join(placed.alias("y"), "shingle").where(
-        "x.group <> y.group AND (x.weight < y.weight OR x.weight = y.weight AND x.id < y.id)").where(enough).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    largest = placed.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min("weight").alias("lightest")).groupBy(
+        "shingle").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.min("lightest").alias("lightest"),
+                       F.count("*").alias("groups")).where("groups > 1")
+    placed = placed.join(largest, "shingle").where(F.col("rest") >= share * (F.col("weight") + F.col("lightest")))
+    inside, others = placed.where("group = largest"), placed.where("group <> largest")
+    pairs = None
+    for x, y in ((others, placed), (inside, others)):
+        found = x.where("first").alias("x").join(y.alias("y"), "shingle").where(
+            "x.group <> y.group AND (x.weight < y.weight OR x.weight = y.weight AND x.id < y.id)").where(
+            F.least("x.rest", "y.rest") >= share * (F.col("x.weight") + F.col("y.weight"))).select(
+            F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        pairs = pairs.unionByName(found) if pairs else found
+    return pairs
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 12, rows: int = 4,
@@ -185,8 +239,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands:
     """Group documents whose texts are near-duplicates, directly or through others.
 
     Texts with the same bag of shingles are represented by one of them.  Representatives
-    that share a band key are first compared with the smallest and the largest id of
-    their bucket, which settles most large groups of copies with few comparisons.  Members
+    that share a band key are first compared with the smallest, the largest and the most
+    central id of their bucket, which settles most large groups of copies with few comparisons.  Members
     of a bucket that still are in different groups are then compared across the groups,
     if they share a shingle that any two similar texts share; no link between two groups
     is lost.
@@ -211,7 +265,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands:
 
     compare = lambda pairs: similar_pairs(pairs.distinct(), texts, weights, width, similarity)
     links = compare(shared.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).unionByName(
-        shared.where("id < high").select(F.col("id").alias("a"), F.col("high").alias("b")))).checkpoint()
+        shared.where("id < high").select(F.col("id").alias("a"), F.col("high").alias("b"))).unionByName(
+        central_members(shared))).checkpoint()
     groups = connected_components(links)
     apart = open_buckets(shared, groups).select("id", "group").distinct().checkpoint()
     rare = rarest_shingles(texts.join(apart, "id", "left_semi"), weights, width, similarity)

@@ -80,6 +80,18 @@ def test_large_near_copy_group_is_connected(spark):
     assert {r.group_id for r in found.values()} == {0}
 
 
+def test_large_group_of_variants_is_one_group(spark):
+    chance = random.Random(4)
+    texts = [" ".join(prose(199)) for _ in range(600)]
+    for _ in range(300):  # made-up variants of one text, a third of all rows, with 2 words changed in each
+        words = BASE[:199]
+        for at in chance.sample(range(199), 2):
+            words[at] = "".join(chance.choices(SYLLABLES, k=4))
+        texts.append(" ".join(words))
+    found = by_id(near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].group_id for i in range(900)] == [min(i, 600) for i in range(900)]
+
+
 def test_rarest_shingles_lose_no_similar_pair(spark):
     chance = random.Random(8)
     texts = []
