@@ -3,7 +3,9 @@
 Only suffixes that begin at content-selected positions are kept: places whose next words
 hash lowest within a window.  Equal passages select equal places, so any long enough
 repeat has suffixes that start with the same words.  Sorting all suffixes puts those next
-to each other; neighbours that agree are extended to the left and right on the texts.
+to each other, ordered by the words around them.  Neighbours that agree in these too are
+extended to the left and right on the texts.  Where they differ, texts may still share a
+passage with others further off, so every run of words of the least length there is sorted.
 """
 
 from __future__ import annotations
@@ -61,8 +63,24 @@ def selected_suffixes(owner: np.ndarray, hashes: np.ndarray, window: int) -> tup
     return at, reach[at]
 
 
-def suffix_table(docs: DataFrame, window: int) -> DataFrame:
-    """Each document's number of words, two hashes of its words, and its kept suffixes."""
+def surroundings(owner: np.ndarray, hashes: np.ndarray, at: np.ndarray, before: int, after: int) -> np.ndarray:
+    """A hash of the words from ``before`` places ahead of each position up to ``after`` behind it, within its text."""
+    total = np.zeros(len(at), np.uint64)
+    for i in range(-before, after):
+        place = np.clip(at + i, 0, max(len(owner) - 1, 0))
+        inside = (place == at + i) & (owner[place] == owner[at])
+        total = total * MIX_1 + np.where(inside, hashes[place], np.uint64(0))
+    return mix(total)
+
+
+def suffix_table(docs: DataFrame, least_words: int) -> DataFrame:
+    """Each document's number of words, two hashes of its words, and its kept suffixes.
+
+    A suffix has the hash of its first words and of all words ``around`` it that a passage of
+    ``least_words`` words can hold together with these.
+    """
+    window = least_words // 2
+
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
             data, offsets = text_bytes(batch.column("text"))
@@ -77,25 +95,28 @@ def suffix_table(docs: DataFrame, window: int) -> DataFrame:
                     both[i, n_words > 0] = np.add.reduceat(keyed, firsts[n_words > 0])
             at, reach = selected_suffixes(owner, hashes, window)
             lists = np.concatenate([[0], np.cumsum(np.bincount(owner[at], minlength=batch.num_rows))])
-            suffixes = pa.StructArray.from_arrays([pa.array(reach.view(np.int64)), pa.array(place[at], pa.int32())],
-                                                  ["words", "place"])
+            around = surroundings(owner, hashes, at, window - 1, least_words)
+            suffixes = pa.StructArray.from_arrays(
+                [pa.array(reach.view(np.int64)), pa.array(around.view(np.int64)), pa.array(place[at], pa.int32())],
+                ["words", "around", "place"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *map(pa.array, both.view(np.int64)), pa.array(n_words, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(lists, pa.int32()), suffixes)],
                 ["id", "words_1", "words_2", "n_words", "suffixes"])
 
     return docs.mapInArrow(select, "id long, words_1 long, words_2 long, n_words int, "
-                                   "suffixes array<struct<words: long, place: int>>")
+                                   "suffixes array<struct<words: long, around: long, place: int>>")
 
 
 def equal_neighbours(suffixes: DataFrame) -> DataFrame:
     """Sort the suffixes and pair each one with its predecessor if both start with the same words.
 
-    Rows are range-partitioned by words and id, so a passage that very many documents
+    Returns ``a``, ``place_a``, ``b``, ``place_b`` and ``alike``, whether the words around both are the same.
+    Rows are range-partitioned by words, surroundings and id, so a passage that very many documents
     share is spread over tasks.  The first and last suffix of every partition are compared
     with those of the partitions beside it in a second step.
     """
-    columns = ("words", "id", "place")
+    columns = ("words", "around", "id", "place")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, last = None, None
@@ -109,25 +130,49 @@ def equal_neighbours(suffixes: DataFrame) -> DataFrame:
             joined = [np.concatenate([b, r]) for b, r in zip(before, rows)]
             at = np.flatnonzero(joined[0][1:] == joined[0][:-1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(joined[0][at]), *(pa.array(joined[c][at + s]) for s in (0, 1) for c in (1, 2)),
+                [pa.array(joined[0][at]), *(pa.array(joined[c][at + s]) for s in (0, 1) for c in (1, 2, 3)),
                  pa.array(np.zeros(len(at), bool))], names)
             before = last = [r[-1:] for r in rows]
         if last is not None:
             yield edge(last, 0)
 
-    names = ["words", "a", "place_a", "b", "place_b", "edge"]
+    names = ["words", "around_a", "a", "place_a", "around_b", "b", "place_b", "edge"]
 
     def edge(rows: list[np.ndarray], i: int) -> pa.RecordBatch:
         one = [pa.array(r[i:i + 1]) for r in rows]
         return pa.RecordBatch.from_arrays([*one, *one[1:], pa.array([True])], names)
 
-    ordered = suffixes.select(*columns).repartitionByRange("words", "id").sortWithinPartitions(*columns)
-    found = ordered.mapInArrow(pair, "words long, a long, place_a int, b long, place_b int, edge boolean").checkpoint()
-    row = Window.partitionBy("words").orderBy("a", "place_a")
-    across = found.where("edge").select("words", F.lag("a").over(row).alias("x"), F.lag("place_a").over(row).alias("y"),
-                                        "b", "place_b").where("x IS NOT NULL AND (x <> b OR y <> place_b)")
-    return found.where("NOT edge").select("a", "place_a", "b", "place_b").unionByName(
-        across.withColumnsRenamed({"x": "a", "y": "place_a"}).drop("words"))
+    ordered = suffixes.select(*columns).repartitionByRange("words", "around", "id").sortWithinPartitions(*columns)
+    found = ordered.mapInArrow(pair, "words long, around_a long, a long, place_a int, around_b long, b long, place_b int, "
+                                     "edge boolean").checkpoint()
+    row = Window.partitionBy("words").orderBy("around_a", "a", "place_a")
+    before = [F.lag(c).over(row).alias("before_" + c) for c in ("around_a", "a", "place_a")]
+    across = found.where("edge").select(*before, "around_b", "b", "place_b").where(
+        "before_a IS NOT NULL AND (before_a <> b OR before_place_a <> place_b)").withColumnsRenamed(
+        {"before_" + c: c for c in ("around_a", "a", "place_a")})
+    return found.where("NOT edge").unionByName(across, allowMissingColumns=True).select(
+        "a", "place_a", "b", "place_b", (F.col("around_a") == F.col("around_b")).alias("alike"))
+
+
+def runs_around(texts: DataFrame, least_words: int) -> DataFrame:
+    """The hash of every run of ``least_words`` words that holds the first words of a suffix at one of ``places``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE):
+            owner, _, _, hashes = words(*text_bytes(batch.column("text")))
+            firsts = np.searchsorted(owner, np.arange(batch.num_rows))
+            places = batch.column("places")
+            at = firsts[np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())] + places.flatten().to_numpy()
+            whole = run_hashes(owner, hashes, least_words)
+            near = np.zeros(len(owner), bool)
+            for back in range(least_words // 2):
+                start = at - back
+                near[start[(start >= 0) & (owner[np.maximum(start, 0)] == owner[at])]] = True
+            starts = np.flatnonzero(near & (whole != NONE))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(whole[starts].view(np.int64)), batch.column("id").take(pa.array(owner[starts])),
+                 pa.array(starts - firsts[owner[starts]], pa.int32())], ["words", "id", "place"])
+
+    return texts.select("id", "text", "places").mapInArrow(find, "words long, id long, place int")
 
 
 def _runs(a: np.ndarray, b: np.ndarray, seeds: list[dict], least: int) -> Iterator[tuple[int, int, int]]:
@@ -217,15 +262,19 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_column: str = "
         raise ValueError(f"least_words must be {2 * GRAM} or more")
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    table = suffix_table(rows, least_words // 2).checkpoint()
+    table = suffix_table(rows, least_words).checkpoint()
     classes = table.where("n_words > 0").groupBy("words_1", "words_2").agg(
         F.min("id").alias("copy_of"), F.count("*").alias("copies"))
     firsts = table.join(classes.select(F.col("copy_of").alias("id")), "id", "left_semi")
-    suffixes = firsts.select("id", F.explode("suffixes").alias("s")).select("s.words", "id", "s.place")
-    pairs = equal_neighbours(suffixes).groupBy("a", "b").agg(
+    suffixes = firsts.select("id", F.explode("suffixes").alias("s")).select("s.words", "s.around", "id", "s.place")
+    neighbours = equal_neighbours(suffixes)
+    sides = F.explode(F.array(*(F.struct(F.col(c).alias("id"), F.when(~F.col("alike"), F.col("place_" + c)).alias("place"))
+                                for c in ("a", "b")))).alias("s")
+    needed = neighbours.select("alike", sides).groupBy("s.id").agg(F.collect_set("s.place").alias("places"))
+    texts = rows.join(needed, "id").dropDuplicates(["id"]).checkpoint()
+    runs = runs_around(texts.where(F.size("places") > 0), least_words).withColumn("around", F.lit(0).cast("long"))
+    pairs = neighbours.where("alike").unionByName(equal_neighbours(runs)).groupBy("a", "b").agg(
         F.collect_list(F.struct("place_a", "place_b")).alias("seeds")).checkpoint()
-    needed = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
-    texts = rows.join(needed.withColumnRenamed("a", "id"), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     repeats = extend_matches(pairs, texts, least_words).groupBy(F.col("id").alias("copy_of")).agg(
         merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.array_sort(F.collect_set("other")).alias("shares_with"))

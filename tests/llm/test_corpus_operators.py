@@ -121,6 +121,18 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_passages_are_found_past_shorter_fragments(spark):
+    texts = []
+    for i in range(40):  # made-up texts: the first and last of each five share 57 words, those between fewer than 50
+        passage = prose(57)
+        parts = [passage, passage[:45], passage[12:], passage[5:50], passage]
+        texts += [" ".join(prose(30) + part + prose(30)) for part in parts]
+    found = by_id(repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        spans = [len(text[s.start:s.end].split()) for s in found[i].spans]
+        assert spans == ([57] if i % 5 in (0, 4) else [])
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((30, 64))
