@@ -91,8 +91,9 @@ def judge_page_urls(spark: SparkSession, path: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The two best segmentations of all documents into pieces."""
-    return encode_pieces(read(spark, path, "documents"), load_pieces(tokenizer_file("piece_bpe_32k.model")), n=2)
+    """The two best segmentations of all documents into pieces, and whether the best one decodes to the exact text."""
+    pieces = load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    return encode_pieces(read(spark, path, "documents"), pieces, n=2, verify=True)
 
 
 def document_languages(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -163,8 +163,13 @@ class UnitTable(dict):
         return np.array(self.flat), *shaped
 
 
+def decoded(ids: Iterable[int], output: Sequence[bytes]) -> str:
+    """The text that piece ids stand for, without the space that encoding put first."""
+    return b"".join(map(output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+
+
 def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str = "doc_id",
-                  text_column: str = "text", units_at_once: int = 400_000) -> DataFrame:
+                  text_column: str = "text", units_at_once: int = 400_000, verify: bool = False) -> DataFrame:
     """Encode whole texts as their ``n`` best segmentations into pieces.
 
     A space is put before each text, as the library does.  The lattice of a text falls
@@ -175,7 +180,8 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str =
     Returns one row per input row: the id, ``score`` and ``ids`` of the best segmentation,
     and ``others``, an array of score and ids of the next ones (shorter if there are
     fewer).  Null and empty texts have a score of 0, no ids and no others; further
-    columns are ignored.
+    columns are ignored.  With ``verify`` the best ids are decoded again, and ``exact`` says
+    whether that gave the text (an empty one for null).
     """
     if n < 1:
         raise ValueError("n must be 1 or more")
@@ -186,8 +192,9 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str =
         for batch in slices(batches, "text", 2 << 20):
             if len(known) > units_at_once:
                 known = UnitTable(vocabulary.value, n)
+            texts = batch.column("text").to_pylist()
             units = [np.fromiter(map(known.__getitem__, UNIT.findall(" " + text)), np.int64) if text
-                     else np.zeros(0, np.int64) for text in batch.column("text").to_pylist()]
+                     else np.zeros(0, np.int64) for text in texts]
             flat, starts, sizes, scores = known.table()
             every = np.concatenate(units)
             ids = gather(flat, starts[every, 0], sizes[every, 0])
@@ -206,13 +213,16 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str =
             others = pa.ListArray.from_arrays(pa.array(np.cumsum(n_others), pa.int32()), pa.StructArray.from_arrays(
                 [pa.array(other_scores, pa.float64()), pa.ListArray.from_arrays(other_ends, np.concatenate(other_ids))],
                 ["score", "ids"]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(totals), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids),
-                 others], ["id", "score", "ids", "others"])
+            columns = {"id": batch.column("id"), "score": pa.array(totals),
+                       "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), "others": others}
+            if verify:
+                columns["exact"] = pa.array([decoded(ids[start:end].tolist(), vocabulary.value.output) == (text or "")
+                                             for text, start, end in zip(texts, ends[:-1], ends[1:])], pa.bool_())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
     return rows.mapInArrow(encode, "id long, score double, ids array<int>, "
-                                   "others array<struct<score: double, ids: array<int>>>"
+                                   "others array<struct<score: double, ids: array<int>>>" + ", exact boolean" * verify
                            ).withColumnRenamed("id", id_column)
 
 
@@ -231,10 +241,8 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces, id_column: str = "doc_id",
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)
-                texts = [b"".join(map(pieces_of.__getitem__, ids or ())).decode("utf-8", "replace")
-                         for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([t.removeprefix(" ") for t in texts], pa.string())], ["id", "text"])
+                texts = [decoded(ids or (), pieces_of) for ids in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(texts, pa.string())], ["id", "text"])
 
     rows = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
     return rows.mapInArrow(decode, "id long, text string").withColumnRenamed("id", id_column)

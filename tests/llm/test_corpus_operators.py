@@ -173,6 +173,17 @@ def test_pieces_round_trip(docs, empty):
     assert piece_lattice.encode_pieces(empty, pieces).count() == 0
 
 
+def test_encoding_tells_whether_texts_come_back(docs):
+    letters = {c: {"": (0.0, (256 + i,))} for i, c in enumerate("abcdefghijklmnopqrstuvwxyz ")}
+    spelled = tuple(bytes([b]) for b in range(256))
+    whole = piece_lattice.Pieces(letters, 0, -10.0, spelled + tuple(c.encode() for c in letters))
+    faulty = piece_lattice.Pieces(letters, 0, -10.0, whole.output[:256 + 22] + (b"?",) + whole.output[256 + 23:])
+    short = docs.where("doc_id IN (5, 6, 7, 11)")
+    assert all(r.exact for r in piece_lattice.encode_pieces(short, whole, n=2, verify=True).collect())
+    found = by_id(piece_lattice.encode_pieces(short, faulty, verify=True))
+    assert [i for i in found if not found[i].exact] == [7]  # the only one with a "w"
+
+
 def test_n_best_matches_all_segmentations():
     pieces = piece_lattice.load_pieces(tokenizer("piece_bpe_32k.model"))
 
