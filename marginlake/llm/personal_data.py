@@ -23,7 +23,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){15,}+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+# Countries by the length of their account numbers; of other codes the whole run is taken.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN_REST = {country: re.compile(r"(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (length - 4))
+             for length, countries in IBAN_LENGTHS.items() for country in countries.split()}
+OTHER_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,5}){1,4}(?![\w-]|\.[0-9])")
 
 # Words that make a span of the kind more likely when they stand shortly before it.
@@ -61,6 +70,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(used, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    at = 0
+    while head := IBAN_START.search(text, at):
+        at = head.end()
+        rest = IBAN_REST.get(head[1], OTHER_REST).match(text, at)
+        if rest and mod_97((head[0] + rest[0]).replace(" ", "")):
+            yield head.start(), rest.end()
+            at = rest.end()
+
+
 def _digits(span: str) -> str:
     return re.sub("[^0-9]", "", span)
 
@@ -79,10 +98,10 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         if "+" in text:
             found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
         taken = [(start, end) for _, start, end in found]
-        free = lambda m: all(m.end() <= start or end <= m.start() for start, end in taken)
-        found += [("iban", *m.span()) for m in IBAN.finditer(text) if mod_97(m[0].replace(" ", "")) and free(m)]
+        free = lambda first, last: all(last <= start or end <= first for start, end in taken)
+        found += [("iban", *span) for span in _ibans(text) if free(*span)]
         found += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)
-                  if 7 <= len(_digits(m[0])) <= 12 and free(m)]
+                  if 7 <= len(_digits(m[0])) <= 12 and free(*m.span())]
     scored = []
     for kind, start, end in found:
         near = CONTEXT[kind.removeprefix("local_")].search(text, max(0, start - REACH), start)

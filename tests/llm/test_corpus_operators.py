@@ -250,6 +250,13 @@ def test_personal_data_matches_plain_patterns():
     assert [s[0] for s in personal_data.find_spans(made_up_account)] == ["iban"]
 
 
+def test_account_numbers_end_where_their_country_says():
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"  # made-up accounts
+    for text, expected in ((german + " BIC COBADEFF", [german]), (f"{german} {british} 2024 EUR", [german, british]),
+                           (german + "7", []), ("AB12 " + british, [british])):
+        assert [text[s[1]:s[2]] for s in personal_data.find_spans(text) if s[0] == "iban"] == expected
+
+
 def test_mixing_meets_targets(spark, empty):
     rows = [(i, " ".join(RANDOM.choices(["red", "blue"] if i % 4 else ["one", "two"], k=20)), "x") for i in range(400)]
     rows += [(400, None, "x"), (401, "", "x")]
