@@ -19,10 +19,15 @@ from marginlake.session import scratch_path
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in which a language is found; texts without letters go."""
+    """Keep documents in which a language is found, and fill in a missing ``lang``; texts without letters go.
+
+    Rows are told apart by a hash of id and text, as ids can be missing or repeat.
+    """
     samples = language_id.sample_languages(jobs.labelled_for_languages(docs))
-    found = language_id.identify_languages(docs, samples).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    found = language_id.identify_languages(rows, samples, id_column="row").where(F.col("lang_pred") != language_id.UNKNOWN)
+    filled = rows.join(found.select("row", "lang_pred").dropDuplicates(["row"]), "row")
+    return filled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
