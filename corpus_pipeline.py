@@ -18,6 +18,12 @@ from marginlake.llm.weighted_minhash import near_copies
 from marginlake.session import scratch_path
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key``: the document's id, or for a missing one a number made from the text, above usual ids."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("key", F.coalesce("doc_id", made))
+
+
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in which a language is found, and fill in a missing ``lang``; texts without letters go.
 
@@ -31,20 +37,31 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return docs.join(exact_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each id, and then one document of each group of equal texts.
+
+    Of different texts with the same id, the one with the smallest hash stays.  Rows without
+    an id are documents of their own.
+    """
+    rows = with_keys(docs).withColumn("version", F.xxhash64("text"))
+    single = rows.join(rows.groupBy("key").agg(F.min("version").alias("version")), ["key", "version"], "left_semi")
+    kept = exact_copies(single, id_column="key").where("kept").select("key")
+    return single.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return docs.join(near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = with_keys(docs)
+    kept = near_copies(rows, id_column="key").where("kept").select("key")
+    return rows.join(kept, "key", "left_semi").select(docs.columns)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents by their rates, for the target share of each kind."""
     kinds = jobs.kinds_of_documents(jobs.read(spark, sf_dir, "labels"))
-    copies = mix_to_targets(docs, kinds, jobs.MIX_TARGETS).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = with_keys(docs)
+    rates = mix_to_targets(rows.withColumn("doc_id", F.col("key")), kinds, jobs.MIX_TARGETS)
+    copies = rates.where("copies > 0").select(F.col("doc_id").alias("key"), "copies")
+    return rows.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

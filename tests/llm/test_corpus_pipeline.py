@@ -15,3 +15,14 @@ def test_missing_languages_are_filled(spark):
     docs = spark.createDataFrame(rows, COLUMNS)
     found = corpus_pipeline.in_known_languages(spark, docs, "").where("doc_id >= 100 OR doc_id IS NULL").collect()
     assert sorted((r.doc_id or 0, r.lang) for r in found) == [(0, "de"), (100, "de"), (100, "en"), (101, "de"), (102, "fr")]
+
+
+def test_repeated_and_missing_ids(spark):
+    texts = ["red apples grow on old trees", "nine ships left the cold harbour", "a quiet road leads to the mill"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[1].upper()), (None, texts[2]), (None, texts[2]),
+            (None, texts[0]), (None, "seven lamps burn in the hall")]
+    docs = spark.createDataFrame([(i, text, "en", "web") for i, text in rows], COLUMNS)
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        docs = stage(spark, docs, "").localCheckpoint()
+        found = sorted((r.doc_id or 0, r.text.lower()) for r in docs.collect())
+        assert found == sorted([(0, texts[2]), (0, "seven lamps burn in the hall"), (1, texts[0]), (2, texts[1])])
