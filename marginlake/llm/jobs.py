@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from marginlake.llm import language_id
 from marginlake.llm.exact_dedup import exact_copies
+from marginlake.llm.filter_audit import audit_filters, repeat_failures, rule_failures
+from marginlake.llm.merkle_manifest import lower_cased, prove_rows, row_digest
 from marginlake.llm.mixing import mix_to_targets
 from marginlake.llm.personal_data import personal_data
 from marginlake.llm.piece_lattice import encode_pieces, load_pieces
+from marginlake.llm.quality_cascade import judge_quality
 from marginlake.llm.repeated_passages import repeated_passages
 from marginlake.llm.token_counts import count_tokens
 from marginlake.llm.url_rules import judge_urls
@@ -111,3 +114,36 @@ def personal_data_in_documents(spark: SparkSession, path: str) -> DataFrame:
     number_of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias("n_" + kind)
     return personal_data(read(spark, path, "documents")).select(
         "doc_id", *map(number_of, BASE_KINDS), F.sha2(places(base), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """What five filters remove from each source, in every order, and which labelled documents that costs.
+
+    A: short texts; B: texts that repeat their words; C: many capitals; D: symbols; E: repeated texts.
+    """
+    documents, labels = read(spark, path, "documents"), read(spark, path, "labels")
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(F.translate(text, "\t\n\v\f\r", " " * 5), " "), "")
+    capitals = F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
+    worded = documents.select("doc_id", text.alias("text"), words.alias("words"))
+    failures = rule_failures(worded, {
+        "A": F.size("words") < 50,
+        "B": 100 * F.size(F.array_distinct("words")) < 65 * F.size("words"),
+        "C": 100 * capitals > 5 * F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]")}) | {"E": repeat_failures(documents)}
+    labelled = lambda condition: labels.where(condition).select(F.col("doc_id").alias("id"))
+    found = audit_filters(documents, failures, {"good": labelled("quality = 1"), "toxic": labelled("toxic = 1")}, "source")
+    return found.withColumnsRenamed({"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Judge the quality of all documents."""
+    return judge_quality(read(spark, path, "documents"))
+
+
+def document_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Prove every document against a manifest of the table, a third of them after their text lost its capitals."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = row_digest([*columns[:-1], lower_cased("text")])
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, changed).otherwise(row_digest(columns))
+    return prove_rows(read(spark, path, "documents"), "lang", columns, received=received)
