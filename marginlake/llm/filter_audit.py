@@ -20,12 +20,15 @@ MOST_FILTERS = 7  # their orders, 5,040 with seven, all appear in the result
 
 def rule_failures(docs: DataFrame, rules: Mapping[str, Column], id_column: str = "doc_id") -> dict[str, DataFrame]:
     """Store the ids of the documents that meet each condition, one table for each, in one pass over the texts."""
-    path = scratch_path(docs.sparkSession, "failures")
-    flags = docs.select(F.col(id_column).alias("id"), F.array(*(F.when(c, name) for name, c in rules.items())).alias("f"))
-    (flags.select("id", F.explode(F.array_compact("f")).alias("filter"))
-     .write.partitionBy("filter").parquet(path))
-    stored = docs.sparkSession.read.schema("id long, filter string").parquet(path)
-    return {name: stored.where(F.col("filter") == name).select("id") for name in rules}
+    spark = docs.sparkSession
+    path, failing = scratch_path(spark, "verdicts"), scratch_path(spark, "failures")
+    # Stored before they are dealt out, as Spark would evaluate the rules again to drop texts that pass them all.
+    docs.select(F.col(id_column).alias("id"), F.array(*(F.when(c, name) for name, c in rules.items())).alias("failed")
+                ).write.parquet(path)
+    (spark.read.parquet(path).select("id", F.explode(F.array_compact("failed")).alias("filter"))
+     .write.partitionBy("filter").parquet(failing))
+    tables = spark.read.schema("id long, filter string").parquet(failing)
+    return {name: tables.where(F.col("filter") == name).select("id") for name in rules}
 
 
 def repeat_failures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

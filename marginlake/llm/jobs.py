@@ -7,14 +7,15 @@ toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url) as Parqu
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlake.llm import language_id
-from marginlake.llm.exact_dedup import exact_copies
+from marginlake.llm.exact_dedup import exact_copies, normalised
 from marginlake.llm.filter_audit import audit_filters, repeat_failures, rule_failures
-from marginlake.llm.merkle_manifest import lower_cased, prove_rows, row_digest
+from marginlake.llm.merkle_manifest import prove_rows, row_digest
 from marginlake.llm.mixing import mix_to_targets
 from marginlake.llm.personal_data import personal_data
 from marginlake.llm.piece_lattice import encode_pieces, load_pieces
@@ -123,7 +124,8 @@ def filter_interactions(spark: SparkSession, path: str) -> DataFrame:
     """
     documents, labels = read(spark, path, "documents"), read(spark, path, "labels")
     text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split(F.translate(text, "\t\n\v\f\r", " " * 5), " "), "")
+    spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), "\t\n\v\f\r", text)
+    words = F.array_remove(F.split(spaced, " "), "")
     capitals = F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
     worded = documents.select("doc_id", text.alias("text"), words.alias("words"))
     failures = rule_failures(worded, {
@@ -144,6 +146,6 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
 def document_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Prove every document against a manifest of the table, a third of them after their text lost its capitals."""
     columns = ["doc_id", "source", "lang", "n_chars", "text"]
-    changed = row_digest([*columns[:-1], lower_cased("text")])
+    changed = row_digest([*columns[:-1], F.when(F.col("text").isNotNull(), normalised("text"))])
     received = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, changed).otherwise(row_digest(columns))
     return prove_rows(read(spark, path, "documents"), "lang", columns, received=received)

@@ -6,7 +6,6 @@ way from the root down to a row.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -136,8 +135,3 @@ def prove_rows(rows: DataFrame, group_column: str, columns: Sequence[str], id_co
         F.col("id").alias(id_column), F.col("digest").alias("leaf"), "subroot", top.select(root).scalar().alias("root"),
         F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"), fold("received").alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
-
-
-def lower_cased(text: str) -> Column:
-    """A text with A-Z in lower case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

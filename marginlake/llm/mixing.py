@@ -43,9 +43,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
              Normalizer(inputCol="counts", outputCol="features"),
              LogisticRegression(family="multinomial", maxIter=30, regParam=1e-4)]
     scored = Pipeline(stages=steps).fit(train).transform(docs.select("id", words))
-    p = vector_to_array("probability")
     # The classifier knows labels up to the largest one met; later domains have no labelled document.
-    padded = F.transform(F.sequence(F.lit(1), F.lit(len(domains))), lambda i: F.coalesce(F.get(p, i - 1), F.lit(0.0)))
+    padded = F.slice(F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(domains))), 1, len(domains))
     return scored.select("id", F.size("words").alias("tokens"), padded.alias("p"))
 
 

@@ -147,10 +147,13 @@ class UnitTable(dict):
         super().__init__()
         self.pieces, self.n = pieces, n
         self.flat, self.starts, self.sizes, self.scores = array("i"), array("q"), array("i"), array("d")
+        self.exact_chars = array("q")  # characters of a unit, or 0 if its best segmentation doesn't decode to it
 
     def __missing__(self, unit: str) -> int:
         number = self[unit] = len(self)
         segmentations = n_best(unit, self.pieces, self.n)
+        spelled = b"".join(map(self.pieces.output.__getitem__, segmentations[0][1]))
+        self.exact_chars.append(len(unit) if spelled == unit.encode("utf-8", "surrogatepass") else 0)
         for score, ids in segmentations + [(-np.inf, ())] * (self.n - len(segmentations)):
             self.starts.append(len(self.flat))
             self.sizes.append(len(ids))
@@ -180,8 +183,8 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str =
     Returns one row per input row: the id, ``score`` and ``ids`` of the best segmentation,
     and ``others``, an array of score and ids of the next ones (shorter if there are
     fewer).  Null and empty texts have a score of 0, no ids and no others; further
-    columns are ignored.  With ``verify`` the best ids are decoded again, and ``exact`` says
-    whether that gave the text (an empty one for null).
+    columns are ignored.  With ``verify`` the best ids are decoded again, unit by unit, and
+    ``exact`` says whether that gave the text (an empty one for null).
     """
     if n < 1:
         raise ValueError("n must be 1 or more")
@@ -216,8 +219,9 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, n: int = 1, id_column: str =
             columns = {"id": batch.column("id"), "score": pa.array(totals),
                        "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), "others": others}
             if verify:
-                columns["exact"] = pa.array([decoded(ids[start:end].tolist(), vocabulary.value.output) == (text or "")
-                                             for text, start, end in zip(texts, ends[:-1], ends[1:])], pa.bool_())
+                exact = np.array(known.exact_chars)
+                columns["exact"] = pa.array([not text or int(exact[unit].sum()) == len(text) + 1
+                                             for text, unit in zip(texts, units)], pa.bool_())
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
