@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that its predecessor kept and the folder of the
 corpus tables, and returns a DataFrame.  All but the last return the columns of the
 documents; the last returns what a trainer reads, the piece ids of each document.
+
+The first three stages decide on narrow tables of keys, which they store.  The texts stay
+where they are as long as those tables are small enough for Spark to broadcast, and are
+shuffled once otherwise.
 """
 
 from __future__ import annotations
@@ -18,6 +22,12 @@ from marginlake.llm.weighted_minhash import near_copies
 from marginlake.session import scratch_path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_keys(docs: DataFrame) -> DataFrame:
     """Add ``key``: the document's id, or for a missing one a number made from the text, above usual ids."""
     made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
@@ -31,8 +41,11 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     samples = language_id.sample_languages(jobs.labelled_for_languages(docs))
     rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    found = language_id.identify_languages(rows, samples, id_column="row").where(F.col("lang_pred") != language_id.UNKNOWN)
-    filled = rows.join(found.select("row", "lang_pred").dropDuplicates(["row"]), "row")
+    found = stored(language_id.identify_languages(rows, samples, id_column="row"), "languages")
+    unnamed = rows.where("lang IS NULL").select("row")
+    changes = stored(found.join(unnamed, "row", "left_semi").unionByName(found.where(F.col("lang_pred") == language_id.UNKNOWN))
+                     .select("row", "lang_pred").dropDuplicates(["row"]), "language-changes")
+    filled = rows.join(changes, "row", "left").where(F.coalesce("lang_pred", F.lit("")) != language_id.UNKNOWN)
     return filled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
@@ -40,19 +53,24 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep one row of each id, and then one document of each group of equal texts.
 
     Of different texts with the same id, the one with the smallest hash stays.  Rows without
-    an id are documents of their own.
+    an id are documents of their own, known by 128 bits of hashes of their text.
     """
-    rows = with_keys(docs).withColumn("version", F.xxhash64("text"))
-    single = rows.join(rows.groupBy("key").agg(F.min("version").alias("version")), ["key", "version"], "left_semi")
-    kept = exact_copies(single, id_column="key").where("kept").select("key")
-    return single.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    missing = F.col("doc_id").isNull()
+    made = [F.when(missing, F.xxhash64(F.lit(seed), "text")).otherwise(0) for seed in (1, 2)]
+    rows = docs.withColumns({"key": F.struct(missing, F.coalesce("doc_id", F.lit(0)), *made), "version": F.xxhash64("text")})
+    repeated = stored(rows.groupBy("key").agg(F.min("version").alias("version"), F.count("*").alias("n")).where("n > 1"),
+                      "repeated-ids").drop("n")
+    one_each = rows.join(repeated, ["key", "version"], "left_semi").dropDuplicates(["key"])
+    single = rows.join(repeated, "key", "left_anti").unionByName(one_each)
+    copies = stored(exact_copies(single, id_column="key").where("NOT kept").select("key"), "copies")
+    return single.join(copies, "key", "left_anti").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     rows = with_keys(docs)
-    kept = near_copies(rows, id_column="key").where("kept").select("key")
-    return rows.join(kept, "key", "left_semi").select(docs.columns)
+    copies = stored(near_copies(rows, id_column="key").where("NOT kept").select("key"), "near-copies")
+    return rows.join(copies, "key", "left_anti").select(docs.columns)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
