@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marginlake.llm.text_blocks import slices
 
@@ -127,7 +126,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], least_words: int, sample
         order = cheapest_first(rules, seconds, np.concatenate(rejects))
         yield pa.RecordBatch.from_pydict({"rule": [rule.name for rule in order]})
 
-    sample = docs.orderBy(F.xxhash64("text")).limit(sample_rows).coalesce(1)
+    sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=7).repartition(1)
     by_name = {rule.name: rule for rule in rules}
     return [by_name[row.rule] for row in sample.mapInArrow(measure, "rule string").collect()]
 
@@ -139,7 +138,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, least_words: i
     Words are separated by spaces, tabs and line ends.  A text fails the base rules with
     fewer than ``least_words`` words, or if over half of them lie in runs of three that the
     text repeats.  The other rules form a cascade: their cost and what they reject is
-    measured on ``sample_rows`` texts, drawn by a hash; then each rule judges only the texts
+    measured on about ``sample_rows`` texts, drawn at random; then each rule judges only the texts
     that all rules before it accept.  The order changes the time this takes, never the verdict.
 
     Returns one row per input row: the id, ``n_words``, ``word_chars``, ``n_symbols`` (of
