@@ -1,6 +1,6 @@
 """Global order without a single-task window.
 
-Consecutive keys, global ranks, running totals and exact quantiles all need
+Consecutive keys, global ranks and running totals all need
 the position of a row in a total order.  A window without ``partitionBy``
 would pull every row into one task, so these helpers range-partition the rows
 on the order columns (balanced by sampling, and splitting a hot value's
@@ -11,12 +11,15 @@ partitions.  The offset table has one row per partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlake.session import checkpoint_dir, scratch_path
 
 _PID = "_part_id"
+ACCURACY = 10_000  # of the sketches that enclose quantiles
 BROADCAST_GROUPS = 100_000  # tables of one narrow row per group are broadcast up to this size
 
 
@@ -125,35 +128,63 @@ def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = Tru
     return out.withColumn(rank_col, F.coalesce(F.col(rank_col), after_all))
 
 
+def _near_quantiles(values: DataFrame, qs: list[float], by: list[str]) -> DataFrame:
+    """Per group: ``group_rows`` and, for each quantile, values ``_low<i>`` and ``_high<i>`` that enclose it.
+
+    The sketch places them within ``1 / ACCURACY`` of the rows; groups of fewer rows are enclosed whole.
+    """
+    fractions = [f for q in qs for f in (max(0.0, q - 5 / ACCURACY), min(1.0, q + 5 / ACCURACY))]
+    sketch = values.groupBy(*by).agg(F.count(F.lit(1)).alias("group_rows"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+                                     F.percentile_approx("_v", fractions, ACCURACY).alias("_q"))
+    few = F.col("group_rows") < ACCURACY
+    return sketch.select(*by, "group_rows", *(
+        F.when(few, F.col(whole)).otherwise(F.col("_q")[2 * i + side]).alias(f"{name}{i}")
+        for i in range(len(qs)) for side, (name, whole) in enumerate((("_low", "_min"), ("_high", "_max")))))
+
+
+def counts_near_quantiles(df: DataFrame, value: str, qs: list[float], by: list[str]) -> DataFrame:
+    """Count the values near quantiles one by one, and those between them together.
+
+    Returns, per group, ``group_rows`` and rows of ``_v``, ``_between`` and ``cnt``: a value near
+    a quantile and its count, or with ``_between`` the number of values after ``_v`` (null: from
+    the start) and before the next ones that are counted one by one.
+    """
+    checkpoint_dir(df.sparkSession)
+    values = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).alias("_v"))
+    near = _near_quantiles(values, qs, by).checkpoint()
+    v, each = F.col("_v"), range(len(qs))
+    inside = reduce(lambda a, b: a | b, [v.between(F.col(f"_low{i}"), F.col(f"_high{i}")) for i in each])
+    passed = F.greatest(F.lit(None), *(F.when(F.col(f"_high{i}") < v, F.col(f"_high{i}")) for i in each))
+    return join_groups(values, near, by).groupBy(
+        *by, "group_rows", F.when(inside, v).otherwise(passed).alias("_v"), (~inside).alias("_between")
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def exact_quantiles(df: DataFrame, value: str, qs: dict[str, float], by=()) -> DataFrame:
     """Quantiles by linear interpolation at position q*(n-1) of the sorted
     non-NULL values, per group of ``by``; one row per group with a column per
     entry of ``qs`` (doubles).
 
-    Works from distinct-value counts and their running totals, so no task ever
-    holds a group's values.
+    A selection, not a sort: a sketch encloses each quantile between two values; all
+    values outside are only counted, before the shuffle, and the few inside are put in
+    order and numbered.  The result is exact whatever the sketch's error.
     """
-    by = list(by)
-    vc = value_counts_with_offsets(df, value, by)
-    if not by:
-        vc = vc.withColumn("group_rows", vc.select(F.sum("cnt")).scalar())
-
-    def holds(k: Column) -> Column:
-        return (F.col("before") <= k) & (k < F.col("before") + F.col("cnt"))
-
-    picks, finals = [], []
-    for i, (name, q) in enumerate(qs.items()):
-        pos = F.lit(float(q)) * (F.col("group_rows") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        v = F.col(value).cast("double")
-        picks += [F.when(holds(lo), v).alias(f"_lo{i}"), F.when(holds(hi), v).alias(f"_hi{i}"),
-                  (pos - lo).alias(f"_fr{i}")]
-        finals.append((name, i))
-    picked = vc.select(*by, *picks)
-    aggs = []
-    for name, i in finals:
-        aggs += [F.max(f"_lo{i}").alias(f"_lo{i}"), F.max(f"_hi{i}").alias(f"_hi{i}"),
-                 F.max(f"_fr{i}").alias(f"_fr{i}")]
-    agg = picked.groupBy(*by).agg(*aggs)
-    return agg.select(*by, *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}"))
-                             .alias(name) for name, i in finals])
+    groups = list(by) or ["_all"]
+    df = df if by else df.withColumn("_all", F.lit(0))
+    near = counts_near_quantiles(df, value, list(qs.values()), groups)
+    ordered = running_total(near, [*groups, F.col("_v").asc_nulls_first(), "_between"], "cnt", "_global_before")
+    starts = ordered.groupBy(*groups).agg(F.min("_global_before").alias("_start"))
+    ordered = join_groups(ordered.filter("NOT _between"), starts, groups).withColumn(
+        "before", F.col("_global_before") - F.col("_start"))
+
+    def at(k: Column) -> Column:
+        return F.max(F.when((F.col("before") <= k) & (k < F.col("before") + F.col("cnt")), F.col("_v").cast("double")))
+
+    found = {}
+    for name, q in qs.items():
+        position = F.lit(float(q)) * (F.col("group_rows") - 1)
+        found[name] = at(F.floor(position)), at(F.ceil(position)), F.max(position - F.floor(position))
+    parts = ordered.groupBy(*groups).agg(*(c.alias(f"{part}_{name}") for name, columns in found.items()
+                                           for part, c in zip(("_low", "_high", "_share"), columns)))
+    return parts.select(*by, *(
+        (F.col(f"_low_{n}") + (F.col(f"_high_{n}") - F.col(f"_low_{n}")) * F.col(f"_share_{n}")).alias(n) for n in qs))

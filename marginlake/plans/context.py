@@ -2,9 +2,10 @@
 
 ``Shop(spark, path)`` reads the raw Parquet tables under ``path`` and exposes
 the costed facts, the silver and gold sales lines and their enriched forms as
-lazily built DataFrames.  Nothing is computed until an action runs; the frames
-of one ``Shop`` share plan fragments, so a job that needs several marts asks
-one ``Shop`` for all of them.
+lazily built DataFrames.  A job that reads the lines once gets a plan from the raw
+files to its result, in which Spark reads only the columns that the result needs.
+A job that reads them several times opens its ``Shop`` with ``reread``; the costed
+lines are then stored once, and every later step scans the stored table.
 """
 
 from __future__ import annotations
@@ -21,29 +22,28 @@ from marginlake.sources.tables import read_table
 
 
 class Shop:
-    def __init__(self, spark: SparkSession, base_path: str):
+    def __init__(self, spark: SparkSession, base_path: str, reread: bool = False):
         self.spark = spark
         self.base_path = base_path
+        self.reread = reread
         self._raw: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, base_path: str) -> Shop:
+    def of(cls, spark: SparkSession, base_path: str, reread: bool = False) -> Shop:
         """A new ``Shop`` for a folder.
 
         Each job opens its own, so it reads the tables as they are now; only the
         frames within one job share stored tables.
         """
-        return cls(spark, base_path)
+        return cls(spark, base_path, reread)
 
     def stored(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once as a Parquet table under the session's checkpoint
         folder and read it back.
 
-        The shared intermediate tables (costed lines, resolved stock counts) are
-        computed once per job; its other steps scan the stored table
-        with column pruning and filter pushdown instead of re-running the
-        deduplication and joins, and a lost executor costs a re-read, not a
-        recomputation from the raw files.
+        Later steps scan the stored table with column pruning and filter pushdown
+        instead of repeating the deduplication and joins, and a lost executor costs a
+        re-read.  The table is deleted when the application ends.
         """
         path = scratch_path(self.spark, name)
         df.write.mode("overwrite").parquet(path)
@@ -57,9 +57,10 @@ class Shop:
     # ---- sales -------------------------------------------------------------
     @cached_property
     def costed_lines(self) -> DataFrame:
-        return self.stored("costed_lines", sales.cost_lines(
+        lines = sales.cost_lines(
             self.raw("order_lines"), self.raw("products"), self.raw("customers"), self.raw("channels"),
-            self.raw("payment_methods"), self.raw("shipping_services"), self.raw("promotions")))
+            self.raw("payment_methods"), self.raw("shipping_services"), self.raw("promotions"))
+        return self.stored("costed_lines", lines) if self.reread else lines
 
     @cached_property
     def facts_full(self) -> DataFrame:
@@ -111,8 +112,8 @@ class Shop:
     # ---- stock -------------------------------------------------------------
     @cached_property
     def inventory_checked(self) -> DataFrame:
-        return self.stored("stock_counts", inventory.resolve_snapshots(
-            self.raw("stock_snapshots"), self.raw("products"), self.raw("warehouses")))
+        counts = inventory.resolve_snapshots(self.raw("stock_snapshots"), self.raw("products"), self.raw("warehouses"))
+        return self.stored("stock_counts", counts) if self.reread else counts
 
     @cached_property
     def inventory_facts(self) -> DataFrame:

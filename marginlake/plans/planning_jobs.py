@@ -42,20 +42,20 @@ def margin_change_drivers(spark: SparkSession, path: str) -> DataFrame:
 
 def promotion_impact(spark: SparkSession, path: str) -> DataFrame:
     """What each campaign sold, against the same number of days just before."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     return planning.promotion_impact(shop.with_dims(shop.valid, "category"), shop.raw("promotions"),
                                      shop.facts.select(F.min("sale_date")).scalar())
 
 
 def plan_replenishment(spark: SparkSession, path: str) -> DataFrame:
     """How many units of each product to order from its supplier."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     return planning.plan_replenishment(shop.inventory_facts, shop.facts, shop.raw("products"))
 
 
 def stockout_losses(spark: SparkSession, path: str) -> DataFrame:
     """Units and margin lost in weeks without stock."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     return planning.stockout_losses(shop.inventory_facts, shop.valid, _last_sale(shop.facts))
 
 

@@ -42,11 +42,11 @@ def null_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def numeric_profile(spark: SparkSession, path: str) -> DataFrame:
-    return Q.numeric_profile(Shop.of(spark, path).fact_table)
+    return Q.numeric_profile(Shop.of(spark, path, reread=True).fact_table)
 
 
 def approx_numeric_profile(spark: SparkSession, path: str) -> DataFrame:
-    return Q.approx_numeric_profile(Shop.of(spark, path).fact_table)
+    return Q.approx_numeric_profile(Shop.of(spark, path, reread=True).fact_table)
 
 
 def quality_controls(spark: SparkSession, path: str) -> DataFrame:

@@ -85,7 +85,7 @@ def channel_type_margins(spark: SparkSession, path: str) -> DataFrame:
 
 
 def alert_measures(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     return R.alert_measures(shop.with_dims(shop.valid, "category"), controls_of(shop.clean))
 
 
@@ -94,7 +94,7 @@ def product_measures(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stock_measures(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     keys = ["snapshot_date", "product_id", "warehouse_id"]
     extra = shop.inventory_facts.select(*keys, "stock_reserved", "incoming_units")
     return R.stock_measures(shop.stock_risk.join(extra, keys, "left"))
@@ -158,7 +158,7 @@ def report_overview(spark: SparkSession, path: str, filters: ReportFilters = NO_
 
 
 def report_channels(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     return P.report_channels(shop.with_dims(_lines(shop, filters), "channel"))
 
 
@@ -181,19 +181,19 @@ def report_forecast(spark: SparkSession, path: str, filters: ReportFilters = NO_
 
 
 def report_stock(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
-    return P.report_stock(filters.select(Shop.of(spark, path).stock_risk, date="snapshot_date",
+    return P.report_stock(filters.select(Shop.of(spark, path, reread=True).stock_risk, date="snapshot_date",
                                          category="category_name"))
 
 
 def report_quality(spark: SparkSession, path: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
     """The controls cover the whole load; filters reach the sales lines only."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     return P.report_quality(controls_of(shop.clean), enriched_lines(_lines(shop, filters), shop))
 
 
 def report_under_filters(spark: SparkSession, path: str, filters: ReportFilters = REPORTED_FILTERS) -> DataFrame:
     """The report's measures under every combination of the date, channel and category filter."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     all_three = {"date": "sale_date", "channel": "channel_name", "category": "category_name"}
     direct = F.when(F.col("channel_type") == "Direct", F.col("margin_amount"))
     error = F.col("abs_error")
@@ -225,7 +225,7 @@ def report_under_filters(spark: SparkSession, path: str, filters: ReportFilters
 
 def build_report_dimensions(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Write the report's dimensions under ``target`` and check that related tables find their rows in them."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     target = (target or scratch_path(spark, "report-dimensions")).rstrip("/")
     tables = {
         "date": (build_calendar(spark, path).drop("is_month_start", "is_month_end"), "full_date"),

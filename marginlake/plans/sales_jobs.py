@@ -15,7 +15,7 @@ from marginlake.sources.files import append_once
 
 def load_sales_facts(spark: SparkSession, path: str) -> DataFrame:
     """The costed sales fact table, one row per distinct order line."""
-    return Shop.of(spark, path).fact_table
+    return Shop.of(spark, path, reread=True).fact_table
 
 
 def store_sales_facts(spark: SparkSession, path: str, target: str) -> DataFrame:
@@ -23,7 +23,7 @@ def store_sales_facts(spark: SparkSession, path: str, target: str) -> DataFrame:
 
     Refuses to load when the fact table already has rows; returns the loaded
     and quarantined row counts as (table_name, rows)."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     loaded = append_once(shop.fact_table, target.rstrip("/") + "/sales_facts")
     held = append_once(shop.quarantine, target.rstrip("/") + "/sales_quarantine")
     return spark.createDataFrame([("sales_facts", loaded), ("sales_quarantine", held)],

@@ -44,7 +44,7 @@ def cost_shares(spark: SparkSession, path: str) -> DataFrame:
 
 
 def group_summary(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     lines = shop.enriched.select(F.col("channel_name").alias("channel"), "margin_pct", "net_sales_amount",
                                  "margin_amount")
     return ST.group_summary(lines, "channel", {"margin_pct": "margin_pct", "net_sales": "net_sales_amount",
@@ -52,46 +52,46 @@ def group_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def margin_outliers(spark: SparkSession, path: str) -> DataFrame:
-    return ST.margin_outliers(Shop.of(spark, path).facts)
+    return ST.margin_outliers(Shop.of(spark, path, reread=True).facts)
 
 
 def outlier_summary(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     flagged = ST.margin_outliers(shop.facts, "channel_id").join(
         shop.raw("channels").select("channel_id", "channel_name"), "channel_id")
     return ST.outlier_summary(flagged)
 
 
 def correlation_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return ST.correlation_matrix(_lines_with_shares(Shop.of(spark, path)), CORRELATION_VARIABLES)
+    return ST.correlation_matrix(_lines_with_shares(Shop.of(spark, path, reread=True)), CORRELATION_VARIABLES)
 
 
 def mann_whitney_channel_type(spark: SparkSession, path: str) -> DataFrame:
-    return ST.mann_whitney(_ratios_by_channel(Shop.of(spark, path)), "margin_pct", "channel_kind", "direct",
+    return ST.mann_whitney(_ratios_by_channel(Shop.of(spark, path, reread=True)), "margin_pct", "channel_kind", "direct",
                            "marketplace", "direct_vs_marketplace")
 
 
 def kruskal_wallis_channels(spark: SparkSession, path: str) -> DataFrame:
-    return ST.kruskal_wallis(_ratios_by_channel(Shop.of(spark, path)), "margin_pct", "channel_name", "channels")
+    return ST.kruskal_wallis(_ratios_by_channel(Shop.of(spark, path, reread=True)), "margin_pct", "channel_name", "channels")
 
 
 def explain_margin(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     lines = _lines_with_shares(shop)
     named = shop.with_dims(lines, "category", "channel")
     return fit_explain(named)
 
 
 def margin_histogram(spark: SparkSession, path: str) -> DataFrame:
-    return ST.histogram(Shop.of(spark, path).valid, "margin_amount", HISTOGRAM_BINS)
+    return ST.histogram(Shop.of(spark, path, reread=True).valid, "margin_amount", HISTOGRAM_BINS)
 
 
 def margin_density(spark: SparkSession, path: str) -> DataFrame:
-    return ST.density(Shop.of(spark, path).valid, "margin_amount", DENSITY_POINTS)
+    return ST.density(Shop.of(spark, path, reread=True).valid, "margin_amount", DENSITY_POINTS)
 
 
 def box_summary(spark: SparkSession, path: str) -> DataFrame:
-    ratios = _ratios_by_channel(Shop.of(spark, path)).withColumnRenamed("channel_name", "channel")
+    ratios = _ratios_by_channel(Shop.of(spark, path, reread=True)).withColumnRenamed("channel_name", "channel")
     return ST.box_summary(ratios, "margin_pct", "channel")
 
 
@@ -106,7 +106,7 @@ def margin_statistics_report(spark: SparkSession, path: str) -> DataFrame:
 def write_statistics_report(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Run the statistics job over all fact lines and write its reports as CSV
     folders under ``out_dir``; returns the stacked rank tests."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     reports = {
         "channel_summary": group_summary(spark, path),
         "correlation_matrix": correlation_matrix(spark, path),

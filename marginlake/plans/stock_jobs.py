@@ -14,13 +14,13 @@ ALERT_POSITIONS = 20
 
 
 def load_inventory_facts(spark: SparkSession, path: str) -> DataFrame:
-    return Shop.of(spark, path).inventory_table
+    return Shop.of(spark, path, reread=True).inventory_table
 
 
 def store_inventory_facts(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Write the inventory table and its quarantine under ``target``, once
     (refuses when the table already has rows); returns the row counts."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     loaded = append_once(shop.inventory_table, target.rstrip("/") + "/inventory_facts")
     held = append_once(inventory.quarantined(shop.inventory_checked), target.rstrip("/") + "/inventory_quarantine")
     return spark.createDataFrame([("inventory_facts", loaded), ("inventory_quarantine", held)],
@@ -41,11 +41,11 @@ def build_calendar(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stock_risk(spark: SparkSession, path: str) -> DataFrame:
-    return Shop.of(spark, path).stock_risk
+    return Shop.of(spark, path, reread=True).stock_risk
 
 
 def stock_risk_counts(spark: SparkSession, path: str) -> DataFrame:
-    return (Shop.of(spark, path).stock_risk.groupBy("risk_level")
+    return (Shop.of(spark, path, reread=True).stock_risk.groupBy("risk_level")
             .agg(F.count(F.lit(1)).alias("positions")).orderBy(F.desc("positions"), "risk_level"))
 
 
@@ -53,7 +53,7 @@ def lowest_cover(spark: SparkSession, path: str) -> DataFrame:
     """The 20 positions with the fewest days of cover (a top-k: Spark keeps a
     bounded heap per task and merges them, never sorting all positions)."""
     order = [F.col("cover_days").asc_nulls_last(), F.col("product_id"), F.col("warehouse_id")]
-    top = Shop.of(spark, path).stock_risk.orderBy(*order).limit(ALERT_POSITIONS)
+    top = Shop.of(spark, path, reread=True).stock_risk.orderBy(*order).limit(ALERT_POSITIONS)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("position"), "product_id", "warehouse_id",
                       "product_name", "stock_available", "daily_demand", "cover_days", "risk_level")

@@ -29,7 +29,7 @@ def _write(df: DataFrame, path: str) -> int:
 def build_layers(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Write the bronze copies, silver and gold tables under ``target`` (each
     replaced whole on a rerun) and return (layer, table_name, row_count)."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     silver = {
         "clean_sales": shop.clean,
         "clean_inventory": shop.stock_risk,
@@ -95,7 +95,7 @@ PROFILED = ("enriched_sales", "valid_sales", "channel_margin", "monthly_summary"
 
 
 def profiled_datasets(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     return {
         "enriched_sales": enrich.enriched_sales(shop.enriched),
         "valid_sales": sales_jobs.valid_sales(spark, path),
@@ -116,7 +116,7 @@ def write_quality_report(spark: SparkSession, path: str, out_dir: str) -> DataFr
     """The profiling job: write the dataset summary, the NULL profile of the
     enriched sales, the numeric profile of the facts, the business controls and
     the band and risk counts as CSV folders under ``out_dir``."""
-    shop = Shop.of(spark, path)
+    shop = Shop.of(spark, path, reread=True)
     datasets = profiled_datasets(spark, path)
     summary = Q.quality_summary(datasets)
     reports = {

@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# By application: its checkpoint folder and the folder of its intermediate tables.
+_folders: dict[str, tuple[str, str]] = {}
+
 
 def build_session(master: str = "local[*]", app_name: str = "marginlake",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -48,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local["):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="marginlake-ckpt-")
     sc.setCheckpointDir(configured)
@@ -56,6 +59,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path under the checkpoint folder for intermediate tables."""
-    base = checkpoint_dir(spark)
-    return base.rstrip("/") + "/" + name + "-" + os.urandom(6).hex()
+    """A new path for an intermediate table, in a folder that this application makes under the checkpoint folder.
+
+    Spark's file system deletes that folder when the application ends.
+    """
+    base, app = checkpoint_dir(spark).rstrip("/"), spark.sparkContext.applicationId
+    if _folders.get(app, ("",))[0] != base:
+        folder = f"{base}/marginlake-{os.urandom(6).hex()}"
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _folders[app] = base, folder
+    return f"{_folders[app][1]}/{name}-{os.urandom(6).hex()}"

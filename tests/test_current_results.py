@@ -19,7 +19,7 @@ def _copy(source: str) -> str:
     folder = tempfile.mkdtemp(prefix="tables-")
     for name in os.listdir(source):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(source, name), folder)
+            shutil.copyfile(os.path.join(source, name), os.path.join(folder, name))
     return folder
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 import pytest
 
-from marginlake.operators import sales
+from marginlake.operators import marts, sales
 from marginlake.plans import quality_jobs, report_jobs, sales_jobs, stock_jobs
+from marginlake.session import scratch_path
 
 
 def _plan(df) -> str:
@@ -20,7 +22,8 @@ def _plan(df) -> str:
 
 
 def test_validity_rules_reach_the_scan(spark, small_dir):
-    plan = _plan(sales_jobs.executive_summary(spark, small_dir))
+    shop = sales_jobs.Shop.of(spark, small_dir, reread=True)
+    plan = _plan(marts.executive_summary(shop.valid))
     assert "GreaterThan(units_sold,0)" in plan and "IsNull(quarantine_reason)" in plan
 
 
@@ -45,3 +48,11 @@ def test_no_pairwise_joins(spark, small_dir, job):
 def test_marts_aggregate_before_the_shuffle(spark, small_dir):
     plan = _plan(sales_jobs.channel_margin(spark, small_dir))
     assert "partial_sum" in plan
+
+
+def test_reports_read_only_the_columns_they_need(spark, small_dir):
+    folder = os.path.dirname(scratch_path(spark, "any")).removeprefix("file:")
+    before = os.listdir(folder)
+    plan = _plan(sales_jobs.channel_margin(spark, small_dir))
+    (read,) = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "line_id" in line]
+    assert "order_id" in read and "line_number" not in read and os.listdir(folder) == before

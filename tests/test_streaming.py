@@ -17,7 +17,7 @@ def _split_source(src: str, parts: int) -> tuple[str, list[str]]:
     folder = tempfile.mkdtemp(prefix="stream-src-")
     for name in os.listdir(src):
         if name.endswith(".parquet") and name != "order_lines.parquet":
-            shutil.copy(os.path.join(src, name), folder)
+            shutil.copyfile(os.path.join(src, name), os.path.join(folder, name))
     lines = pq.read_table(os.path.join(src, "order_lines.parquet")).sort_by("loaded_at")
     step = -(-lines.num_rows // parts)
     chunks = []
