@@ -22,14 +22,17 @@ FALLING_PCT = 90
 
 def daily_demand(facts_with_names: DataFrame) -> DataFrame:
     """Units, net sales and margin per sale date, channel and category name."""
+    return with_calendar(facts_with_names.groupBy(
+        "sale_date", F.col("channel_name").alias("channel"), F.col("category_name").alias("category"))
+        .agg(M.units(), M.net_sales(), M.margin()))
+
+
+def with_calendar(daily: DataFrame) -> DataFrame:
+    """Daily totals of each series with the parts of their date."""
     d = F.col("sale_date")
-    return (facts_with_names.groupBy("sale_date", F.col("channel_name").alias("channel"),
-                                     F.col("category_name").alias("category"))
-            .agg(M.units(), M.net_sales(), M.margin())
-            .select("sale_date", "channel", "category", F.year(d).alias("year"), F.month(d).alias("month"),
-                    cal.day_of_week(d).alias("day_of_week"),
-                    F.when(cal.is_weekend(d), 1).otherwise(0).alias("is_weekend"),
-                    "units", "net_sales", "margin"))
+    return daily.select("sale_date", "channel", "category", F.year(d).alias("year"), F.month(d).alias("month"),
+                        cal.day_of_week(d).alias("day_of_week"),
+                        F.when(cal.is_weekend(d), 1).otherwise(0).alias("is_weekend"), "units", "net_sales", "margin")
 
 
 def _trend(s7: Column, n7: Column, s30: Column, n30: Column) -> Column:

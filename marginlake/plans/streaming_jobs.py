@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlake.operators import sales
 from marginlake.plans.context import Shop
 from marginlake.session import scratch_path
-from marginlake.streaming.sales_stream import (Dimensions, demand_batch_writer, order_line_stream,
-                                               run_until_caught_up, sales_batch_writer)
+from marginlake.streaming.sales_stream import (BatchTables, Dimensions, daily_demand_of, demand_batch_writer,
+                                               order_line_stream, run_until_caught_up, sales_batch_writer)
 
 DIMENSION_TABLES = ("products", "customers", "channels", "payment_methods", "shipping_services", "promotions",
                     "categories")
@@ -22,12 +24,17 @@ def _source(path: str) -> str:
     return path.rstrip("/") + "/order_lines*.parquet"
 
 
+def _tables(target: str, checkpoint: str) -> BatchTables:
+    """Batches are told apart by the checkpoint that numbers them."""
+    return BatchTables(target, f"s{zlib.crc32(checkpoint.encode()):08x}")
+
+
 def load_sales_stream(spark: SparkSession, path: str, target: str, checkpoint: str) -> DataFrame:
     """Stream order lines from ``path`` into the fact table at ``target``.
 
     Re-running with the same ``checkpoint`` resumes where the last run stopped."""
     shop = Shop.of(spark, path)
-    writer = sales_batch_writer(_dimensions(shop), target + "/facts", target + "/quarantine")
+    writer = sales_batch_writer(_dimensions(shop), _tables(target, checkpoint))
     run_until_caught_up(order_line_stream(spark, _source(path)), writer, checkpoint)
     return spark.read.parquet(target + "/facts").select(*sales.FACT_COLUMNS)
 
@@ -35,11 +42,9 @@ def load_sales_stream(spark: SparkSession, path: str, target: str, checkpoint: s
 def stream_daily_demand(spark: SparkSession, path: str, target: str, checkpoint: str) -> DataFrame:
     """Stream order lines from ``path`` and keep the daily demand table at ``target`` current."""
     shop = Shop.of(spark, path)
-    writer = demand_batch_writer(_dimensions(shop), target + "/lines", target + "/daily")
+    writer = demand_batch_writer(_dimensions(shop), _tables(target, checkpoint))
     run_until_caught_up(order_line_stream(spark, _source(path)), writer, checkpoint)
-    daily = spark.read.parquet(target + "/daily")
-    return daily.select("sale_date", "channel", "category", "year", "month", "day_of_week", "is_weekend", "units",
-                        "net_sales", "margin")
+    return daily_demand_of(spark.read.parquet(target + "/demand"))
 
 
 def incremental_sales_load(spark: SparkSession, path: str) -> DataFrame:

@@ -3,15 +3,15 @@
 Both loaders process each micro-batch with ``foreachBatch``:
 
 * the batch keeps the first delivery of each line_id (as the batch load does);
-* lines already stored are removed with an anti join on (sale_date, line_id);
-  the stored line table is partitioned by sale_date and a re-delivery carries
-  its line's sale date, so the join reads only the dates present in the batch;
+* lines that an earlier batch has taken are left out, by line_id alone: a narrow
+  table holds the ids that each batch took, and only ids of the current batch
+  are looked up in it;
 * the new lines are costed against the static dimension tables; lines with a
   missing or unknown key go to a quarantine table instead.
 
-A replayed batch (after a stop between the write and the checkpoint commit)
-finds its lines already stored and adds nothing, so results do not depend on
-batch sizes or restarts.  Late lines simply land in their own sale date.
+Whatever a batch writes lies in its own partition of each table.  A replayed batch
+(after a stop between the write and the checkpoint commit) replaces that partition
+with the same rows, so results do not depend on batch sizes or restarts.
 """
 
 from __future__ import annotations
@@ -25,25 +25,32 @@ from marginlake.operators import demand, enrich, sales
 from marginlake.sources.files import read_existing
 from marginlake.sources.tables import RAW_SCHEMAS
 
-LINE_KEYS = ["sale_date", "line_id"]
-
-
 def order_line_stream(spark: SparkSession, source_glob: str, files_per_trigger: int = 1) -> DataFrame:
     """Order-line files under ``source_glob`` as a stream, with the declared schema."""
     return (spark.readStream.schema(RAW_SCHEMAS["order_lines"]).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source_glob))
 
 
-def _new_lines(batch: DataFrame, stored_path: str, quarantine_path: str) -> DataFrame:
-    """The batch's first delivery of each line, without lines that were loaded or quarantined before."""
-    first = sales.dedup_lines(batch).withColumn("sale_date", F.to_date("ordered_at"))
-    stored = read_existing(batch.sparkSession, stored_path)
-    if stored is not None:
-        dates = first.select("sale_date").distinct()
-        seen = stored.select(*LINE_KEYS).join(dates, "sale_date", "left_semi")
-        first = first.join(seen, LINE_KEYS, "left_anti")
-    refused = read_existing(batch.sparkSession, quarantine_path)
-    return first if refused is None else first.join(refused.select("line_id"), "line_id", "left_anti")
+class BatchTables:
+    """The tables that a stream keeps under ``target``, with one partition for each of its batches."""
+
+    def __init__(self, target: str, stream: str):
+        self.target, self.stream = target.rstrip("/"), stream
+
+    def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's first delivery of each line, without lines that other batches took."""
+        first = sales.dedup_lines(batch).withColumn("sale_date", F.to_date("ordered_at"))
+        taken = read_existing(batch.sparkSession, self.target + "/line_ids")
+        if taken is None:
+            return first
+        earlier = taken.where(F.col("batch") != self._name(batch_id)).join(first.select("line_id"), "line_id", "left_semi")
+        return first.join(earlier.select("line_id"), "line_id", "left_anti")
+
+    def write(self, df: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
+        df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.target}/{table}/batch={self._name(batch_id)}")
+
+    def _name(self, batch_id: int) -> str:
+        return f"{self.stream}-{batch_id}"
 
 
 class Dimensions:
@@ -61,53 +68,51 @@ class Dimensions:
                                     t["shipping_services"], t["promotions"])
 
 
-def sales_batch_writer(dims: Dimensions, facts_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function appending new costed lines to the fact table."""
+def sales_batch_writer(dims: Dimensions, tables: BatchTables) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function adding new costed lines to ``facts``, or to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        costed = dims.cost(_new_lines(batch, facts_path, quarantine_path)).persist()
+        costed = dims.cost(tables.new_lines(batch, batch_id)).persist()
         try:
-            # Quarantine goes first: if the batch stops here, the replay skips these lines and loads the rest.
-            sales.quarantined(costed).write.mode("append").parquet(quarantine_path)
+            tables.write(sales.quarantined(costed), "quarantine", batch_id)
             # Few files per sale date and batch; Spark splits large dates over several writers.
-            (sales.loadable(costed).select(*sales.FACT_COLUMNS).hint("rebalance", "sale_date").write.mode("append")
-             .partitionBy("sale_date").parquet(facts_path))
+            tables.write(sales.loadable(costed).select(*sales.FACT_COLUMNS).hint("rebalance", "sale_date"), "facts",
+                         batch_id, "sale_date")
+            tables.write(costed.select("line_id"), "line_ids", batch_id)
         finally:
             costed.unpersist()
 
     return write
 
 
-def demand_batch_writer(dims: Dimensions, lines_path: str, daily_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function keeping the daily demand table current.
+DEMAND_SUMS = {"units": "bigint", "net_sales": "decimal(28,2)", "margin": "decimal(28,2)"}
+
 
-    New lines are appended to a line table (partitioned by sale date); then
-    every calendar month the batch touches is recomputed from the stored lines
-    of that month and its partition of the daily table is replaced (dynamic
-    partition overwrite).  The touched months are a handful of values per
-    batch, so they are read on the driver and become a partition filter."""
+def demand_batch_writer(dims: Dimensions, tables: BatchTables) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function keeping the daily demand current.
+
+    Each batch adds what its new lines sold per day, channel and category, as a delta of
+    its own; ``daily_demand_of`` sums the deltas.  No line is stored or read again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        months = [r[0] for r in batch.select(F.trunc(F.to_date("ordered_at"), "month")).distinct().collect()]
-        quarantine_path = lines_path.rstrip("/") + "-quarantine"
-        costed = dims.cost(_new_lines(batch, lines_path, quarantine_path))
-        sales.quarantined(costed).select("line_id").write.mode("append").parquet(quarantine_path)
-        named = enrich.attach(sales.loadable(costed), dims, ("category", "channel")).select(
-            "sale_date", "line_id", "channel_name", "category_name", "units_sold", "net_sales_amount",
-            "margin_amount")
-        named.hint("rebalance", "sale_date").write.mode("append").partitionBy("sale_date").parquet(lines_path)
-        stored = read_existing(spark, lines_path)
-        if stored is None or not months:
-            return
-        recent = stored.filter(F.trunc("sale_date", "month").isin(months))
-        daily = demand.daily_demand(recent).withColumn("month_start", F.trunc("sale_date", "month"))
-        (daily.repartition("month_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_start").parquet(daily_path))
+        costed = dims.cost(tables.new_lines(batch, batch_id)).persist()
+        try:
+            named = enrich.attach(sales.loadable(costed), dims, ("category", "channel"))
+            delta = demand.daily_demand(named).select("sale_date", "channel", "category", *DEMAND_SUMS)
+            tables.write(delta.coalesce(1), "demand", batch_id)  # one row a day and series at most
+            tables.write(costed.select("line_id"), "line_ids", batch_id)
+        finally:
+            costed.unpersist()
 
     return write
 
 
+def daily_demand_of(deltas: DataFrame) -> DataFrame:
+    """The daily demand series that the batches' deltas add up to."""
+    sums = deltas.groupBy("sale_date", "channel", "category").agg(*(F.sum(c).cast(t).alias(c) for c, t in DEMAND_SUMS.items()))
+    return demand.with_calendar(sums)
+
+
 def run_until_caught_up(stream: DataFrame, writer, checkpoint: str) -> None:
     """Process everything available now, in micro-batches, then stop.
 

@@ -6,9 +6,13 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from marginlake.plans import demand_jobs, sales_jobs, streaming_jobs
+from marginlake.plans.context import Shop
+from marginlake.streaming.sales_stream import BatchTables, daily_demand_of, demand_batch_writer
 from tests.sqlcheck import _norm
 
 
@@ -58,3 +62,28 @@ def test_stream_daily_demand_equals_batch(spark, odd_dir):
     expected = demand_jobs.daily_demand(spark, odd_dir)
     cols = expected.columns
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_redelivered_lines_and_replayed_batches_add_nothing(spark, odd_dir):
+    folder, chunks = _split_source(odd_dir, 2)
+    target, demand = tempfile.mkdtemp(prefix="stream-out-"), tempfile.mkdtemp(prefix="stream-out-")
+    shutil.copy(chunks[0], folder)
+    lines = pq.read_table(chunks[0])
+    first = streaming_jobs.load_sales_stream(spark, folder, target, target + "/_checkpoint")
+    daily = streaming_jobs.stream_daily_demand(spark, folder, demand, demand + "/_checkpoint")
+    loaded, sold = _rows(first, first.columns), _rows(daily, daily.columns)
+    # Made-up re-delivery: the same lines, all moved to another sale date.
+    moved = pc.add(lines["ordered_at"], pa.scalar(3 * 86_400_000_000, pa.duration("us")))
+    pq.write_table(lines.set_column(lines.column_names.index("ordered_at"), "ordered_at", moved),
+                   os.path.join(folder, "order_lines_99.parquet"))
+    for checkpoint in ("/_checkpoint", "/_another"):  # the new file alone, then everything again
+        again = streaming_jobs.load_sales_stream(spark, folder, target, target + checkpoint)
+        daily = streaming_jobs.stream_daily_demand(spark, folder, demand, demand + checkpoint)
+        assert _rows(again, again.columns) == loaded and _rows(daily, daily.columns) == sold
+    tables, batch = BatchTables(demand, "replay"), spark.read.parquet(chunks[1])
+    writer = demand_batch_writer(streaming_jobs._dimensions(Shop.of(spark, folder)), tables)
+    results = []
+    for _ in range(2):  # a batch that stopped before its commit runs once more
+        writer(batch, 7)
+        results.append(_rows(daily_demand_of(spark.read.parquet(demand + "/demand")), daily.columns))
+    assert results[0] == results[1] != sold
