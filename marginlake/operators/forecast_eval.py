@@ -199,11 +199,15 @@ def latest(chosen_errors: DataFrame, n: int = 100) -> DataFrame:
     return chosen_errors.orderBy(F.desc("score_date"), "channel", "category").limit(n)
 
 
+def served_values(chosen_errors: DataFrame) -> DataFrame:
+    """The winner's rows with values of four decimals."""
+    return chosen_errors.withColumns({
+        c: F.round(F.col(c), 4).cast("decimal(18,4)") for c in ("actual", "prediction", "error", "abs_error")})
+
+
 def published_rows(chosen_errors: DataFrame) -> DataFrame:
     """The winner's rows as served: 4-decimal values, ids by date, channel, category."""
-    rounded = chosen_errors.withColumns({
-        c: F.round(F.col(c), 4).cast("decimal(18,4)") for c in ("actual", "prediction", "error", "abs_error")})
-    keyed = assign_keys(rounded, ["score_date", "channel", "category"], "prediction_id")
+    keyed = assign_keys(served_values(chosen_errors), ["score_date", "channel", "category"], "prediction_id")
     return keyed.select("prediction_id", "score_date", "channel", "category", "model", "actual", "prediction",
                         "error", "abs_error", F.localtimestamp().alias("run_at"))
 

@@ -184,3 +184,35 @@ def valid_sales(facts: DataFrame) -> DataFrame:
     return facts.filter((F.col("units_sold") > 0) & (F.col("net_sales_amount") >= 0)
                         & (F.col("total_costs_amount") >= 0) & (F.col("discount_amount") >= 0)
                         & (F.col("discount_amount") <= gross))
+
+
+def with_delivery(order_lines: DataFrame) -> DataFrame:
+    """Every delivered record, with ``delivery`` (1 is its line's first) and whether it ``corrects`` the first one."""
+    values = F.struct(*(c for c in LINE_VALUE_COLUMNS))
+    order = Window.partitionBy("line_id").orderBy("loaded_at")
+    return order_lines.withColumns({"delivery": F.row_number().over(order),
+                                    "corrects": ~F.first(values).over(order).eqNullSafe(values)})
+
+
+def delivery_ledger(deliveries: DataFrame, costed_first: DataFrame) -> DataFrame:
+    """Account for every record by the day of its arrival and its channel.
+
+    ``costed_first`` has the costed first deliveries.  Reading the ledger fails if the counts of a
+    row don't add up to its records.
+    """
+    arrived = deliveries.groupBy(F.to_date("loaded_at").alias("loaded_on"), "channel_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("delivery") > 1).alias("repeats"),
+        F.count_if((F.col("delivery") > 1) & F.col("corrects")).alias("corrections"))
+    loaded = F.col("quarantine_reason").isNull()
+    booked = costed_first.groupBy(F.to_date("created_at").alias("loaded_on"), "channel_id").agg(
+        F.count_if(loaded).alias("loaded"), F.count_if(~loaded).alias("quarantined"),
+        F.sum(F.when(loaded, F.col("net_sales_amount"))).alias("net_sales"),
+        F.min(F.when(loaded, F.col("sale_date"))).alias("oldest_sale"))
+    ledger = arrived.join(booked, ["loaded_on", "channel_id"], "left")
+    count = lambda name: F.coalesce(name, F.lit(0))
+    complete = F.col("records") == count("loaded") + count("quarantined") + F.col("repeats")
+    return ledger.select(
+        "loaded_on", "channel_id",
+        F.when(complete, F.col("records")).otherwise(F.raise_error(F.lit("records are missing from the ledger"))).alias("records"),
+        "repeats", "corrections", count("loaded").alias("loaded"), count("quarantined").alias("quarantined"),
+        count("net_sales").cast("decimal(28,2)").alias("net_sales"), "oldest_sale")

@@ -62,6 +62,12 @@ class Shop:
             self.raw("payment_methods"), self.raw("shipping_services"), self.raw("promotions"))
         return self.stored("costed_lines", lines) if self.reread else lines
 
+    def cost(self, records: DataFrame) -> DataFrame:
+        """Cost single records of order lines (see ``sales.cost_new_lines``)."""
+        return sales.cost_new_lines(
+            records, self.raw("products"), self.raw("customers"), self.raw("channels"), self.raw("payment_methods"),
+            self.raw("shipping_services"), self.raw("promotions"))
+
     @cached_property
     def facts_full(self) -> DataFrame:
         """Loadable fact lines with ``ordered_at`` and ``created_at`` kept."""

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginlake.operators import forecast_eval as FE
-from marginlake.sources.files import read_available, replace_table
+from marginlake.operators.reshape import stack_results
+from marginlake.session import scratch_path
+from marginlake.sources.files import Releases, read_available, replace_table
 from marginlake.sources.tables import RAW_SCHEMAS, table_path
 
+SERVED_COLUMNS = ("score_date", "channel", "category", "model", "actual", "prediction")
+
 # The explorer's default selection.
 EXPLORER_MODEL = "ridge"
 EXPLORER_CHANNEL = "Marketplace Alpha"
@@ -108,6 +113,33 @@ def publish(spark: SparkSession, path: str, target: str) -> int:
     return replace_table(publish_forecast(spark, path), target)
 
 
+def release_predictions(spark: SparkSession, path: str, target: str) -> Releases:
+    """Publish a release of the winner's predictions for each month that has scores and none yet.
+
+    A release holds all scores up to the end of its month; its winner is chosen on those
+    alone.  The view ``served_predictions`` shows the latest release.
+    """
+    scores, releases = _scores(spark, path).scores, Releases(spark, target)
+    month = F.trunc("score_date", "month")
+    months = [r.month for r in scores.select(month.alias("month")).distinct().orderBy("month").collect() if r.month]
+    for first_day in months:
+        if str(first_day) not in releases.folders():
+            known = Scores(scores.where(month <= F.lit(first_day)))
+            releases.publish(str(first_day), FE.served_values(known.chosen).select(*SERVED_COLUMNS))
+    if months:
+        releases.read().createOrReplaceTempView("served_predictions")
+    return releases
+
+
+def served_predictions(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """All releases of the predictions, and which one is served now."""
+    releases = release_predictions(spark, path, target or scratch_path(spark, "predictions"))
+    folders = releases.folders()
+    return stack_results([releases.read(name).select(
+        F.lit(name).cast("date").alias("release_month"), *SERVED_COLUMNS, F.lit(name == max(folders)).alias("is_current"))
+        for name in folders])
+
+
 def write_validation_reports(spark: SparkSession, path: str, target: str) -> dict[str, int]:
     """Write the leaderboard and the winner's errors per channel and per category; returns the rows of each."""
     segments = segment_errors(spark, path)

@@ -7,10 +7,12 @@ and returns the job's DataFrame, unevaluated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginlake.operators import enrich, marts
+from marginlake.operators import enrich, marts, sales
 from marginlake.plans.context import Shop
-from marginlake.sources.files import append_once
+from marginlake.session import scratch_path
+from marginlake.sources.files import append_once, current_table, replace_table
 
 
 def load_sales_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -19,12 +21,12 @@ def load_sales_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_sales_facts(spark: SparkSession, path: str, target: str) -> DataFrame:
-    """Write the fact table and its quarantine under ``target``, once.
+    """Write the fact table, in a folder for each sale date, and its quarantine under ``target``, once.
 
     Refuses to load when the fact table already has rows; returns the loaded
     and quarantined row counts as (table_name, rows)."""
     shop = Shop.of(spark, path, reread=True)
-    loaded = append_once(shop.fact_table, target.rstrip("/") + "/sales_facts")
+    loaded = append_once(shop.fact_table, target.rstrip("/") + "/sales_facts", partitions=["sale_date"])
     held = append_once(shop.quarantine, target.rstrip("/") + "/sales_quarantine")
     return spark.createDataFrame([("sales_facts", loaded), ("sales_quarantine", held)],
                                  "table_name string, rows long")
@@ -35,6 +37,16 @@ def sales_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return Shop.of(spark, path).quarantine
 
 
+def reconcile_deliveries(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write a ledger of all delivered records to ``target``: loaded, quarantined or repeated, by day and channel."""
+    shop = Shop.of(spark, path)
+    deliveries = shop.stored("deliveries", sales.with_delivery(shop.raw("order_lines")))
+    first = deliveries.where("delivery = 1").withColumns({"sale_date": F.to_date("ordered_at"), "first_loaded_at": F.col("loaded_at")})
+    target = target or scratch_path(spark, "delivery-ledger")
+    replace_table(sales.delivery_ledger(deliveries, shop.cost(first)), target)
+    return current_table(spark, target)
+
+
 def clean_sales(spark: SparkSession, path: str) -> DataFrame:
     """Silver sales: the fact lines with gross amount, discount ratio and flags."""
     return Shop.of(spark, path).clean.select(
@@ -375,3 +387,17 @@ SELECT e.year, e.month, e.month_name, e.channel_name AS channel, e.channel_type,
 FROM ({SALES_FACTS_SQL}) f JOIN ({ENRICHED_SALES_SQL}) e USING (line_id)
 GROUP BY ALL
 """
+
+DELIVERY_LEDGER_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY loaded_at) AS delivery,
+    hash(line_id, order_id, line_number, ordered_at, customer_id, product_id, channel_id, payment_method_id, shipment_id,
+         units, unit_price, discount_rate, promo_applied) AS content FROM order_lines),
+d AS (SELECT *, content <> first(content) OVER (PARTITION BY line_id ORDER BY delivery) AS corrects FROM r),
+f AS (SELECT line_id, net_sales_amount, sale_date FROM ({SALES_FACTS_SQL}) s)
+SELECT CAST(loaded_at AS DATE) AS loaded_on, channel_id, count(*) AS records, count(*) FILTER (delivery > 1) AS repeats,
+  count(*) FILTER (delivery > 1 AND corrects) AS corrections,
+  count(*) FILTER (delivery = 1 AND f.line_id IS NOT NULL) AS loaded,
+  count(*) FILTER (delivery = 1 AND f.line_id IS NULL) AS quarantined,
+  coalesce(sum(net_sales_amount) FILTER (delivery = 1), 0) AS net_sales, min(sale_date) FILTER (delivery = 1) AS oldest_sale
+FROM d LEFT JOIN f USING (line_id) GROUP BY ALL
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marginlake.functions.calendar import calendar_columns
 from marginlake.operators import inventory
 from marginlake.plans.context import Shop
-from marginlake.sources.files import append_once
+from marginlake.session import scratch_path
+from marginlake.sources.files import append_once, current_table, replace_table
 
 ALERT_POSITIONS = 20
 
@@ -18,10 +19,10 @@ def load_inventory_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_inventory_facts(spark: SparkSession, path: str, target: str) -> DataFrame:
-    """Write the inventory table and its quarantine under ``target``, once
+    """Write the inventory table, in a folder for each count date, and its quarantine under ``target``, once
     (refuses when the table already has rows); returns the row counts."""
     shop = Shop.of(spark, path, reread=True)
-    loaded = append_once(shop.inventory_table, target.rstrip("/") + "/inventory_facts")
+    loaded = append_once(shop.inventory_table, target.rstrip("/") + "/inventory_facts", partitions=["snapshot_date"])
     held = append_once(inventory.quarantined(shop.inventory_checked), target.rstrip("/") + "/inventory_quarantine")
     return spark.createDataFrame([("inventory_facts", loaded), ("inventory_quarantine", held)],
                                  "table_name string, rows long")
@@ -32,18 +33,31 @@ def inventory_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return inventory.quarantined(Shop.of(spark, path).inventory_checked)
 
 
-def build_calendar(spark: SparkSession, path: str) -> DataFrame:
-    """One row per day from the first to the last sale time of all order lines."""
+def build_calendar(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write the date dimension to ``target``: one row per day from the first to the last sale time of all order lines."""
     lines = Shop.of(spark, path).raw("order_lines")
     span = lines.agg(F.to_date(F.min("ordered_at")).alias("first"), F.to_date(F.max("ordered_at")).alias("last"))
     days = span.select(F.explode(F.sequence("first", "last")).alias("full_date"))
-    return days.select(*[c.alias(n) for n, c in calendar_columns(F.col("full_date")).items()])
+    target = target or scratch_path(spark, "calendar")
+    replace_table(days.select(*[c.alias(n) for n, c in calendar_columns(F.col("full_date")).items()]), target)
+    return current_table(spark, target)
 
 
 def stock_risk(spark: SparkSession, path: str) -> DataFrame:
     return Shop.of(spark, path, reread=True).stock_risk
 
 
+def stored_stock_risk(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """The stock risk from the fact tables that were stored under ``target``.
+
+    Both tables lie in folders by date, so this reads the last stock counts and the last 30
+    days of sales, however long the history is.
+    """
+    shop, target = Shop.of(spark, path), target.rstrip("/")
+    return inventory.stock_risk(spark.read.parquet(target + "/inventory_facts"), spark.read.parquet(target + "/sales_facts"),
+                                shop.product_attributes, shop.raw("warehouses"))
+
+
 def stock_risk_counts(spark: SparkSession, path: str) -> DataFrame:
     return (Shop.of(spark, path, reread=True).stock_risk.groupBy("risk_level")
             .agg(F.count(F.lit(1)).alias("positions")).orderBy(F.desc("positions"), "risk_level"))

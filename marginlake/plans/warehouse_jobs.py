@@ -12,9 +12,11 @@ from pyspark.sql import types as T
 from marginlake.operators import customers as C
 from marginlake.operators import demand, enrich, marts
 from marginlake.operators import quality as Q
-from marginlake.plans import sales_jobs
+from marginlake.plans import demand_jobs, forecast_jobs, sales_jobs, stock_jobs
 from marginlake.plans.context import Shop
 from marginlake.session import scratch_path
+from marginlake.sources.catalog import inventory, register_table, register_view
+from marginlake.sources.files import write_csv
 from marginlake.sources.tables import RAW_TABLES
 
 # Customers registered before this date form the stored dimension; later ones arrive as new records.
@@ -66,6 +68,35 @@ def build_medallion_layers(spark: SparkSession, path: str) -> DataFrame:
     return build_layers(spark, path, scratch_path(spark, "medallion"))
 
 
+BASE_VIEWS = {
+    "enriched_sales": sales_jobs.enriched_sales, "enriched_sales_compact": sales_jobs.enriched_sales_compact,
+    "monthly_margin": sales_jobs.monthly_margin, "monthly_costs": sales_jobs.monthly_costs,
+    "product_classification": sales_jobs.product_classification, "channel_costs": sales_jobs.channel_costs,
+    "stock_risk": stock_jobs.stock_risk, "demand_trailing": demand_jobs.demand_trailing,
+}
+
+
+def warehouse_inventory(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Build the warehouse under ``target``, name its tables and views in the catalog, and list them with their rows.
+
+    The lists of tables and of views are also written as CSV to ``inventory`` beside them.
+    """
+    target = (target or scratch_path(spark, "warehouse")).rstrip("/")
+    for layer, name, _ in build_layers(spark, path, target).collect():
+        register_table(spark, layer, name, f"{target}/{layer}/{name}")
+    published = f"{target}/gold/fact_prediction"
+    _write(forecast_jobs.publish_forecast(spark, path), published)
+    register_table(spark, "gold", "fact_prediction", published)
+    register_view(spark, "gold", "served_predictions", published)
+    for name, job in BASE_VIEWS.items():
+        _write(job(spark, path), f"{target}/base/{name}")
+        register_view(spark, "base", name, f"{target}/base/{name}")
+    listed = inventory(spark, ("bronze", "silver", "gold", "base"))
+    for kind in ("table", "view"):
+        write_csv(listed.where(F.col("object_type") == kind), f"{target}/inventory/{kind}s")
+    return listed
+
+
 def merge_new_customers(spark: SparkSession, path: str) -> DataFrame:
     """The stored dimension (customers registered before the cutoff) merged with
     the later registrations as incoming records."""

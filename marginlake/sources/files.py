@@ -81,8 +81,41 @@ def current_table(spark: SparkSession, target: str, fmt: str = "parquet") -> Dat
     return versions.where(F.col("version") == newest).drop("version")
 
 
-def append_once(df: DataFrame, target: str, fmt: str = "parquet") -> int:
-    """Write ``df`` to ``target`` only when the target holds no rows yet.
+class Releases:
+    """Releases of a table under ``target``: each is written whole and then named in a manifest.
+
+    Readers open the files that the manifest names, so a release that failed halfway is never
+    seen, and files that it doesn't name can be removed at any time.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark, self.target = spark, target.rstrip("/")
+
+    def folders(self) -> dict[str, str]:
+        """The folder of each release by its name, in order of names."""
+        manifest = read_existing(self.spark, self.target + "/manifest")
+        return {} if manifest is None else {r.name: r.folder for r in manifest.orderBy("name").collect()}
+
+    def publish(self, name: str, df: DataFrame) -> bool:
+        """Add a release; one that was published before stays as it is.  Returns whether it was added."""
+        if name in self.folders():
+            return False
+        folder = f"{self.target}/{name}-{time.time_ns()}"
+        df.write.parquet(folder)
+        if self.spark.read.parquet(folder).isEmpty():
+            raise ValueError(f"refusing to publish release {name} with no rows")
+        entry = self.spark.createDataFrame([(name, folder)], "name string, folder string")
+        entry.coalesce(1).write.mode("append").parquet(self.target + "/manifest")
+        return True
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """One release, the latest by name if none is given."""
+        folders = self.folders()
+        return self.spark.read.parquet(folders[name or max(folders)])
+
+
+def append_once(df: DataFrame, target: str, fmt: str = "parquet", partitions: Sequence[str] = ()) -> int:
+    """Write ``df`` to ``target``, in folders by ``partitions``, only when the target holds no rows yet.
 
     A load that finds rows already there raises instead of appending a second
     copy; returns the rows written.
@@ -91,7 +124,7 @@ def append_once(df: DataFrame, target: str, fmt: str = "parquet") -> int:
     if existing is not None and not existing.isEmpty():
         raise RuntimeError(target + " already has rows; refusing to load again")
     rows = df.count()
-    df.write.mode("overwrite").format(fmt).save(target)
+    df.write.mode("overwrite").format(fmt).partitionBy(*partitions).save(target)
     return rows
 
 

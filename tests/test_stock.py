@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+import tempfile
+
 from pyspark.sql import functions as F
 
+from marginlake.plans import sales_jobs
 from marginlake.plans import stock_jobs as K
 from tests.sqlcheck import assert_same_rows
 
@@ -42,3 +46,22 @@ def test_risk_counts_cover_all_positions(spark, small_dir):
 
 def test_stock_risk_matches_sql(spark, medium_dir):
     assert_same_rows(K.stock_risk(spark, medium_dir), K.STOCK_RISK_SQL, medium_dir)
+
+
+def test_stored_facts_are_read_by_date(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="facts-")
+    sales_jobs.store_sales_facts(spark, small_dir, target)
+    K.store_inventory_facts(spark, small_dir, target)
+    risk = K.stored_stock_risk(spark, small_dir, target)
+    assert_same_rows(risk, K.STOCK_RISK_SQL, small_dir)
+    plan = risk._jdf.queryExecution().executedPlan().toString()
+    dated = [line for line in plan.splitlines() if "FileScan" in line and ("units_sold" in line or "stock_available" in line)]
+    assert dated and all("PartitionFilters: [isnotnull(" in line and "subquery" in line for line in dated)
+    # Days that don't count can be unreadable: spoil the oldest sales and stock counts of this made-up copy.
+    for table in ("sales_facts", "inventory_facts"):
+        oldest = min(glob.glob(f"{target}/{table}/*=*"))
+        for file in glob.glob(oldest + "/*.parquet"):
+            with open(file, "r+b") as data:
+                data.seek(4)
+                data.write(b"x" * 64)
+    assert_same_rows(K.stored_stock_risk(spark, small_dir, target), K.STOCK_RISK_SQL, small_dir)

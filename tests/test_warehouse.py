@@ -6,6 +6,7 @@ import tempfile
 
 from marginlake.operators import customers as C
 from marginlake.plans import sales_jobs, warehouse_jobs
+from marginlake.sources.catalog import inventory
 
 
 def test_layers_rerun_replaces_tables(spark, small_dir):
@@ -36,3 +37,14 @@ def test_profile_report_covers_each_dataset(spark, small_dir):
     rows = {r.dataset: r for r in warehouse_jobs.quality_report_export(spark, small_dir).collect()}
     assert set(rows) == set(warehouse_jobs.PROFILED)
     assert rows["channel_margin"].column_count == 12 and rows["valid_sales"].column_count == 11
+
+
+def test_inventory_lists_what_is_there(spark, small_dir):
+    found = {(r.schema_name, r.object_name): r for r in warehouse_jobs.warehouse_inventory(spark, small_dir).collect()}
+    assert sum(r.object_type == "view" for r in found.values()) == 9 and ("gold", "fact_prediction") in found
+    for (schema, name), r in found.items():
+        rows = spark.table(f"{schema}.{name}").count()
+        assert r.row_count == (rows if r.object_type == "table" else None) and rows
+    spark.sql("DROP VIEW base.channel_costs")
+    left = {(r.schema_name, r.object_name) for r in inventory(spark, ("bronze", "silver", "gold", "base")).collect()}
+    assert set(found) - left == {("base", "channel_costs")}
