@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -80,6 +80,18 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
             at = rest.end()
 
 
+def _outside(found: list[tuple[str, int, int]], spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The spans that overlap nothing found so far; both this and the search take time in proportion to the text."""
+    taken = sorted((start, end) for _, start, end in found)
+    at = reach = 0
+    for first, last in spans:  # in order, and apart from each other
+        while at < len(taken) and taken[at][0] < last:
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= first:
+            yield first, last
+
+
 def _digits(span: str) -> str:
     return re.sub("[^0-9]", "", span)
 
@@ -97,11 +109,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         found += [("card", *m.span()) for m in CARD.finditer(text) if len(d := _digits(m[0])) <= 19 and luhn(d)]
         if "+" in text:
             found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
-        taken = [(start, end) for _, start, end in found]
-        free = lambda first, last: all(last <= start or end <= first for start, end in taken)
-        found += [("iban", *span) for span in _ibans(text) if free(*span)]
-        found += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)
-                  if 7 <= len(_digits(m[0])) <= 12 and free(*m.span())]
+        found += [("iban", *span) for span in _outside(found, _ibans(text))]
+        local = (m.span() for m in LOCAL_PHONE.finditer(text) if 7 <= len(_digits(m[0])) <= 12)
+        found += [("local_phone", *span) for span in _outside(found, local)]
     scored = []
     for kind, start, end in found:
         near = CONTEXT[kind.removeprefix("local_")].search(text, max(0, start - REACH), start)

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -250,6 +251,16 @@ def test_personal_data_matches_plain_patterns():
     assert [s[0] for s in personal_data.find_spans(made_up_account)] == ["iban"]
 
 
+def test_spans_of_a_text_full_of_numbers_take_linear_time():
+    # Made-up numbers: a card, an account that an address holds, a local number and one inside a longer number.
+    part = "4111 1111 1111 1111, GB82WEST12345698765432@x.de, phone 030 123 4567; +1 030 123 4567. "
+    one = personal_data.find_spans(part)
+    assert [s[0] for s in one] == ["email", "card", "phone", "local_phone"]
+    begin = time.perf_counter()
+    found = personal_data.find_spans(part * 25_000)
+    assert len(found) == 25_000 * len(one) and time.perf_counter() - begin < 30
+
+
 def test_account_numbers_end_where_their_country_says():
     german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"  # made-up accounts
     for text, expected in ((german + " BIC COBADEFF", [german]), (f"{german} {british} 2024 EUR", [german, british]),
