@@ -23,6 +23,6 @@ def test_repeated_and_missing_ids(spark):
             (None, texts[0]), (None, "seven lamps burn in the hall")]
     docs = spark.createDataFrame([(i, text, "en", "web") for i, text in rows], COLUMNS)
     for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
-        docs = stage(spark, docs, "").localCheckpoint()
+        docs = stage(spark, docs, "").checkpoint()
         found = sorted((r.doc_id or 0, r.text.lower()) for r in docs.collect())
         assert found == sorted([(0, texts[2]), (0, "seven lamps burn in the hall"), (1, texts[0]), (2, texts[1])])
