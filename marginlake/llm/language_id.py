@@ -28,16 +28,25 @@ SEGMENT = 512  # letters and gaps parsed as one piece of a text
 
 @dataclass(frozen=True)
 class PhraseModel:
-    """Suffix automata of all languages in one table.
+    """Suffix automata of all languages, with only the moves that exist.
 
-    ``moves[state * CODES + code]`` is the next state, 0 if the phrase can't go on.
+    The move of a state at a code stands at ``place[state] + code``, if ``owner`` there is
+    the state; otherwise the phrase can't go on.  Rows of moves lie interleaved, so a
+    language takes about 20 bytes for each letter of its sample.
     """
     languages: tuple[str, ...]
     roots: np.ndarray
     bits: np.ndarray
-    moves: np.ndarray
+    place: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
     codes: np.ndarray
 
+    def follow(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """The next state, or 0."""
+        at = self.place.take(state) + code
+        return self.target.take(at) * (self.owner.take(at) == state)
+
 
 def letter_codes(samples: Sequence[str]) -> np.ndarray:
     """The code of every code point: 0 for none, ``GAP`` for all but letters."""
@@ -88,22 +97,55 @@ def suffix_automaton(sequence: Sequence[int]) -> list[dict[int, int]]:
     return moves
 
 
+def interleave(automaton: Sequence[Mapping[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lay the moves of all states into one row: where each state starts, and the state and target at each place.
+
+    States with several moves take the next window in which all of them fit; those with one
+    move fill the gaps.  Free places have the owner -1.
+    """
+    moves = sum(map(len, automaton))
+    free = np.ones(3 * moves + 4 * CODES, bool)
+    place = np.zeros(len(automaton), np.int32)
+    at, window = 0, CODES
+    for state in sorted((s for s, m in enumerate(automaton) if len(m) > 1), key=lambda s: -len(automaton[s])):
+        while True:
+            if at + window + CODES > len(free):
+                free = np.concatenate([free, np.ones(len(free), bool)])
+            fits = np.logical_and.reduce([free[at + code:at + code + window] for code in automaton[state]])
+            first = int(fits.argmax())
+            if fits[first]:
+                break
+            at += window // 2
+        place[state] = at + first
+        free[[at + first + code for code in automaton[state]]] = False
+    single = [(state, *m) for state, m in enumerate(automaton) if len(m) == 1]
+    if single:
+        states, codes = np.array(single).T
+        free = np.concatenate([free, np.ones(len(single), bool)])
+        place[states] = np.flatnonzero(free[CODES:])[:len(single)] + CODES - codes
+    size = int(place.max()) + CODES
+    owner, target = np.full(size, -1, np.int32), np.zeros(size, np.int32)
+    for state, found in enumerate(automaton):
+        for code, following in found.items():
+            owner[place[state] + code], target[place[state] + code] = state, following
+    return place, owner, target
+
+
 def build_model(samples: Mapping[str, str]) -> PhraseModel:
     """Index a sample of text for each language."""
     codes = letter_codes(list(samples.values()))
-    roots, bits, tables, size = [], [], [np.zeros((1, CODES), np.int32)], 1
+    roots, bits, states, places = [], [], 1, CODES
+    parts = [(np.zeros(1, np.int32), np.full(CODES, -1, np.int32), np.zeros(CODES, np.int32))]  # state 0 has no moves
     for language in sorted(samples):
         sequence = encode(samples[language], codes)
-        automaton = suffix_automaton(sequence.tolist())
-        table = np.zeros((len(automaton), CODES), np.int32)
-        for state, moves in enumerate(automaton):
-            table[state, list(moves)] = [size + target for target in moves.values()]
-        roots.append(size)
+        place, owner, target = interleave(suffix_automaton(sequence.tolist()))
+        parts.append((place + places, np.where(owner < 0, -1, owner + states), target + states))
+        roots.append(states)
         bits.append(np.log2(len(sequence) + 2))
-        tables.append(table)
-        size += len(automaton)
+        states += len(place)
+        places += len(owner)
     return PhraseModel(tuple(sorted(samples)), np.array(roots, np.int32), np.array(bits),
-                       np.concatenate(tables).ravel(), codes)
+                       *(np.concatenate(x).astype(np.int32) for x in zip(*parts)), codes)
 
 
 def phrase_counts(model: PhraseModel, texts: Sequence[np.ndarray]) -> np.ndarray:
@@ -120,7 +162,7 @@ def phrase_counts(model: PhraseModel, texts: Sequence[np.ndarray]) -> np.ndarray
     order = np.argsort(-long, kind="stable")
     owner, long, start = owner[order], long[order], start[order]
     text = np.concatenate(texts) if len(texts) else np.zeros(0, np.uint8)
-    first_moves = model.moves.reshape(-1, CODES)[model.roots]
+    first_moves = model.follow(model.roots[:, None], np.arange(CODES))
     first_moves = np.where(first_moves == 0, model.roots[:, None], first_moves)
     active = np.searchsorted(-long, -np.arange(SEGMENT), "left")
     state = np.repeat(model.roots[:, None], len(owner), 1)
@@ -128,7 +170,7 @@ def phrase_counts(model: PhraseModel, texts: Sequence[np.ndarray]) -> np.ndarray
     for step in range(int(long[0]) if len(long) else 0):
         n = active[step]
         code = text[start[:n] + step]
-        following = model.moves[state[:, :n] * CODES + code]
+        following = model.follow(state[:, :n], code)
         ended = following == 0
         phrases[:, :n] += ended
         state[:, :n] = np.where(ended, first_moves[:, code], following)

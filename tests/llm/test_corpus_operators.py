@@ -214,6 +214,31 @@ def test_languages_of_held_out_texts(spark, small_dir):
     assert found.where("lang_pred = lang").count() >= 0.97 * held.count()
 
 
+def test_phrases_equal_a_plain_search_in_the_samples():
+    samples = {"aa": "banana bandana and a cabana", "bb": "the cat that sat; the hat", "cc": "x"}
+    model = language_id.build_model(samples)
+    texts = ["a banana hat", "cabana cat bandana", "zzz", "x x", "The bandana that sat"]
+    spelled = {name: bytes(language_id.encode(sample, model.codes)) for name, sample in samples.items()}
+
+    def phrases(text: bytes, sample: bytes) -> int:
+        n, start = 1, 0
+        for end in range(1, len(text) + 1):
+            if text[start:end] not in sample:
+                n += 1
+                start = end - (text[end - 1:end] in sample)  # an unknown letter is a phrase of its own
+        return n
+
+    encoded = [language_id.encode(text, model.codes) for text in texts]
+    assert language_id.phrase_counts(model, encoded).tolist() == [
+        [phrases(bytes(text), spelled[name]) for name in model.languages] for text in encoded]
+
+
+def test_a_language_model_grows_with_its_samples_only():
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "lmnrst"]
+    model = language_id.build_model({f"l{i:03d}": " ".join(words[i:] + words[:i]) for i in range(40)})
+    assert sum(x.nbytes for x in (model.place, model.owner, model.target)) < 40 * 40 * len(" ".join(words))
+
+
 def test_languages_of_odd_texts(docs):
     found = by_id(language_id.identify_languages(docs, {"aa": "karami loten", "bb": "xyz zyx"}))
     assert [i for i in found if found[i].lang_pred == "und"] == [i for i in found if i in (5, 6)]
