@@ -3,24 +3,20 @@
 Least squares and ridge solve the normal equations: the Gram matrix X'X and
 X'y come from one distributed aggregate (size p x p, p the number of design
 columns, whatever the number of rows) and are solved with numpy; scoring is a
-Spark column expression.  Trees use Spark ML.  The network trains data-parallel:
-each epoch every partition runs mini-batch Adam on its own rows from the
-current weights, the partitions' weights are averaged, and only weights and
-loss sums ever reach the driver.
+Spark column expression.  Trees use Spark ML, and the network is trained by
+tasks that exchange their weights.
 """
 
 from __future__ import annotations
 
-import io
-
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlake.functions.cross_products import cross_products
+from marginlake.ml.network import Training, fit_network, predict
 
 KEYS = ("sale_date", "channel", "category")
 SEED = 42
@@ -87,188 +83,8 @@ def boosted_forecast(train: DataFrame, test: DataFrame, names: list[str]) -> tup
     return _scored(scored, "gradient_boosting", F.col("prediction")), list(model.featureImportances.toArray())
 
 
-# ---- feed-forward network ---------------------------------------------------
-
-HIDDEN = (64, 32, 16)
-L2 = 0.001
-LEARNING_RATE = 0.001
-BATCH = 128
-MAX_EPOCHS = 300
-PATIENCE = 10
-VALIDATION_SHARE = 0.15
-
-
-def _init_weights(p: int, rng: np.random.Generator) -> list[np.ndarray]:
-    sizes = [p, *HIDDEN, 1]
-    params = []
-    for a, b in zip(sizes[:-1], sizes[1:]):
-        params += [rng.normal(0.0, np.sqrt(2.0 / a), (a, b)), np.zeros(b)]
-    return params
-
-
-def _pack(params) -> bytes:
-    buf = io.BytesIO()
-    np.savez(buf, *params)
-    return buf.getvalue()
-
-
-def _unpack(blob: bytes) -> list[np.ndarray]:
-    with np.load(io.BytesIO(blob)) as z:
-        return [z[f"arr_{i}"] for i in range(len(z.files))]
-
-
-def _network_kernels():
-    """Forward pass, (un)packing and one epoch of Adam on a partition.
-
-    Defined together inside one function so that the tasks receive them by
-    value; nothing here needs this package installed on the workers."""
-    import io as _io
-
-    import numpy as _np
-
-    def pack(arrays) -> bytes:
-        buf = _io.BytesIO()
-        _np.savez(buf, *arrays)
-        return buf.getvalue()
-
-    def unpack(blob: bytes):
-        with _np.load(_io.BytesIO(blob)) as z:
-            return [z[f"arr_{i}"] for i in range(len(z.files))]
-
-    def forward(params, x):
-        acts, h = [x], x
-        for i in range(0, len(params) - 2, 2):
-            h = _np.maximum(h @ params[i] + params[i + 1], 0.0)
-            acts.append(h)
-        return acts, h @ params[-2] + params[-1]
-
-    def epoch(params, m, v, t, x_all, y_all, rng, batch, lr, l2, n_total):
-        b1, b2, eps = 0.9, 0.999, 1e-8
-        loss_sum = 0.0
-        order = rng.permutation(len(y_all))
-        for start in range(0, len(order), batch):
-            idx = order[start:start + batch]
-            x, y = x_all[idx], y_all[idx]
-            acts, out = forward(params, x)
-            err = out - y
-            loss_sum += float((err ** 2).sum())
-            grad = 2.0 * err / len(idx)
-            grads = [None] * len(params)
-            for layer in range(len(params) // 2 - 1, -1, -1):
-                w = params[2 * layer]
-                grads[2 * layer] = acts[layer].T @ grad + 2.0 * l2 * w * len(idx) / n_total
-                grads[2 * layer + 1] = grad.sum(axis=0)
-                if layer:
-                    grad = (grad @ w.T) * (acts[layer] > 0)
-            t += 1
-            for i, g in enumerate(grads):
-                m[i] = b1 * m[i] + (1 - b1) * g
-                v[i] = b2 * v[i] + (1 - b2) * g * g
-                params[i] = params[i] - lr * (m[i] / (1 - b1 ** t)) / (_np.sqrt(v[i] / (1 - b2 ** t)) + eps)
-        return loss_sum, t
-
-    return pack, unpack, forward, epoch
-
-
-def _make_epoch(params_blob: bytes, state_blob: bytes, epoch_no: int, feature_cols: list[str], n_total: int):
-    pack, unpack, _, epoch = _network_kernels()
-    seed, batch, lr, l2 = SEED, BATCH, LEARNING_RATE, L2
-
-    def run(batches):
-        import numpy as _np
-        import pandas as _pd
-        params = unpack(params_blob)
-        state = unpack(state_blob)
-        half = (len(state) - 1) // 2
-        m, v, t = state[:half], state[half:2 * half], int(state[-1][0])
-        frames = list(batches)
-        if not frames or not sum(len(f) for f in frames):
-            yield _pd.DataFrame({"params": [b""], "state": [b""], "loss_sum": [0.0], "rows": [0]})
-            return
-        pdf = _pd.concat(frames)
-        x_all = pdf[feature_cols].to_numpy(dtype=float)
-        y_all = pdf["units"].to_numpy(dtype=float)[:, None]
-        rng = _np.random.default_rng(seed + epoch_no)
-        loss_sum, t = epoch(params, m, v, t, x_all, y_all, rng, batch, lr, l2, n_total)
-        yield _pd.DataFrame({"params": [pack(params)], "state": [pack(m + v + [_np.array([t])])],
-                             "loss_sum": [loss_sum], "rows": [len(y_all)]})
-
-    return run
-
-
-def _make_loss(params_blob: bytes, feature_cols: list[str]):
-    _, unpack, forward, _ = _network_kernels()
-
-    def run(batches):
-        import pandas as _pd
-        params = unpack(params_blob)
-        total, rows = 0.0, 0
-        for pdf in batches:
-            _, out = forward(params, pdf[feature_cols].to_numpy(dtype=float))
-            total += float(((out[:, 0] - pdf["units"].to_numpy(dtype=float)) ** 2).sum())
-            rows += len(pdf)
-        yield _pd.DataFrame({"loss_sum": [total], "rows": [rows]})
-    return run
-
-
-def _make_predict(params_blob: bytes, feature_cols: list[str]):
-    _, unpack, forward, _ = _network_kernels()
-
-    def run(batches):
-        params = unpack(params_blob)
-        for pdf in batches:
-            _, out = forward(params, pdf[feature_cols].to_numpy(dtype=float))
-            scored = pdf[["sale_date", "channel", "category"]].copy()
-            scored["model"] = "neural_net"
-            scored["actual"] = pdf["units"].to_numpy(dtype=float)
-            scored["prediction"] = out[:, 0]
-            yield scored
-    return run
-
-
-def _total_loss(rows: DataFrame, params: list, columns: list[str]) -> tuple[float, int]:
-    """Sum of the losses of all rows under the given weights, and their number."""
-    found = rows.mapInPandas(_make_loss(_pack(params), columns), "loss_sum double, rows long").agg(
-        F.sum("loss_sum"), F.sum("rows")).first()
-    return found[0] or 0.0, found[1] or 0
-
-
 def neural_forecast(train: DataFrame, test: DataFrame, names: list[str],
-                    max_epochs: int = MAX_EPOCHS) -> tuple[DataFrame, list[tuple[int, float]]]:
-    """Data-parallel training with per-epoch weight averaging and early stopping
-    on a held-out 15% of train rows; returns the test scores and the loss curve."""
-    safe = [f"_f{i}" for i in range(len(names))]
-    rows = train.select(*KEYS, "units", *[F.col(f"`{n}`").alias(s) for n, s in zip(names, safe)])
-    held = F.pmod(F.xxhash64(*KEYS, F.lit(SEED)), F.lit(100)) < int(VALIDATION_SHARE * 100)
-    fit_rows, val_rows = rows.filter(~held), rows.filter(held)
-    rng = np.random.default_rng(SEED)
-    params = _init_weights(len(safe), rng)
-    state = [np.zeros_like(p) for p in params] * 2 + [np.array([0.0])]
-    n_fit = fit_rows.count()
-    best, best_params, waited, curve = float("inf"), params, 0, []
-    for epoch in range(1, max_epochs + 1):
-        # One job per epoch; each partition returns one row (its weights and loss sum).
-        parts = fit_rows.mapInPandas(_make_epoch(_pack(params), _pack(state), epoch, safe, n_fit),
-                                     "params binary, state binary, loss_sum double, rows long").collect()
-        parts = [p for p in parts if p["rows"] > 0]
-        total = sum(p["rows"] for p in parts)
-        weights = [p["rows"] / total for p in parts]
-        unpacked = [_unpack(p["params"]) for p in parts]
-        params = [sum(w * u[i] for w, u in zip(weights, unpacked)) for i in range(len(params))]
-        states = [_unpack(p["state"]) for p in parts]
-        state = [sum(w * s[i] for w, s in zip(weights, states)) for i in range(len(state))]
-        fit_sum, fit_n = _total_loss(fit_rows, params, safe)
-        val_sum, val_n = _total_loss(val_rows, params, safe)
-        curve.append((epoch, (fit_sum + val_sum) / (fit_n + val_n)))
-        val_loss = val_sum / val_n if val_n else curve[-1][1]
-        if val_loss < best - 1e-9:
-            best, best_params, waited = val_loss, params, 0
-        else:
-            waited += 1
-            if waited >= PATIENCE:
-                break
-    test_rows = test.select(*KEYS, "units", *[F.col(f"`{n}`").alias(s) for n, s in zip(names, safe)])
-    scored = test_rows.mapInPandas(_make_predict(_pack(best_params), safe),
-                                   "sale_date date, channel string, category string, model string, "
-                                   "actual double, prediction double")
-    return scored, curve
+                    settings: Training = Training()) -> tuple[DataFrame, list[tuple[int, float]]]:
+    """Feed-forward network; returns the test scores and the loss after each iteration."""
+    weights, curve = fit_network(train, names, "units", list(KEYS), settings)
+    return _scored(predict(test, names, weights), "neural_net", F.col("prediction")), list(enumerate(curve, 1))

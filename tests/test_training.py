@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marginlake.ml import models as MD
+from marginlake.ml.network import Training, Weights, fit_network, predict
 from marginlake.plans import training_jobs as TJ
 from marginlake.sources.files import current_table
 
@@ -69,3 +71,64 @@ def test_training_outputs_are_written(spark, small_dir, tmp_path):
     assert all(metrics[r.model].mae == pytest.approx(r["avg(e)"]) for r in errors.collect())
     best = min(metrics.values(), key=lambda r: r.rmse).model
     assert ("feature_importance" in written) == (best in ("random_forest", "gradient_boosting"))
+
+
+def test_network_gradient_equals_differences():
+    rng = np.random.default_rng(1)
+    weights, x, y = Weights.random([3, 4, 2, 1], 5), rng.normal(size=(20, 3)), rng.normal(size=20)
+    weights.flat += 0.1 * rng.normal(size=len(weights.flat))
+    loss = lambda flat: (np.mean((Weights(weights.sizes, flat).outputs(x)[-1][:, 0] - y) ** 2)
+                         + 0.01 * sum((m ** 2).sum() for m, _ in Weights(weights.sizes, flat).layers))
+    steps = np.eye(len(weights.flat)) * 1e-6
+    slopes = [(loss(weights.flat + s) - loss(weights.flat - s)) / 2e-6 for s in steps]
+    assert np.allclose(weights.gradient(x, y, 0.01), slopes, atol=1e-5)
+
+
+@pytest.mark.parametrize("rows_per_task", [250, 10_000])
+def test_network_learns_a_curve_in_one_or_many_tasks(spark, rows_per_task):
+    table = spark.range(1000).selectExpr("id", "pmod(id * 37, 100) / 50 - 1 AS `a.b`", "pmod(id * 11, 7) / 7 AS c").selectExpr(
+        "*", "abs(`a.b`) * 4 + c AS y")
+    settings = Training(hidden=(16, 8), learning_rate=0.01, batch=16, max_epochs=12, rows_per_task=rows_per_task)
+    weights, curve = fit_network(table, ["a.b", "c"], "y", ["id"], settings)
+    error, spread = predict(table, ["a.b", "c"], weights).selectExpr("avg(pow(y - prediction, 2))", "var_pop(y)").first()
+    assert len(curve) == 12 and all(0 <= loss < float("inf") for loss in curve)
+    assert error == pytest.approx(min(curve), rel=0.5) and error < 0.05 * spread
+
+
+def test_network_without_rows(spark):
+    empty = spark.createDataFrame([], "id long, x double, y double")
+    weights, curve = fit_network(empty, ["x"], "y", ["id"])
+    assert curve == [] and predict(empty, ["x"], weights).count() == 0
+
+
+def test_tree_forecasts_find_steps(spark):
+    table = spark.range(600).selectExpr(
+        "date_add(DATE '2025-01-01', CAST(id AS INT)) AS sale_date", "'web' AS channel", "'toys' AS category",
+        "CAST(id % 10 AS DOUBLE) AS `day.no`", "CAST(id % 7 AS DOUBLE) AS noise").withColumn(
+        "units", F.when(F.col("`day.no`") < 5, 2.0).otherwise(12.0))
+    train, test = table.where("sale_date < '2026-06-01'"), table.where("sale_date >= '2026-06-01'")
+    for scores, importances in (MD.forest_forecast(train, test, ["day.no", "noise"], trees=5),
+                                MD.boosted_forecast(train, test, ["day.no", "noise"])):
+        found = scores.collect()
+        assert len(found) == test.count() > 0 and importances[0] > 0.99
+        assert all(r.prediction == pytest.approx(r.actual, abs=0.01) for r in found)
+
+
+def test_baseline_is_the_mean_of_the_seven_days_before(spark, small_dir):
+    series = defaultdict(list)
+    for r in TJ.Shop.of(spark, small_dir).daily_demand.orderBy("sale_date").collect():
+        series[r.channel, r.category].append((r.sale_date, r.units))
+    found = TJ.baseline_forecast(spark, small_dir).collect()
+    assert found
+    for r in found:
+        days = series[r.channel, r.category]
+        at = days.index((r.sale_date, r.actual))
+        assert r.prediction == pytest.approx(sum(units for _, units in days[at - 7:at]) / 7)
+
+
+def test_importances_belong_to_the_best_model(spark, small_dir):
+    run = TJ._run(spark, small_dir)
+    best = min(run.metrics.collect(), key=lambda r: r.rmse).model
+    trees = {"random_forest": run.forest[1], "gradient_boosting": run.boosted[1]}
+    expected = sorted(zip(run.design.names, trees.get(best, [])), key=lambda p: (-p[1], p[0]))[:25]
+    assert [tuple(r) for r in TJ.feature_importance(spark, small_dir).collect()] == expected
