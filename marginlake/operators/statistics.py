@@ -22,6 +22,7 @@ from marginlake.functions.money import ratio
 from marginlake.operators.ordering import exact_quantiles, join_groups, value_counts_with_offsets
 
 SIGNIFICANCE = 0.05
+KERNEL_REACH = 39.0
 FENCE = 1.5
 
 
@@ -203,10 +204,10 @@ def histogram(values: DataFrame, value: str, bins: int) -> DataFrame:
 def density(values: DataFrame, value: str, points: int) -> DataFrame:
     """Gaussian kernel density at evenly spaced points, bandwidth s * n^(-1/5).
 
-    Repeated values are counted first (map-side), then each partition adds its
-    values' kernels to all grid points in numpy and emits one partial sum per
-    point; the partial sums are totalled per point.  Work is n x points; no
-    value is ever paired with a grid point as a row."""
+    Repeated values are counted first (map-side).  Each partition then adds, for every point,
+    the kernels of the values within ``KERNEL_REACH`` bandwidths; beyond that a kernel is zero
+    in double precision, so nothing is lost.  The bandwidth shrinks as values are added, and
+    with it the number of points that a value reaches."""
     v = values.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     stats = v.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"),
                   F.max("v").alias("hi")).first()
@@ -217,12 +218,13 @@ def density(values: DataFrame, value: str, points: int) -> DataFrame:
 
     def partial_sums(batches):
         acc = np.zeros(len(grid))
-        for pdf in batches:
-            if h > 0 and len(pdf):
-                vals, wts = pdf["v"].to_numpy(), pdf["w"].to_numpy(dtype=float)
-                for start in range(0, len(vals), 2048):
-                    z = (grid[:, None] - vals[None, start:start + 2048]) / h
-                    acc += (np.exp(-0.5 * z * z) * wts[None, start:start + 2048]).sum(axis=1)
+        for pdf in batches if h > 0 else ():
+            pdf = pdf.sort_values("v")
+            vals, wts = pdf["v"].to_numpy(), pdf["w"].to_numpy(dtype=float)
+            starts, ends = (np.searchsorted(vals, grid + side * KERNEL_REACH * h) for side in (-1, 1))
+            for i in np.flatnonzero(starts < ends):
+                z = (vals[starts[i]:ends[i]] - grid[i]) / h
+                acc[i] += np.exp(-0.5 * z * z) @ wts[starts[i]:ends[i]]
         yield pd.DataFrame({"point": np.arange(1, len(grid) + 1, dtype="int32"), "partial": acc})
 
     sums = weighted.mapInPandas(partial_sums, "point int, partial double").groupBy("point").agg(

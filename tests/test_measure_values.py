@@ -136,7 +136,7 @@ def test_forecast_page(spark, small_dir, published):
     expected = {}
     for key, rows in groups_of([r | {"day": r["score_date"]} for r in published], {"channel": "channel", "date": "day"}).items():
         known = [r for r in rows if r["actual"] is not None]
-        expected[key] = {"mean_abs_error": mean(abs(r["actual"] - r["prediction"]) for r in known),
+        expected[key] = {"mean_abs_error": mean(r["abs_error"] for r in known),
                          "mean_error": mean(r["error"] for r in known),
                          "actual_units": pytest.approx(sum(r["actual"] for r in known)),
                          "predicted_units": pytest.approx(sum(r["prediction"] for r in rows))}
