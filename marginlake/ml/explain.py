@@ -2,7 +2,8 @@
 
 Spark's normal-equation solver accumulates X'X and X'y with one distributed
 aggregate (the design has a few dozen columns, whatever the number of lines)
-and reports standard errors, t values and p values of every coefficient.
+and reports standard errors, t values and p values of every coefficient.  The fit
+reads its rows several times, so the few columns it uses are stored first.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marginlake.functions.cross_products import cross_products
+from marginlake.session import scratch_path
+
 NUMERIC_TERMS = ("commission_share", "shipping_share", "product_cost_share", "discount_share", "units_sold")
 
 
@@ -27,14 +31,9 @@ def independent_terms(design: DataFrame, terms: list[str]) -> list[str]:
 
     One aggregation gives the cross-products of all terms, a few dozen squared.
     """
-    names = ["1", *(f"`{t}`" for t in terms)]
-    cells = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    sums = design.agg(*(F.expr(f"sum(double({names[i]}) * {names[j]})") for i, j in cells)).first()
-    cross = np.zeros((len(names), len(names)))
-    for (i, j), value in zip(cells, sums):
-        cross[i, j] = cross[j, i] = value or 0.0
+    cross = cross_products(design, [F.lit(1.0), *(F.col(f"`{t}`") for t in terms)])
     kept = [0]
-    for i in range(1, len(names)):
+    for i in range(1, len(cross)):
         explained = cross[i, kept] @ np.linalg.pinv(cross[np.ix_(kept, kept)]) @ cross[kept, i]
         if cross[i, i] - explained > 1e-9 * cross[i, i]:
             kept.append(i)
@@ -45,17 +44,18 @@ def explain_margin(lines: DataFrame, target: str = "margin_ratio") -> DataFrame:
     """OLS with intercept of ``target`` on the numeric terms and indicator columns
     of channel_name and category_name, each without its alphabetically first level.
     Terms that depend on earlier ones are left out of the fit and come back as NULL."""
-    used = [target, *NUMERIC_TERMS]
-    finite = " AND ".join(f"isnotnull({c}) AND NOT isnan(CAST({c} AS DOUBLE)) "
-                          f"AND abs(CAST({c} AS DOUBLE)) != double('inf')" for c in used)
-    data = lines.filter(F.expr(finite) & F.col("channel_name").isNotNull() & F.col("category_name").isNotNull())
-    terms, cols = list(NUMERIC_TERMS), [F.col(c).cast("double").alias(c) for c in NUMERIC_TERMS]
+    used, path = [target, *NUMERIC_TERMS], scratch_path(lines.sparkSession, "regression")
+    lines.select(*(F.col(c).cast("double").alias(c) for c in used), "channel_name", "category_name").write.parquet(path)
+    finite = " AND ".join(f"isnotnull({c}) AND NOT isnan({c}) AND abs({c}) != double('inf')" for c in used)
+    data = lines.sparkSession.read.parquet(path).filter(
+        F.expr(finite) & F.col("channel_name").isNotNull() & F.col("category_name").isNotNull())
+    terms, cols = list(NUMERIC_TERMS), [F.col(c) for c in NUMERIC_TERMS]
     for attr, label in (("channel_name", "channel"), ("category_name", "category")):
         for level in _levels(data, attr)[1:]:
             name = f"{label}[{level}]"
             terms.append(name)
             cols.append(F.when(F.col(attr) == level, 1.0).otherwise(0.0).alias(name))
-    design = data.select(F.col(target).cast("double").alias("label"), *cols)
+    design = data.select(F.col(target).alias("label"), *cols)
     used_terms = independent_terms(design, terms)
     assembled = VectorAssembler(inputCols=used_terms, outputCol="features").transform(design)
     model = LinearRegression(solver="normal", fitIntercept=True, regParam=0.0, standardization=False,

@@ -71,3 +71,19 @@ def test_dependent_terms_come_back_empty(spark):
         "IF(id % 2 = 0, 'a', 'b') AS channel_name", "IF(id % 3 = 0, 'x', 'y') AS category_name")
     terms = {r.term: r.coefficient for r in explain_margin(lines).collect()}
     assert terms.pop("discount_share") is None and len(terms) == 7 and None not in terms.values()
+
+
+def test_regression_reads_its_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = spark.range(200).selectExpr(
+        "rand(1) AS margin_ratio", "rand(2) AS commission_share", "rand(3) AS shipping_share",
+        "rand(4) AS product_cost_share", "rand(5) AS discount_share", "1 + id % 5 AS units_sold",
+        "IF(id % 2 = 0, 'a', 'b') AS channel_name", "IF(id % 3 = 0, 'x', 'y') AS category_name")
+    assert explain_margin(lines.mapInArrow(counted, lines.schema)).count() == 8
+    assert read.value == 200
