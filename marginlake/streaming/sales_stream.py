@@ -25,9 +25,16 @@ from marginlake.operators import demand, enrich, sales
 from marginlake.sources.files import read_existing
 from marginlake.sources.tables import RAW_SCHEMAS
 
-def order_line_stream(spark: SparkSession, source_glob: str, files_per_trigger: int = 1) -> DataFrame:
-    """Order-line files under ``source_glob`` as a stream, with the declared schema."""
-    return (spark.readStream.schema(RAW_SCHEMAS["order_lines"]).option("maxFilesPerTrigger", files_per_trigger)
+BATCH_BYTES = 1 << 30
+
+
+def order_line_stream(spark: SparkSession, source_glob: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Order-line files under ``source_glob`` as a stream, with the declared schema.
+
+    A batch takes all waiting files up to ``batch_bytes``, and one at least.  Each batch looks up the
+    earlier ids and writes files of its own, so its size, not the number of files, decides the load's cost.
+    """
+    return (spark.readStream.schema(RAW_SCHEMAS["order_lines"]).option("maxBytesPerTrigger", batch_bytes)
             .parquet(source_glob))
 
 

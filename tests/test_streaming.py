@@ -87,3 +87,14 @@ def test_redelivered_lines_and_replayed_batches_add_nothing(spark, odd_dir):
         writer(batch, 7)
         results.append(_rows(daily_demand_of(spark.read.parquet(demand + "/demand")), daily.columns))
     assert results[0] == results[1] != sold
+
+
+def test_waiting_files_load_in_one_batch(spark, odd_dir):
+    folder, chunks = _split_source(odd_dir, 5)
+    for chunk in chunks:
+        shutil.copy(chunk, folder)
+    target = tempfile.mkdtemp(prefix="stream-out-")
+    got = streaming_jobs.stream_daily_demand(spark, folder, target, target + "/_checkpoint")
+    expected = demand_jobs.daily_demand(spark, odd_dir)
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+    assert spark.read.parquet(target + "/line_ids").select("batch").distinct().count() == 1
