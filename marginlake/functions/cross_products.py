@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginlake.session import scratch_path
+
+
+def complete_rows(df: DataFrame, numbers: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
+    """The rows in which all ``numbers``, taken as doubles, are finite and no label is NULL.
+
+    These columns are stored once, as the fits read them several times; ``df`` is evaluated in one pass.
+    """
+    path = scratch_path(df.sparkSession, "complete_rows")
+    df.select(*(F.col(c).cast("double").alias(c) for c in numbers), *labels).write.parquet(path)
+    finite = [f"isnotnull({c}) AND NOT isnan({c}) AND abs({c}) != double('inf')" for c in numbers]
+    return df.sparkSession.read.parquet(path).filter(" AND ".join([*finite, *(f"isnotnull({c})" for c in labels)]))
+
 
 def cross_products(df: DataFrame, columns: list[Column]) -> np.ndarray:
     """The sum over all rows of the product of every two columns, as a symmetric matrix.

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginlake.functions.cross_products import cross_products
-from marginlake.session import scratch_path
+from marginlake.functions.cross_products import complete_rows, cross_products
 
 NUMERIC_TERMS = ("commission_share", "shipping_share", "product_cost_share", "discount_share", "units_sold")
 
@@ -44,11 +43,7 @@ def explain_margin(lines: DataFrame, target: str = "margin_ratio") -> DataFrame:
     """OLS with intercept of ``target`` on the numeric terms and indicator columns
     of channel_name and category_name, each without its alphabetically first level.
     Terms that depend on earlier ones are left out of the fit and come back as NULL."""
-    used, path = [target, *NUMERIC_TERMS], scratch_path(lines.sparkSession, "regression")
-    lines.select(*(F.col(c).cast("double").alias(c) for c in used), "channel_name", "category_name").write.parquet(path)
-    finite = " AND ".join(f"isnotnull({c}) AND NOT isnan({c}) AND abs({c}) != double('inf')" for c in used)
-    data = lines.sparkSession.read.parquet(path).filter(
-        F.expr(finite) & F.col("channel_name").isNotNull() & F.col("category_name").isNotNull())
+    data = complete_rows(lines, [target, *NUMERIC_TERMS], ["channel_name", "category_name"])
     terms, cols = list(NUMERIC_TERMS), [F.col(c) for c in NUMERIC_TERMS]
     for attr, label in (("channel_name", "channel"), ("category_name", "category")):
         for level in _levels(data, attr)[1:]:

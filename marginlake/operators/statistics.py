@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlake.functions.cross_products import cross_products
+from marginlake.functions.cross_products import complete_rows, cross_products
 from marginlake.functions.distributions import chi2_tail, two_sided_normal
 from marginlake.functions.money import ratio
 from marginlake.operators.ordering import exact_quantiles, join_groups, value_counts_with_offsets
@@ -117,9 +117,7 @@ def correlation_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
 
     Two passes: the means (one row), then the cross products of the centred values.
     A constant variable gives NULL correlations; 1 stays on the diagonal of the others."""
-    data = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
-    data = data.filter(F.expr(" AND ".join(f"isnotnull({v}) AND NOT isnan({v}) AND abs({v}) != double('inf')"
-                                           for v in variables)))
+    data = complete_rows(df, variables)
     means = data.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(v).alias(v) for v in variables]).first()
     s = cross_products(data, [F.col(v) - F.lit(means[v] or 0.0) for v in variables])
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from marginlake.ml.explain import explain_margin
 from marginlake.operators.forecast_eval import prediction_errors, regression_metrics
-from marginlake.operators.statistics import mann_whitney
+from marginlake.operators.statistics import correlation_matrix, mann_whitney
 from marginlake.plans import demand_jobs, sales_jobs, streaming_jobs
 
 
@@ -73,17 +73,29 @@ def test_dependent_terms_come_back_empty(spark):
     assert terms.pop("discount_share") is None and len(terms) == 7 and None not in terms.values()
 
 
-def test_regression_reads_its_lines_once(spark):
-    read = spark.sparkContext.accumulator(0)
+def _counted(df):
+    """The same rows, and a count of how many were read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
 
-    def counted(batches):
+    def count(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    lines = spark.range(200).selectExpr(
+    return df.mapInArrow(count, df.schema), read
+
+
+def test_regression_reads_its_lines_once(spark):
+    lines, read = _counted(spark.range(200).selectExpr(
         "rand(1) AS margin_ratio", "rand(2) AS commission_share", "rand(3) AS shipping_share",
         "rand(4) AS product_cost_share", "rand(5) AS discount_share", "1 + id % 5 AS units_sold",
-        "IF(id % 2 = 0, 'a', 'b') AS channel_name", "IF(id % 3 = 0, 'x', 'y') AS category_name")
-    assert explain_margin(lines.mapInArrow(counted, lines.schema)).count() == 8
+        "IF(id % 2 = 0, 'a', 'b') AS channel_name", "IF(id % 3 = 0, 'x', 'y') AS category_name"))
+    assert explain_margin(lines).count() == 8
     assert read.value == 200
+
+
+def test_correlations_read_their_rows_once(spark):
+    rows, read = _counted(spark.range(100).selectExpr("double(id) AS a", "IF(id = 7, double('nan'), 5D - 2 * id) AS b"))
+    found = {(r.var_x, r.var_y): r.correlation for r in correlation_matrix(rows, ["a", "b"]).collect()}
+    assert abs(found["a", "b"] + 1) < 1e-12 and found["a", "a"] == 1
+    assert read.value == 100
