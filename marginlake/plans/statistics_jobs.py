@@ -44,10 +44,10 @@ def cost_shares(spark: SparkSession, path: str) -> DataFrame:
 
 
 def group_summary(spark: SparkSession, path: str) -> DataFrame:
-    shop = Shop.of(spark, path, reread=True)
+    shop = Shop.of(spark, path)
     lines = shop.enriched.select(F.col("channel_name").alias("channel"), "margin_pct", "net_sales_amount",
                                  "margin_amount")
-    return ST.group_summary(lines, "channel", {"margin_pct": "margin_pct", "net_sales": "net_sales_amount",
+    return ST.group_summary(shop.stored("summary_lines", lines), "channel", {"margin_pct": "margin_pct", "net_sales": "net_sales_amount",
                                                "margin": "margin_amount"})
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from marginlake.operators import statistics as ST
 from marginlake.plans import statistics_jobs as SJ
+from marginlake.plans.context import Shop
 
 
 def _groups(spark, groups: dict[str, list[float]]):
@@ -88,3 +89,10 @@ def test_sample_is_repeatable_and_whole(spark, small_dir):
     small = {r.line_id for r in ST.sample_lines(SJ.Shop(spark, small_dir).valid, 100, 42).collect()}
     again = {r.line_id for r in ST.sample_lines(SJ.Shop(spark, small_dir).valid.repartition(3), 100, 42).collect()}
     assert small == again and len(small) == 100
+
+
+def test_group_summary_stores_only_its_columns(spark, small_dir, monkeypatch):
+    kept, stored = [], Shop.stored
+    monkeypatch.setattr(Shop, "stored", lambda shop, name, df: kept.append(df.columns) or stored(shop, name, df))
+    assert SJ.group_summary(spark, small_dir).count() > 0
+    assert kept == [["channel", "margin_pct", "net_sales_amount", "margin_amount"]]
