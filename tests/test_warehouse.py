@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from marginlake.operators import customers as C
+from marginlake.operators import sales
 from marginlake.plans import sales_jobs, warehouse_jobs
 from marginlake.sources.catalog import inventory
 
@@ -39,12 +40,15 @@ def test_profile_report_covers_each_dataset(spark, small_dir):
     assert rows["channel_margin"].column_count == 12 and rows["valid_sales"].column_count == 11
 
 
-def test_inventory_lists_what_is_there(spark, small_dir):
+def test_inventory_lists_what_is_there(spark, small_dir, monkeypatch):
+    costings, cost_lines = [], sales.cost_lines
+    monkeypatch.setattr(sales, "cost_lines", lambda *tables: costings.append(1) or cost_lines(*tables))
     found = {(r.schema_name, r.object_name): r for r in warehouse_jobs.warehouse_inventory(spark, small_dir).collect()}
     assert sum(r.object_type == "view" for r in found.values()) == 9 and ("gold", "fact_prediction") in found
     for (schema, name), r in found.items():
         rows = spark.table(f"{schema}.{name}").count()
         assert r.row_count == (rows if r.object_type == "table" else None) and rows
+    assert len(costings) == 1  # all tables and views share the costed lines
     spark.sql("DROP VIEW base.channel_costs")
     left = {(r.schema_name, r.object_name) for r in inventory(spark, ("bronze", "silver", "gold", "base")).collect()}
     assert set(found) - left == {("base", "channel_costs")}
