@@ -98,3 +98,13 @@ def test_waiting_files_load_in_one_batch(spark, odd_dir):
     expected = demand_jobs.daily_demand(spark, odd_dir)
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
     assert spark.read.parquet(target + "/line_ids").select("batch").distinct().count() == 1
+
+
+def test_waiting_files_add_one_batch_of_facts(spark, odd_dir):
+    folder, chunks = _split_source(odd_dir, 3)
+    for chunk in chunks:
+        shutil.copy(chunk, folder)
+    target = tempfile.mkdtemp(prefix="stream-out-")
+    got = streaming_jobs.load_sales_stream(spark, folder, target, target + "/_checkpoint")
+    assert _rows(got, got.columns) == _rows(sales_jobs.load_sales_facts(spark, odd_dir), got.columns)
+    assert spark.read.parquet(target + "/facts").select("batch").distinct().count() == 1
