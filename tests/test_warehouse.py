@@ -34,10 +34,13 @@ def test_merge_adds_only_new_keys_and_is_idempotent(spark):
     assert again.filter("origin = 'added'").count() == 0
 
 
-def test_profile_report_covers_each_dataset(spark, small_dir):
+def test_profile_report_covers_each_dataset(spark, small_dir, monkeypatch):
+    costings, cost_lines = [], sales.cost_lines
+    monkeypatch.setattr(sales, "cost_lines", lambda *tables: costings.append(1) or cost_lines(*tables))
     rows = {r.dataset: r for r in warehouse_jobs.quality_report_export(spark, small_dir).collect()}
     assert set(rows) == set(warehouse_jobs.PROFILED)
     assert rows["channel_margin"].column_count == 12 and rows["valid_sales"].column_count == 11
+    assert len(costings) == 1
 
 
 def test_inventory_lists_what_is_there(spark, small_dir, monkeypatch):
