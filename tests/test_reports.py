@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from marginlake.operators import sales
 from marginlake.plans import report_jobs as R
 from marginlake.plans import sales_jobs as S
 from tests.sqlcheck import assert_same_rows
@@ -44,3 +45,11 @@ def test_channel_page_type_margins(spark, small_dir):
     for (visual, _), r in rows.items():
         if visual == "channel_type":
             assert (r.direct_margin, r.marketplace_margin) == (total.direct_margin, total.marketplace_margin)
+
+
+def test_report_pages_share_the_costed_lines(spark, small_dir, monkeypatch):
+    costings, cost_lines = [], sales.cost_lines
+    monkeypatch.setattr(sales, "cost_lines", lambda *tables: costings.append(1) or cost_lines(*tables))
+    model = R.refresh_report_model(spark, small_dir)
+    assert len(costings) == 1
+    assert {r.page for r in model.select("page").distinct().collect()} == set(R.REPORT_PAGES)
