@@ -18,6 +18,8 @@ from marginlake.operators.ordering import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType)
 
+KEYS_PER_TASK = 1_000_000
+
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -160,9 +162,14 @@ def non_negative(*cols: str) -> list[tuple[str, str, Column]]:
 
 
 def duplicate_keys(table_name: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Key values held by more than one row; NULL keys are skipped."""
+    """Key values held by more than one row; NULL keys are skipped.
+
+    Nearly every key is a group of its own, so a task needs memory for all keys it gets.
+    The number of tasks therefore follows the number of rows.
+    """
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
-    counts = df.filter(present).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("occurrences"))
+    tasks = df.count() // KEYS_PER_TASK + 1
+    counts = df.filter(present).select(*key_cols).repartition(tasks, *key_cols).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("occurrences"))
     value = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
     return counts.filter(F.col("occurrences") > 1).select(
         F.lit(table_name).alias("table_name"), F.lit(",".join(key_cols)).alias("key_name"),

@@ -67,3 +67,11 @@ def test_controls_and_references_match_sql(spark, medium_dir, odd_dir):
     for d in (medium_dir, odd_dir):
         assert_same_rows(QJ.quality_controls(spark, d), QJ.QUALITY_CONTROLS_SQL, d)
         assert_same_rows(QJ.check_references(spark, d), QJ.CHECK_REFERENCES_SQL, d)
+
+
+def test_tasks_that_look_for_repeated_keys_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(Q, "KEYS_PER_TASK", 10)
+    df = spark.range(95).selectExpr("IF(id = 94, 1, NULLIF(id, 0)) AS k")
+    repeated = Q.duplicate_keys("t", df, ["k"])
+    assert repeated.rdd.getNumPartitions() == 10
+    assert [tuple(r) for r in repeated.collect()] == [("t", "k", "1", 2)]
