@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marginlake.plans import demand_jobs
@@ -93,3 +94,10 @@ def test_quarantine_reasons_brute_force(spark, odd_dir):
                 break
     got = {r.line_id: r.quarantine_reason for r in S.sales_quarantine(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_fact_table_is_written_once(spark, small_dir, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: written.append(path) or parquet(self, path, *a, **k))
+    assert S.load_sales_facts(spark, small_dir).count()
+    assert len(written) == 1
