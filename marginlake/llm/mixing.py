@@ -7,6 +7,7 @@ domain match its target.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 import numpy as np
@@ -48,6 +49,13 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return scored.select("id", F.size("words").alias("tokens"), padded.alias("p"))
 
 
+def rate_after(steps: list[list[float]], n: int) -> F.Column:
+    """The rate of a document with probabilities ``p`` for ``n`` domains: 1, changed by each step and never below 0."""
+    taken = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+    change = lambda step: sum((F.col("p")[i] * step[i] for i in range(n)), F.lit(0.0))
+    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - change(step)))
+
+
 def fit_rates(members: DataFrame, targets: list[float], turns: int = 40, tolerance: float = 1e-6) -> F.Column:
     """Fit document rates by projected-gradient least squares, as an expression over ``p``.
 
@@ -55,25 +63,27 @@ def fit_rates(members: DataFrame, targets: list[float], turns: int = 40, toleran
     target changes a document's rate by its probabilities alone, so each turn is one
     aggregation of the table and a small step vector; rates below 0 are set to 0.  Steps
     are scaled by the inverse of the domains' second moments, which makes few turns enough.
+
+    The steps taken so far are an array that the expression folds over.  It has the same form
+    in every turn, so Spark compiles one aggregation and not a longer one for each turn.
     """
     n = len(targets)
     p = [F.col("p")[i] for i in range(n)]
     tokens = F.col("tokens").cast("double")
     moments = members.agg(F.sum(tokens), *(F.sum(tokens * p[i] * p[j]) for i in range(n) for j in range(n))).first()
-    rate = F.lit(1.0)
     if not moments[0]:
-        return rate
+        return F.lit(1.0)
     scale = np.linalg.pinv(np.array(moments[1:]).reshape(n, n) / moments[0], rcond=1e-9)
-    before = None
+    steps, before = [], None
     for _ in range(turns):
+        rate = rate_after(steps, n)
         shares = members.agg(*(F.sum(tokens * rate * p[i]) for i in range(n))).first()
         gap = np.array(shares) / moments[0] - targets
         if np.abs(gap).max() < tolerance or before is not None and np.abs(gap - before).max() < tolerance:
             break  # the targets are met, or as close as they can be
         before = gap
-        step = scale @ gap
-        rate = F.greatest(F.lit(0.0), rate - sum((p[i] * float(step[i]) for i in range(n)), F.lit(0.0)))
-    return rate
+        steps.append((scale @ gap).tolist())
+    return rate_after(steps, n)
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], id_column: str = "doc_id",

@@ -306,3 +306,15 @@ def test_mixing_meets_targets(spark, empty):
         assert abs(sum(r.tokens * r.rate * r.p[d] for r in found) / total - 0.5) < 1e-4
     assert len(found) == 402 and all(r.rate >= 0 for r in found)
     assert mixing.mix_to_targets(empty, labels, targets).count() == 0
+
+
+def test_rate_expression_keeps_its_form(spark):
+    rows = [(i % 7 + 1, [i / 20, 1 - i / 20]) for i in range(21)]
+    members = spark.createDataFrame(rows, "tokens long, p array<double>")
+    assert str(mixing.fit_rates(members, [0.98, 0.02])).count("greatest") == 1  # after several steps, as no rate falls below 0
+    steps = [[0.5, -0.2], [1.5, 0.1], [-0.3, 0.4]]
+    for r in members.select("p", mixing.rate_after(steps, 2).alias("rate")).collect():
+        rate = 1.0
+        for a, b in steps:
+            rate = max(0.0, rate - (a * r.p[0] + b * r.p[1]))
+        assert r.rate == rate
