@@ -7,6 +7,7 @@ import tempfile
 from marginlake.operators import customers as C
 from marginlake.operators import sales
 from marginlake.plans import sales_jobs, warehouse_jobs
+from marginlake.plans.context import Shop
 from marginlake.sources.catalog import inventory
 
 
@@ -20,6 +21,18 @@ def test_layers_rerun_replaces_tables(spark, small_dir):
     assert first[("gold", "stock_risk")] == first[("silver", "clean_inventory")]
 
 
+def test_layers_store_sales_lines_once(spark, small_dir, monkeypatch):
+    kept, stored = [], Shop.stored
+    monkeypatch.setattr(Shop, "stored", lambda shop, name, df: kept.append(name) or stored(shop, name, df))
+    target = tempfile.mkdtemp(prefix="layers-")
+    warehouse_jobs.build_layers(spark, small_dir, target)
+    assert "costed_lines" not in kept  # the silver table holds them
+    clean = spark.read.parquet(f"{target}/silver/clean_sales")
+    expected = Shop.of(spark, small_dir).clean
+    assert clean.columns == expected.columns and clean.count() == expected.count()
+    assert clean.exceptAll(expected).isEmpty()
+
+
 def test_merge_adds_only_new_keys_and_is_idempotent(spark):
     # Made-up customer records for the test.
     cols = "customer_id long, customer_code string, country string, customer_segment string, registered_on date"
