@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginlake.operators.ordering import exact_quantiles
+from marginlake.operators.column_values import column_sums, counts_near_column_quantiles, moments
+from marginlake.operators.ordering import interpolate
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType)
 
@@ -98,12 +99,13 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 def numeric_profile(df: DataFrame) -> DataFrame:
     """Exact profile of every numeric column; quartiles interpolate at q*(count-1).
 
-    Quartiles come from per-(column, value) counts and their running totals
-    (see ``exact_quantiles``), so a column is never gathered into one task.
+    Two scans count the values (see ``column_values``), and only those near a quartile
+    are put in order, so a column is never gathered into one task.
     """
     cols = numeric_columns(df)
-    quart = exact_quantiles(_long_values(df, cols), "value", QUARTILES, by=["column_name"])
-    return (_moments(df, cols).join(quart, "column_name", "left")
+    sums = column_sums(df, cols)
+    quart = interpolate(counts_near_column_quantiles(df, cols, sums, list(QUARTILES.values())), QUARTILES, ["column_name"])
+    return (moments(sums).join(quart, "column_name", "left")
             .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max", "nulls", "zeros",
                     "negatives"))
 
