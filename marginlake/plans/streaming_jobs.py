@@ -15,6 +15,10 @@ from marginlake.streaming.sales_stream import (BatchTables, Dimensions, daily_de
 DIMENSION_TABLES = ("products", "customers", "channels", "payment_methods", "shipping_services", "promotions",
                     "categories")
 
+# Batches of facts are not kept in memory, so they can be larger than others; each one looks up all
+# earlier line ids and writes files for every sale date.
+FACT_BATCH_BYTES = 8 << 30
+
 
 def _dimensions(shop: Shop) -> Dimensions:
     return Dimensions({name: shop.raw(name) for name in DIMENSION_TABLES})
@@ -35,7 +39,7 @@ def load_sales_stream(spark: SparkSession, path: str, target: str, checkpoint: s
     Re-running with the same ``checkpoint`` resumes where the last run stopped."""
     shop = Shop.of(spark, path)
     writer = sales_batch_writer(_dimensions(shop), _tables(target, checkpoint))
-    run_until_caught_up(order_line_stream(spark, _source(path)), writer, checkpoint)
+    run_until_caught_up(order_line_stream(spark, _source(path), FACT_BATCH_BYTES), writer, checkpoint)
     return spark.read.parquet(target + "/facts").select(*sales.FACT_COLUMNS)
 
 

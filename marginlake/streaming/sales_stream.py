@@ -56,6 +56,11 @@ class BatchTables:
     def write(self, df: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
         df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.target}/{table}/batch={self._name(batch_id)}")
 
+    def ids(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+        """The line ids that a batch has written to a table."""
+        path = f"{self.target}/{table}/batch={self._name(batch_id)}"
+        return spark.read.schema("line_id bigint").parquet(path).select("line_id")
+
     def _name(self, batch_id: int) -> str:
         return f"{self.stream}-{batch_id}"
 
@@ -69,25 +74,29 @@ class Dimensions:
     def raw(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def cost(self, lines: DataFrame) -> DataFrame:
+    def match(self, lines: DataFrame) -> DataFrame:
         t = self.tables
-        return sales.cost_new_lines(lines, t["products"], t["customers"], t["channels"], t["payment_methods"],
-                                    t["shipping_services"], t["promotions"])
+        return sales.match_dimensions(lines, t["products"], t["customers"], t["channels"], t["payment_methods"],
+                                      t["shipping_services"], t["promotions"])
+
+    def cost(self, lines: DataFrame) -> DataFrame:
+        return sales.cost_matched(self.match(lines))
 
 
 def sales_batch_writer(dims: Dimensions, tables: BatchTables) -> Callable[[DataFrame, int], None]:
     """foreachBatch function adding new costed lines to ``facts``, or to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        costed = dims.cost(tables.new_lines(batch, batch_id)).persist()
-        try:
-            tables.write(sales.quarantined(costed), "quarantine", batch_id)
-            # Few files per sale date and batch; Spark splits large dates over several writers.
-            tables.write(sales.loadable(costed).select(*sales.FACT_COLUMNS).hint("rebalance", "sale_date"), "facts",
-                         batch_id, "sale_date")
-            tables.write(costed.select("line_id"), "line_ids", batch_id)
-        finally:
-            costed.unpersist()
+        # Few files per sale date and batch; Spark splits large dates over several writers.
+        # Lines are costed after that shuffle, so it carries no amounts.
+        known = dims.match(tables.new_lines(batch, batch_id)).where("quarantine_reason IS NULL").hint("rebalance", "sale_date")
+        tables.write(sales.cost_matched(known).select(*sales.FACT_COLUMNS), "facts", batch_id, "sale_date")
+        loaded = tables.ids(batch.sparkSession, "facts", batch_id)
+        # A line is quarantined if its first delivery has a bad key; one with a good first delivery is loaded by now.
+        bad = dims.match(batch.withColumn("sale_date", F.to_date("ordered_at"))).where("quarantine_reason IS NOT NULL")
+        refused = tables.new_lines(bad.select(*batch.columns), batch_id).join(loaded, "line_id", "left_anti")
+        tables.write(sales.quarantined(dims.match(refused)), "quarantine", batch_id)
+        tables.write(loaded.union(tables.ids(batch.sparkSession, "quarantine", batch_id)), "line_ids", batch_id)
 
     return write
 

@@ -108,3 +108,31 @@ def test_waiting_files_add_one_batch_of_facts(spark, odd_dir):
     got = streaming_jobs.load_sales_stream(spark, folder, target, target + "/_checkpoint")
     assert _rows(got, got.columns) == _rows(sales_jobs.load_sales_facts(spark, odd_dir), got.columns)
     assert spark.read.parquet(target + "/facts").select("batch").distinct().count() == 1
+
+
+def test_first_delivery_decides_and_no_batch_of_facts_stays_in_memory(spark, odd_dir, monkeypatch):
+    folder, _ = _split_source(odd_dir, 1)
+    lines = pq.read_table(os.path.join(odd_dir, "order_lines.parquet")).sort_by("loaded_at").slice(0, 400)
+    # Made-up re-deliveries: half of the lines come again a day later, the others came a day earlier, all without a customer.
+    at, customer = lines.column_names.index("loaded_at"), lines.column_names.index("customer_id")
+    bare = lines.set_column(customer, lines.schema.field(customer), pa.nulls(400, lines.schema.field(customer).type))
+    day = pa.scalar(86_400_000_000, pa.duration("us"))
+    later = bare.set_column(at, "loaded_at", pc.add(lines["loaded_at"], day)).slice(0, 200)
+    earlier = bare.set_column(at, "loaded_at", pc.subtract(lines["loaded_at"], day)).slice(200)
+    pq.write_table(pa.concat_tables([lines, later.cast(lines.schema), earlier.cast(lines.schema)]),
+                   os.path.join(folder, "order_lines.parquet"))
+    held, write = [], BatchTables.write
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def watched(self, *args):
+        write(self, *args)
+        held.append(len(spark.sparkContext._jsc.getPersistentRDDs()) - before)
+
+    monkeypatch.setattr(BatchTables, "write", watched)
+    target = tempfile.mkdtemp(prefix="stream-out-")
+    got = streaming_jobs.load_sales_stream(spark, folder, target, target + "/_checkpoint")
+    assert _rows(got, got.columns) == _rows(sales_jobs.load_sales_facts(spark, folder), got.columns)
+    loaded, refused = ({r.line_id for r in spark.read.parquet(f"{target}/{t}").collect()} for t in ("facts", "quarantine"))
+    assert loaded and refused and not loaded & refused
+    assert loaded | refused == set(lines["line_id"].to_pylist())
+    assert len(held) == 3 and max(held) <= 0
